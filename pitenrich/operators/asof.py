@@ -53,7 +53,7 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_key: str, left_time: st
         target_rows=target_rows, max_hot_keys=max_hot_keys)
     facts = plan.assign(keyed, "_k", F.unix_micros("_t")).withColumn(
         "_side", F.lit(1)).withColumn("_v", F.lit(None).cast(vtype)).withColumn(
-        "_s", F.lit(None).cast("long"))
+        "_s", F.lit(None).cast(rt.schema["_s"].dataType))
     versions = plan.assign(rt, "_k", F.unix_micros("_t")).withColumn("_side", F.lit(0))
 
     both = facts.unionByName(versions, allowMissingColumns=True)

@@ -32,6 +32,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_TARGET_ROWS = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 100_000
@@ -89,7 +90,10 @@ def plan_buckets(parts: list[tuple[DataFrame, str, Column]],
              max(1, -(-(int(r["_hi"]) - int(r["_lo"]) + 1) * target_rows // int(r["_n"]))))
             for r in rows
         ]
-        hot_df = spark.createDataFrame(widths, "_hk string, _lo long, _w long")
+        key_type = sample.schema["_hk"].dataType
+        hot_schema = T.StructType([T.StructField("_hk", key_type), T.StructField("_lo", T.LongType()),
+                                   T.StructField("_w", T.LongType())])
+        hot_df = spark.createDataFrame(widths, hot_schema)
         return BucketPlan("hot", hot=hot_df)
     g = stats.agg(F.max("_n").alias("n"), F.min("_lo").alias("lo"),
                   F.max("_hi").alias("hi")).first()

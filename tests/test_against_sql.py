@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from pitenrich.plans import enrichment, reports
+from pitenrich.plans import enrichment, messages, reports
 from pitenrich.plans.sql import reference_sql
 
 CASES = [
@@ -47,3 +47,19 @@ def test_job_equals_reference_sql_on_odd_rows(spark, odd, job, sql):
     got = rows_of_spark(job(spark, odd))
     want = rows_of_duck(duck(odd), reference_sql(sql))
     assert got == want, diff(got, want)
+
+
+MESSAGE_CASES = [
+    (messages.offset_gaps_job, "offset_gaps"),
+    (messages.out_of_order_messages_job, "out_of_order_messages"),
+    (messages.dedupe_retried_messages_job, "deduped_bet_messages"),
+]
+
+
+@pytest.mark.parametrize("job,sql", MESSAGE_CASES, ids=[s for _, s in MESSAGE_CASES])
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_log_check_equals_reference_sql(spark, request, dataset, job, sql):
+    folder = request.getfixturevalue(dataset)
+    got = rows_of_spark(job(spark, folder))
+    want = rows_of_duck(duck(folder), reference_sql(sql))
+    assert got == want, diff(got, want)
