@@ -59,7 +59,7 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_key: str, left_time: st
     both = facts.unionByName(versions, allowMissingColumns=True)
     scanned = keyed_scan.keyed_running(
         both, "_k", ["_t", "_side", "_s"], "_v", out, how="last", inclusive=True,
-        query=F.col("_side") == 1)
+        query=F.col("_side") == 1, seeded=plan.needs_seeds)
     matched = scanned.filter(F.col("_side") == 1).drop(
         "_side", "_v", "_s", keyed_scan.BUCKET)
     return matched.unionByName(unkeyed).drop("_k", "_t")

@@ -49,6 +49,11 @@ class BucketPlan:
     lo: int = 0  # uniform mode origin
     width: int = 1  # uniform mode width
 
+    @property
+    def needs_seeds(self) -> bool:
+        """False when every key has one bucket, so no bucket has an earlier one."""
+        return self.mode != "single"
+
     def assign(self, df: DataFrame, key: str, pos: Column) -> DataFrame:
         """Add the ``_bucket`` column to ``df`` (rows keyed by ``key``)."""
         if self.mode == "single":
@@ -103,7 +108,8 @@ def plan_buckets(parts: list[tuple[DataFrame, str, Column]],
 
 def keyed_running(df: DataFrame, key: str, order: list[str], value: str, out: str,
                   how: str = "last", inclusive: bool = True, reverse: bool = False,
-                  query: Column | None = None, bucket: str = BUCKET) -> DataFrame:
+                  query: Column | None = None, bucket: str = BUCKET,
+                  seeded: bool = True) -> DataFrame:
     """Running aggregate of ``value`` over the earlier rows of each key.
 
     For every row, ``out`` is computed over the rows of the same key that come
@@ -117,12 +123,19 @@ def keyed_running(df: DataFrame, key: str, order: list[str], value: str, out: st
     the ``bucket`` column from a ``BucketPlan`` (or any long column that is
     non-decreasing in ``order`` within a key) and no null keys. ``query``
     optionally marks the rows that need ``out``; seeds are built only for
-    their buckets.
+    their buckets. ``seeded=False`` skips the seeds, which is exact when every
+    key has a single bucket (see ``BucketPlan.needs_seeds``).
     """
     if how not in ("last", "max", "sum"):
         raise ValueError(f"unknown running aggregate {how!r}")
     vtype = df.schema[value].dataType
     ordering = F.struct(*[F.col(c) for c in order])
+    ocols = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
+    frame_end = Window.currentRow if inclusive else -1
+    if not seeded:
+        w = Window.partitionBy(key, bucket).orderBy(*ocols).rowsBetween(
+            Window.unboundedPreceding, frame_end)
+        return df.withColumn(out, _running(how, value, w))
 
     vals = df.filter(F.col(value).isNotNull())
     if how == "last":
@@ -154,26 +167,26 @@ def keyed_running(df: DataFrame, key: str, order: list[str], value: str, out: st
 
     body = df.withColumn("_src", F.lit(1))
     both = body.unionByName(seeds, allowMissingColumns=True)
-    ocols = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
-    frame_end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(key, bucket).orderBy(F.col("_src"), *ocols).rowsBetween(
         Window.unboundedPreceding, frame_end)
+    return both.withColumn(out, _running(how, value, w)).filter(F.col("_src") == 1).drop("_src")
+
+
+def _running(how: str, value: str, w) -> Column:
     if how == "last":
-        agg = F.last(value, ignorenulls=True).over(w)
-    elif how == "max":
-        agg = F.max(value).over(w)
-    else:
-        agg = F.sum(value).over(w)
-    return both.withColumn(out, agg).filter(F.col("_src") == 1).drop("_src")
+        return F.last(value, ignorenulls=True).over(w)
+    if how == "max":
+        return F.max(value).over(w)
+    return F.sum(value).over(w)
 
 
 def keyed_position(df: DataFrame, key: str, order: list[str], out: str,
-                   bucket: str = BUCKET) -> DataFrame:
+                   bucket: str = BUCKET, seeded: bool = True) -> DataFrame:
     """Number the rows of each key 1, 2, ... in ``order``, without one task per key.
 
     ``order`` must break all ties, as in ``row_number``.
     """
     ones = df.withColumn("_one", F.lit(1).cast("long"))
     res = keyed_running(ones, key, order, "_one", out, how="sum", inclusive=True,
-                        bucket=bucket)
+                        bucket=bucket, seeded=seeded)
     return res.drop("_one")
