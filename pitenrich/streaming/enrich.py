@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitenrich import schemas
+from pitenrich.operators import changelog
 from pitenrich.plans import enrichment, messages
 from pitenrich.operators.roles import split_roles
 from pitenrich.streaming.keyed_log import BATCH, KeyedLog
@@ -43,6 +44,26 @@ def _decoded_schema(record):
 
 DECODED_BET = _decoded_schema(schemas.BET)
 DECODED_TEAM = _decoded_schema(schemas.PARTICIPANT)
+DAY = "day"
+
+
+def _with_day(schema):
+    from pyspark.sql import types as T
+    return T.StructType(schema.fields + [T.StructField(DAY, T.DateType())])
+
+
+def stored_since(store: KeyedLog, spark, touched: DataFrame, time_col: str,
+                 below: int) -> DataFrame:
+    """Stored rows (earlier batches) of event days at or after the earliest touched time.
+
+    Stores are partitioned by event day, so a late team version only reads the
+    days it can affect instead of the whole history.
+    """
+    earliest = touched.agg(F.min("_since")).first()[0]
+    rows = store.read_all(spark, below=below).drop(BATCH)
+    if earliest is None:
+        return rows.limit(0).drop(DAY)
+    return rows.filter(F.col(DAY) >= changelog.utc_day(F.lit(earliest))).drop(DAY)
 
 
 @dataclass
@@ -58,7 +79,7 @@ class MessageEnrichment:
     taps: bool = False
 
     def __post_init__(self):
-        self.bets = KeyedLog(f"{self.root}/state/bets", POSITION, DECODED_BET)
+        self.bets = KeyedLog(f"{self.root}/state/bets", POSITION, _with_day(DECODED_BET), [DAY])
         self.teams = KeyedLog(f"{self.root}/state/teams", POSITION, DECODED_TEAM)
         self.seed = KeyedLog(f"{self.root}/state/seed", POSITION, DECODED_TEAM)
         self.quarantine = KeyedLog(f"{self.root}/quarantine", ["source"] + POSITION)
@@ -77,11 +98,12 @@ class MessageEnrichment:
             bet_msgs = batch.filter(F.col("_src") == "bet").drop("_src")
             team_msgs = batch.filter(F.col("_src") == "team").drop("_src")
             self.quarantine.write(messages.quarantine(bet_msgs, team_msgs), batch_id)
-            self.bets.write(messages.valid_bets(bet_msgs, None), batch_id)
+            valid = messages.valid_bets(bet_msgs, None)
+            self.bets.write(valid.withColumn(DAY, changelog.utc_day(F.col("timestamp"))), batch_id)
             self.teams.write(messages.valid_participants(team_msgs, None), batch_id)
         finally:
             batch.unpersist()
-        new_bets = self.bets.read_batch(spark, batch_id)
+        new_bets = self.bets.read_batch(spark, batch_id).drop(DAY)
         new_teams = self.teams.read_batch(spark, batch_id)
         if self.taps:
             self.bet_tap.write(new_bets, batch_id)
@@ -89,9 +111,9 @@ class MessageEnrichment:
 
         all_teams = self.teams.read_all(spark, upto=batch_id).drop(BATCH).unionByName(
             self.seed.read_all(spark).drop(BATCH))
-        old_bets = self.bets.read_all(spark, below=batch_id).drop(BATCH)
         touched = new_teams.groupBy(F.col("id").alias("_tid")).agg(
             F.min("timestamp").alias("_since"))
+        old_bets = stored_since(self.bets, spark, touched, "timestamp", batch_id)
         sides = old_bets.select(*POSITION, "timestamp",
                                 F.explode(F.array("home.id", "away.id")).alias("_sid"))
         hit = sides.join(touched, (F.col("_sid") == F.col("_tid"))
@@ -122,7 +144,8 @@ class LegEnrichment:
     reasons: bool = False
 
     def __post_init__(self):
-        self.bets = KeyedLog(f"{self.root}/state/bets", ["id", "seq"], schemas.WAGER_HISTORY)
+        self.bets = KeyedLog(f"{self.root}/state/bets", ["id", "seq"],
+                             _with_day(schemas.WAGER_HISTORY), [DAY])
         self.teams = KeyedLog(f"{self.root}/state/teams", ["id", "seq"], schemas.TEAM_HISTORY)
         self.sink = KeyedLog(f"{self.root}/sink", LEG_KEY)
 
@@ -133,18 +156,23 @@ class LegEnrichment:
             wager_cols = [f.name for f in schemas.WAGER_HISTORY.fields]
             team_cols = [f.name for f in schemas.TEAM_HISTORY.fields]
             self.bets.write(batch.filter(F.col("_src") == "bet").select(
-                *[F.col("bet").getField(c).alias(c) for c in wager_cols]), batch_id)
+                *[F.col("bet").getField(c).alias(c) for c in wager_cols],
+                changelog.utc_day(F.col("bet.ts")).alias(DAY)), batch_id)
             self.teams.write(batch.filter(F.col("_src") == "team").select(
                 *[F.col("team").getField(c).alias(c) for c in team_cols]), batch_id)
         finally:
             batch.unpersist()
-        new_bets = self.bets.read_batch(spark, batch_id)
+        new_bets = self.bets.read_batch(spark, batch_id).drop(DAY)
         new_teams = self.teams.read_batch(spark, batch_id)
         all_teams = self.teams.read_all(spark, upto=batch_id).drop(BATCH)
-        old_bets = self.bets.read_all(spark, below=batch_id).drop(BATCH)
 
         touched = new_teams.filter(F.col("id").isNotNull()).groupBy(
             F.col("id").alias("_tid")).agg(F.min("ts").alias("_since"))
+        if self.reasons:
+            # A team's first version changes the reason of all its unmatched legs.
+            old_bets = self.bets.read_all(spark, below=batch_id).drop(BATCH, DAY)
+        else:
+            old_bets = stored_since(self.bets, spark, touched, "ts", batch_id)
         old_legs = split_roles(old_bets)
         cond = F.col("participantId") == F.col("_tid")
         if not self.reasons:

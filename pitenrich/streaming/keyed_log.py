@@ -23,17 +23,19 @@ DELETED = "_deleted"
 class KeyedLog:
     """Per-batch folders under ``path`` holding rows keyed by ``keys``."""
 
-    def __init__(self, path: str, keys: list[str], schema: T.StructType | None = None):
+    def __init__(self, path: str, keys: list[str], schema: T.StructType | None = None,
+                 partition_by: list[str] | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.partition_by = list(partition_by or [])
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH}={batch_id}"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Replace the rows of ``batch_id`` (idempotent on re-run)."""
-        df.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        df.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.batch_path(batch_id))
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         return self._read(spark, self.batch_path(batch_id), with_batch=False)

@@ -59,3 +59,52 @@ def test_bootstrap_equals_replay_after_the_cut(spark, sf0001):
                          .select("topic", "partition", "offset", "value"))
     assert sum(want.values()) > 0
     assert got == want, diff(got, want)
+
+
+def _land_in_chunks(spark, folder, root, names, order, chunks=4):
+    from pyspark.sql import functions as F
+    from pitenrich.streaming import sources
+    paths = {}
+    for name in names:
+        paths[name] = f"{root}/in/{name}"
+        sources.land(tables.read_table(spark, folder, name), paths[name], F.col(order[name]), chunks)
+    return paths
+
+
+def test_leg_enrichment_over_many_micro_batches(spark, sf0001, tmp_path):
+    from pitenrich.streaming import sources
+    from pitenrich.streaming.enrich import LegEnrichment, tagged_histories
+    root = str(tmp_path)
+    paths = _land_in_chunks(spark, sf0001, root, ["wagers", "team_versions"],
+                            {"wagers": "seq", "team_versions": "seq"})
+    stream = tagged_histories(sources.folder_stream(spark, paths["wagers"], "wagers", 1),
+                              sources.folder_stream(spark, paths["team_versions"], "team_versions", 1))
+    batches = []
+    handler = LegEnrichment(root + "/job")
+
+    def counting(df, bid):
+        batches.append(bid)
+        handler(df, bid)
+    jobs.run_until_consumed(stream, counting, root + "/checkpoint")
+    assert len(batches) >= 4
+    got = rows_of_spark(handler.output(spark))
+    want = rows_of_spark(enrichment.asof_enrich_legs_job(spark, sf0001))
+    assert got == want, diff(got, want)
+
+
+def test_message_enrichment_over_many_micro_batches(spark, sf0001, tmp_path):
+    from pitenrich.sources import topics
+    from pitenrich.streaming import sources
+    from pitenrich.streaming.enrich import MessageEnrichment, tagged_union
+    root = str(tmp_path)
+    paths = _land_in_chunks(spark, sf0001, root, ["wager_messages", "team_messages"],
+                            {"wager_messages": "offset", "team_messages": "offset"})
+    bets = topics.select_topics(sources.folder_stream(spark, paths["wager_messages"],
+                                                      "wager_messages", 1), topics.BET_TOPICS)
+    teams = topics.select_topics(sources.folder_stream(spark, paths["team_messages"],
+                                                       "team_messages", 1), topics.TEAM_TOPICS)
+    handler = MessageEnrichment(root + "/job")
+    jobs.run_until_consumed(tagged_union(bets, teams), handler, root + "/checkpoint")
+    got = rows_of_spark(handler.output(spark))
+    want = rows_of_spark(messages.replay_enrich_messages_job(spark, sf0001))
+    assert got == want, diff(got, want)
