@@ -127,6 +127,14 @@ class MessageEnrichment:
 
 
 LEG_KEY = ["betId", "seq", "visitingCondition"]
+REASONS = ("no_team_id", "unknown_team", "before_first_version")
+WINDOW_US = 600_000_000
+
+
+def ten_minute_start(ts):
+    """Start of the ten-minute window (aligned to the hour) holding ``ts``."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(WINDOW_US)).cast("long")
+                              * F.lit(WINDOW_US))
 
 
 @dataclass
@@ -148,8 +156,42 @@ class LegEnrichment:
                              _with_day(schemas.WAGER_HISTORY), [DAY])
         self.teams = KeyedLog(f"{self.root}/state/teams", ["id", "seq"], schemas.TEAM_HISTORY)
         self.sink = KeyedLog(f"{self.root}/sink", LEG_KEY)
+        self.alerts = KeyedLog(f"{self.root}/alerts", ["window_start", "reason"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self._enrich(batch, batch_id)
+        if self.reasons:
+            self._alert(batch.sparkSession, batch_id)
+
+    def _alert(self, spark, batch_id: int) -> None:
+        """Recount unmatched legs for the ten-minute windows this batch touched.
+
+        Only legs written by this batch can change a count, so only their
+        windows are re-read; a window and reason whose count drops to zero is
+        deleted from the feed.
+        """
+        touched = self.sink.read_batch(spark, batch_id).select(
+            ten_minute_start(F.col("ts")).alias("window_start")).distinct()
+        recent = (self.sink.read_all(spark, upto=batch_id)
+                  .withColumn("_w", ten_minute_start(F.col("ts")))
+                  .join(touched, F.col("_w") == touched["window_start"], "left_semi")
+                  .drop("_w"))
+        current = self.sink.resolve(recent).filter(~F.col("matched"))
+        counts = current.groupBy(ten_minute_start(F.col("ts")).alias("window_start"), "reason").agg(
+            F.count(F.lit(1)).alias("legs"))
+        grid = touched.select("window_start", F.explode(F.array(*[F.lit(r) for r in REASONS]))
+                              .alias("reason"))
+        feed = grid.join(counts, ["window_start", "reason"], "left").select(
+            "window_start", "reason",
+            (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_end"),
+            F.coalesce(F.col("legs"), F.lit(0)).cast("long").alias("legs"),
+            (F.coalesce(F.col("legs"), F.lit(0)) == 0).alias("_deleted"))
+        self.alerts.write(feed, batch_id)
+
+    def alert_feed(self, spark) -> DataFrame:
+        return self.alerts.view(spark).select("window_start", "window_end", "reason", "legs")
+
+    def _enrich(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:

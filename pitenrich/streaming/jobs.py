@@ -158,11 +158,7 @@ def stream_unmatched_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_dir(spark, "stream-alerts")
     handler = LegEnrichment(root, reasons=True)
     run_until_consumed(_history_streams(spark, folder), handler, f"{root}/checkpoint")
-    legs = handler.output(spark).filter(~F.col("matched"))
-    w = F.window("ts", "10 minutes")
-    return (legs.groupBy(w.alias("w"), "reason").agg(F.count(F.lit(1)).alias("legs"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "reason", "legs"))
+    return handler.alert_feed(spark)
 
 
 def stream_latest_per_key_job(spark: SparkSession, folder: str) -> DataFrame:

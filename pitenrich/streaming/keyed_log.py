@@ -52,7 +52,10 @@ class KeyedLog:
 
     def view(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The current row per key: last batch wins; deleted rows are dropped."""
-        df = self.read_all(spark, upto)
+        return self.resolve(self.read_all(spark, upto))
+
+    def resolve(self, df: DataFrame) -> DataFrame:
+        """Latest row per key of rows read with ``read_all`` (possibly filtered first)."""
         values = [c for c in df.columns if c not in self.keys and c != BATCH]
         latest = df.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))

@@ -108,3 +108,18 @@ def test_message_enrichment_over_many_micro_batches(spark, sf0001, tmp_path):
     got = rows_of_spark(handler.output(spark))
     want = rows_of_spark(messages.replay_enrich_messages_job(spark, sf0001))
     assert got == want, diff(got, want)
+
+
+def test_alert_feed_over_many_micro_batches(spark, sf0001, tmp_path):
+    from pitenrich.streaming import sources
+    from pitenrich.streaming.enrich import LegEnrichment, tagged_histories
+    root = str(tmp_path)
+    paths = _land_in_chunks(spark, sf0001, root, ["wagers", "team_versions"],
+                            {"wagers": "seq", "team_versions": "seq"})
+    stream = tagged_histories(sources.folder_stream(spark, paths["wagers"], "wagers", 1),
+                              sources.folder_stream(spark, paths["team_versions"], "team_versions", 1))
+    handler = LegEnrichment(root + "/job", reasons=True)
+    jobs.run_until_consumed(stream, handler, root + "/checkpoint")
+    got = rows_of_spark(handler.alert_feed(spark))
+    want = rows_of_duck(duck(sf0001), reference_sql("unmatched_leg_windows"))
+    assert got == want, diff(got, want)
