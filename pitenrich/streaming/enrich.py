@@ -91,7 +91,11 @@ class MessageEnrichment:
         """Start from a team-state snapshot (decoded team rows) instead of the full topic."""
         self.seed.write(teams.select(*DECODED_TEAM.fieldNames()), 0)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def ingest(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Quarantine bad messages and store the decoded ones; return this batch's rows.
+
+        The batch is read once (persisted) for all three writes.
+        """
         spark = batch.sparkSession
         batch = batch.persist()
         try:
@@ -103,8 +107,12 @@ class MessageEnrichment:
             self.teams.write(messages.valid_participants(team_msgs, None), batch_id)
         finally:
             batch.unpersist()
-        new_bets = self.bets.read_batch(spark, batch_id).drop(DAY)
-        new_teams = self.teams.read_batch(spark, batch_id)
+        return (self.bets.read_batch(spark, batch_id).drop(DAY),
+                self.teams.read_batch(spark, batch_id))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new_bets, new_teams = self.ingest(batch, batch_id)
         if self.taps:
             self.bet_tap.write(new_bets, batch_id)
             self.team_tap.write(new_teams, batch_id)

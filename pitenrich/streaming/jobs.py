@@ -427,17 +427,8 @@ class ArrivalOrder(MessageEnrichment):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            bet_msgs = batch.filter(F.col("_src") == "bet").drop("_src")
-            team_msgs = batch.filter(F.col("_src") == "team").drop("_src")
-            self.quarantine.write(messages.quarantine(bet_msgs, team_msgs), batch_id)
-            self.bets.write(messages.valid_bets(bet_msgs, None), batch_id)
-            self.teams.write(messages.valid_participants(team_msgs, None), batch_id)
-        finally:
-            batch.unpersist()
-        new_bets = self.bets.read_batch(spark, batch_id).withColumn(
-            "_arrival", F.lit(batch_id).cast("long"))
+        new_bets, _ = self.ingest(batch, batch_id)
+        new_bets = new_bets.withColumn("_arrival", F.lit(batch_id).cast("long"))
         teams = self.teams.read_all(spark, upto=batch_id).withColumn(
             "_arrival", F.col(BATCH).cast("long")).drop(BATCH)
         pos = F.struct(F.col("topic"), F.col("partition"), F.col("offset"))

@@ -123,3 +123,13 @@ def test_alert_feed_over_many_micro_batches(spark, sf0001, tmp_path):
     got = rows_of_spark(handler.alert_feed(spark))
     want = rows_of_duck(duck(sf0001), reference_sql("unmatched_leg_windows"))
     assert got == want, diff(got, want)
+
+
+def test_arrival_order_uses_state_that_arrived_first(spark, sf0001, tmp_path):
+    """Arrival semantics: a bet sees every team record that arrived before it,
+    whatever its timestamp, so it matches at least the time-based replay."""
+    got = rows_of_spark(jobs.stream_enrich_arrival_order_job(spark, sf0001))
+    timed = rows_of_spark(messages.replay_enrich_messages_job(spark, sf0001))
+    got_keys = {r[:3] for r in got}
+    assert {r[:3] for r in timed} <= got_keys
+    assert sum(got.values()) == len(got_keys)
