@@ -1,6 +1,6 @@
 """JSON message values to typed rows and back, with malformed values marked.
 
-Decoding follows the producers' contract rather than Spark's defaults:
+Decoding follows the producers' message format rather than Spark's defaults:
 
 * Field names are case-sensitive; unknown fields at any level are ignored; a
   repeated key keeps the last value; text after the object is ignored.

@@ -229,9 +229,9 @@ class RetryDedupe:
     (by timestamp, partition, offset) by at most ``window_us`` of event time.
 
     Messages are kept in a store partitioned by event day. A batch can only
-    change the verdict of messages of the same (topic, value) within
+    change the decision for messages of the same (topic, value) within
     ``window_us`` after one of its messages, so only that stretch is re-read
-    and re-judged; verdicts go to a keyed sink.
+    and decided again; decisions go to a keyed sink.
     """
 
     def __init__(self, root: str, window_us: int = 10 * 60 * 1_000_000):
@@ -255,11 +255,11 @@ class RetryDedupe:
         near = stored.join(span, ["topic", "value"]).filter(
             (F.unix_micros("timestamp") >= F.col("_lo")) & (F.unix_micros("timestamp") <= F.col("_hi")))
         w = Window.partitionBy("topic", "value").orderBy("timestamp", "partition", "offset")
-        judged = near.withColumn("_prev", F.lag("timestamp").over(w)).filter(
+        decided = near.withColumn("_prev", F.lag("timestamp").over(w)).filter(
             F.unix_micros("timestamp") >= F.col("_from"))
         dropped = F.col("_prev").isNotNull() & (
             F.unix_micros("timestamp") - F.unix_micros("_prev") <= self.window_us)
-        self.sink.write(judged.select("topic", "partition", "offset", "timestamp", "value",
+        self.sink.write(decided.select("topic", "partition", "offset", "timestamp", "value",
                                       dropped.alias("_deleted")), batch_id)
 
     def output(self, spark) -> DataFrame:

@@ -6,7 +6,7 @@ batch that is re-run after a failure replaces exactly what it wrote before.
 Later batches may correct rows of earlier ones (a late team version changes an
 enrichment), so the table is read as a *keyed view*: for every key, the row
 from the highest batch wins, and rows flagged as deleted are dropped. This is
-the contract of a compacted message topic.
+how a compacted message topic is read.
 """
 
 from __future__ import annotations
