@@ -16,11 +16,14 @@ not end up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitenrich.operators import keyed_scan
 
+# Buckets over which facts without a key are spread.
+NULL_KEY_BUCKETS = 256
+
 
 def asof_join(left: DataFrame, right: DataFrame, *, left_key: str, left_time: str,
               right_key: str = "id", right_time: str = "ts", right_seq: str = "seq",
@@ -43,28 +46,23 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_key: str, left_time: st
                   F.col(right_seq).alias("_s"), F.struct(*vfields).alias("_v")))
     vtype = rt.schema["_v"].dataType
 
-    # Facts without a key never match and need no scan; keeping them out of the
-    # scan also keeps them from piling up in one (null, bucket) partition.
-    unkeyed = lt.filter(F.col("_k").isNull()).withColumn(out, F.lit(None).cast(vtype))
-    keyed = lt.filter(F.col("_k").isNotNull())
-
     plan = keyed_scan.plan_buckets(
-        [(keyed, "_k", F.unix_micros("_t")), (rt, "_k", F.unix_micros("_t"))],
+        [(lt, "_k", F.unix_micros("_t")), (rt, "_k", F.unix_micros("_t"))],
         target_rows=target_rows, max_hot_keys=max_hot_keys)
-    facts = plan.assign(keyed, "_k", F.unix_micros("_t")).withColumn(
-        "_side", F.lit(1)).withColumn("_v", F.lit(None).cast(vtype)).withColumn(
-        "_s", F.lit(None).cast(rt.schema["_s"].dataType))
+    # Facts without a key never match. They stay in the one scan (no second
+    # pass over the facts) but are spread over hash buckets, so they do not
+    # pile up in a single (null, bucket) partition.
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_BUCKETS))
+    facts = (plan.assign(lt, "_k", F.unix_micros("_t"))
+             .withColumn(keyed_scan.BUCKET, F.when(F.col("_k").isNull(), spread)
+                         .otherwise(F.col(keyed_scan.BUCKET)))
+             .withColumn("_side", F.lit(1)).withColumn("_v", F.lit(None).cast(vtype))
+             .withColumn("_s", F.lit(None).cast(rt.schema["_s"].dataType)))
     versions = plan.assign(rt, "_k", F.unix_micros("_t")).withColumn("_side", F.lit(0))
 
     both = facts.unionByName(versions, allowMissingColumns=True)
     scanned = keyed_scan.keyed_running(
         both, "_k", ["_t", "_side", "_s"], "_v", out, how="last", inclusive=True,
         query=F.col("_side") == 1, seeded=plan.needs_seeds)
-    matched = scanned.filter(F.col("_side") == 1).drop(
-        "_side", "_v", "_s", keyed_scan.BUCKET)
-    return matched.unionByName(unkeyed).drop("_k", "_t")
-
-
-def version_struct_fields(prefix: str, version: Column, fields: list[str]) -> list[Column]:
-    """Flatten ``fields`` of an as-of result struct into prefixed columns."""
-    return [version.getField(f).alias(f"{prefix}{f}") for f in fields]
+    return scanned.filter(F.col("_side") == 1).drop(
+        "_side", "_v", "_s", keyed_scan.BUCKET, "_k", "_t")

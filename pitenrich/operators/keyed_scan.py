@@ -121,7 +121,9 @@ def keyed_running(df: DataFrame, key: str, order: list[str], value: str, out: st
 
     ``reverse`` scans from the end, so "last" becomes "next". ``df`` must carry
     the ``bucket`` column from a ``BucketPlan`` (or any long column that is
-    non-decreasing in ``order`` within a key) and no null keys. ``query``
+    non-decreasing in ``order`` within a key). Rows with a null key form their
+    own groups; callers spread them over buckets when they carry no values
+    that must be scanned in order. ``query``
     optionally marks the rows that need ``out``; seeds are built only for
     their buckets. ``seeded=False`` skips the seeds, which is exact when every
     key has a single bucket (see ``BucketPlan.needs_seeds``).
