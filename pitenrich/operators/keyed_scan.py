@@ -192,3 +192,18 @@ def keyed_position(df: DataFrame, key: str, order: list[str], out: str,
     res = keyed_running(ones, key, order, "_one", out, how="sum", inclusive=True,
                         bucket=bucket, seeded=seeded)
     return res.drop("_one")
+
+
+def restrict_to_keys(df: DataFrame, key: str, keys: DataFrame, key_col: str,
+                     max_broadcast_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among ``keys[key_col]``.
+
+    The distinct key set is counted first; when it holds at most
+    ``max_broadcast_keys`` keys it is broadcast, so ``df`` is filtered where it
+    is read and never shuffled. Larger sets fall back to a shuffled semi-join.
+    """
+    wanted = keys.select(F.col(key_col).alias("_rk")).filter(F.col("_rk").isNotNull()).distinct()
+    n = wanted.count()
+    if n <= max_broadcast_keys:
+        wanted = F.broadcast(wanted)
+    return df.join(wanted, df[key] == F.col("_rk"), "left_semi")

@@ -114,20 +114,46 @@ def encode_merged(merged: DataFrame) -> DataFrame:
                          json_codec.encode(record).alias("value"))
 
 
+def decoded_with_raw(messages: DataFrame, schema) -> DataFrame:
+    """Position, timestamp, ``malformed``, the record's fields, and the raw value of bad rows."""
+    d = messages.select(*POSITION, "timestamp", "value",
+                        json_codec.decode(F.col("value"), schema).alias("_d"))
+    return d.select(*POSITION, "timestamp", F.col("_d.malformed").alias("malformed"),
+                    F.when(F.col("_d.malformed"), F.col("value")).alias("value"),
+                    *[F.col("_d.record").getField(f.name).alias(f.name) for f in schema.fields])
+
+
 def replay(spark: SparkSession, bet_messages: DataFrame, team_messages: DataFrame,
            out_dir: str, bet_pattern: str = topics.BET_TOPICS,
            team_pattern: str = topics.TEAM_TOPICS) -> DataFrame:
     """Replay both topics from the earliest offset into ``out_dir``.
 
-    Writes ``quarantine/`` (malformed messages of the selected topics) and
-    ``enriched/`` (one enriched message per valid, matched bet message) and
-    returns the enriched output read back.
+    Each selected message is decoded once, into ``decoded/<source>``
+    partitioned by the malformed flag. ``quarantine/`` is then written from
+    the (small) malformed partitions with the raw bytes, ``enriched/`` from the
+    valid ones (one enriched message per valid, matched bet message), and the
+    enriched output is returned read back.
     """
-    bsel = topics.select_topics(bet_messages, bet_pattern)
-    tsel = topics.select_topics(team_messages, team_pattern)
-    quarantine(bsel, tsel).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    out = enrich_bet_messages(valid_bets(bsel, None), valid_participants(tsel, None))
-    out.write.mode("overwrite").parquet(f"{out_dir}/enriched")
+    parts = {
+        "wager_messages": (topics.select_topics(bet_messages, bet_pattern), schemas.BET),
+        "team_messages": (topics.select_topics(team_messages, team_pattern), schemas.PARTICIPANT),
+    }
+    decoded = {}
+    for source, (msgs, schema) in parts.items():
+        path = f"{out_dir}/decoded/{source}"
+        decoded_with_raw(msgs, schema).write.mode("overwrite").partitionBy("malformed").parquet(path)
+        decoded[source] = spark.read.parquet(path).withColumn(
+            "malformed", F.col("malformed").cast("boolean"))
+    bad = None
+    for source, df in decoded.items():
+        q = df.filter(F.col("malformed")).select(F.lit(source).alias("source"), *POSITION, "value")
+        bad = q if bad is None else bad.unionByName(q)
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    bets = decoded["wager_messages"].filter(~F.col("malformed")).select(
+        *POSITION, "timestamp", *[f.name for f in schemas.BET.fields])
+    teams = decoded["team_messages"].filter(~F.col("malformed")).select(
+        *POSITION, "timestamp", *[f.name for f in schemas.PARTICIPANT.fields])
+    enrich_bet_messages(bets, teams).write.mode("overwrite").parquet(f"{out_dir}/enriched")
     return spark.read.parquet(f"{out_dir}/enriched")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitenrich import schemas
-from pitenrich.operators import changelog
+from pitenrich.operators import changelog, keyed_scan
 from pitenrich.plans import enrichment, messages
 from pitenrich.operators.roles import split_roles
 from pitenrich.streaming.keyed_log import BATCH, KeyedLog
@@ -127,8 +127,13 @@ class MessageEnrichment:
         hit = sides.join(touched, (F.col("_sid") == F.col("_tid"))
                          & (F.col("timestamp") >= F.col("_since")), "left_semi")
         affected = old_bets.join(hit.select(*POSITION).distinct(), POSITION, "left_semi")
-        redo = new_bets.unionByName(affected)
-        self.sink.write(messages.enrich_bet_messages(redo, all_teams), batch_id)
+        redo = new_bets.unionByName(affected).persist()
+        try:
+            named = redo.select(F.explode(F.array("home.id", "away.id")).alias("_nid"))
+            teams = keyed_scan.restrict_to_keys(all_teams, "id", named, "_nid")
+            self.sink.write(messages.enrich_bet_messages(redo, teams), batch_id)
+        finally:
+            redo.unpersist()
 
     def output(self, spark) -> DataFrame:
         return self.sink.view(spark)
@@ -228,7 +233,8 @@ class LegEnrichment:
         if not self.reasons:
             cond = cond & (F.col("ts") >= F.col("_since"))
         affected = old_legs.join(touched, cond, "left_semi")
-        legs = split_roles(new_bets).unionByName(affected).dropDuplicates(LEG_KEY)
+        legs = split_roles(new_bets).unionByName(affected).dropDuplicates(LEG_KEY).persist()
+        all_teams = keyed_scan.restrict_to_keys(all_teams, "id", legs, "participantId")
         out = enrichment.enrich_legs(legs, all_teams)
         v = F.col("version")
         cols = [
@@ -248,6 +254,7 @@ class LegEnrichment:
                      .when(F.col("_known").isNull(), F.lit("unknown_team"))
                      .otherwise(F.lit("before_first_version")).alias("reason")]
         self.sink.write(out.select(*cols), batch_id)
+        legs.unpersist()
 
     def output(self, spark) -> DataFrame:
         return self.sink.view(spark)
