@@ -14,13 +14,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Keyed streaming state spills to local disk instead of the JVM heap.
+# Keyed streaming state in RocksDB (spills to local disk instead of the JVM
+# heap), with changelog checkpointing so each commit uploads only the changes.
+STREAMING_STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -55,15 +51,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_conf(spark: SparkSession) -> None:
-    """Apply the recommended settings that the session leaves unset.
+def ensure_streaming_state(spark: SparkSession) -> None:
+    """Use RocksDB for streaming state unless the session already chose a store.
 
-    Static settings (the state store provider) only take effect for new
-    streaming queries; values the user set are never overridden.
+    Takes effect for queries started afterwards; a checkpoint keeps the store
+    it was created with.
     """
-    for k, v in RECOMMENDED_CONF.items():
-        try:
-            if spark.conf.get(k, None) is None:
-                spark.conf.set(k, v)
-        except Exception:
-            pass
+    for key, value in STREAMING_STATE_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -14,13 +14,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pitenrich import schemas
 from pitenrich.functions import json_codec
-from pitenrich.operators import changelog
+from pitenrich.operators import changelog, keyed_scan
 from pitenrich.plans import enrichment, messages, reports
-from pitenrich.session import scratch_dir
+from pitenrich.session import ensure_streaming_state, scratch_dir
 from pitenrich.sources import tables, topics
 from pitenrich.operators.roles import split_roles
 from pitenrich.streaming import sources, stateful
@@ -53,6 +54,7 @@ class StreamConfig:
 def run_until_consumed(stream: DataFrame, handler, checkpoint: str, timeout_s: int = 3600,
                        output_mode: str = "append") -> None:
     """Run ``stream`` through ``foreachBatch(handler)`` until its input is consumed."""
+    ensure_streaming_state(stream.sparkSession)
     query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     finished = query.awaitTermination(timeout_s)
@@ -176,16 +178,24 @@ def stream_latest_per_key_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.flat_state(log.view(spark))
 
 
+OCCURRENCE = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("seq", T.LongType()),
+    T.StructField("team_id", T.StringType()), T.StructField("stake", T.DoubleType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("day", T.DateType())])
+
+
 class StakeWindows:
     """Hourly stake per home team from the bet stream, counting each occurrence once.
 
-    Occurrences already counted are kept in a store partitioned by event day;
-    each batch adds only new occurrences, and per-batch partial sums are
-    summed when the result is read. Late rows simply add to their window.
+    Occurrences already counted are kept in a store partitioned by event day.
+    A copy of an occurrence has the same ts, hence the same day, so each batch
+    checks its occurrences only against the stored days it touches. Per-batch
+    partial sums are added up when the result is read; late rows simply add to
+    their window.
     """
 
     def __init__(self, root: str):
-        self.occurrences = f"{root}/state/occurrences"
+        self.occurrences = KeyedLog(f"{root}/state/occurrences", ["id", "seq"], OCCURRENCE, ["day"])
         self.partials = KeyedLog(f"{root}/partials", ["team_id", "window_start"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -193,15 +203,15 @@ class StakeWindows:
         occ = (batch.filter(F.col("home.id").isNotNull())
                .select("id", "seq", F.col("home.id").alias("team_id"), "stake", "ts",
                        changelog.utc_day(F.col("ts")).alias("day"))
-               .dropDuplicates(["id", "seq"]))
+               .dropDuplicates(["id", "seq"])).persist()
         try:
-            seen = (spark.read.parquet(self.occurrences).filter(F.col(BATCH) < batch_id)
-                    .select("id", "seq", "day"))
-            occ = occ.join(seen, ["id", "seq", "day"], "left_anti")
-        except Exception:
-            pass
-        occ.write.mode("overwrite").parquet(f"{self.occurrences}/{BATCH}={batch_id}")
-        new = spark.read.parquet(f"{self.occurrences}/{BATCH}={batch_id}")
+            days = [r["day"] for r in occ.select("day").distinct().collect()]
+            seen = (self.occurrences.read_all(spark, below=batch_id)
+                    .filter(F.col("day").isin(days)).select("id", "seq", "day"))
+            self.occurrences.write(occ.join(seen, ["id", "seq", "day"], "left_anti"), batch_id)
+        finally:
+            occ.unpersist()
+        new = self.occurrences.read_batch(spark, batch_id)
         w = F.window("ts", "1 hour")
         part = (new.groupBy("team_id", w.alias("w"))
                 .agg(F.count(F.lit(1)).alias("bets"), F.sum("stake").alias("total_stake"))
@@ -224,45 +234,73 @@ def stream_stake_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     return handler.output(spark)
 
 
+STORED_MESSAGE = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+    T.StructField("value", T.BinaryType()), T.StructField("day", T.DateType())])
+
+
 class RetryDedupe:
     """Drop a message when a byte-identical one on the same topic precedes it
     (by timestamp, partition, offset) by at most ``window_us`` of event time.
 
     Messages are kept in a store partitioned by event day. A batch can only
     change the decision for messages of the same (topic, value) within
-    ``window_us`` after one of its messages, so only that stretch is re-read
-    and decided again; decisions go to a keyed sink.
+    ``window_us`` after one of its messages, so only those days are read and
+    only that stretch is decided again; decisions go to a keyed sink.
     """
 
     def __init__(self, root: str, window_us: int = 10 * 60 * 1_000_000):
         self.window_us = window_us
-        self.store = f"{root}/state/messages"
+        self.store = KeyedLog(f"{root}/state/messages", ["topic", "partition", "offset"],
+                              STORED_MESSAGE, ["day"])
         self.sink = KeyedLog(f"{root}/sink", ["topic", "partition", "offset"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
         spark = batch.sparkSession
-        new = (batch.filter(F.col("value").isNotNull())
-               .select("topic", "partition", "offset", "timestamp", "value",
-                       changelog.utc_day(F.col("timestamp")).alias("day")))
-        new.write.mode("overwrite").parquet(f"{self.store}/{BATCH}={batch_id}")
-        new = spark.read.parquet(f"{self.store}/{BATCH}={batch_id}")
+        self.store.write(batch.filter(F.col("value").isNotNull())
+                         .select("topic", "partition", "offset", "timestamp", "value",
+                                 changelog.utc_day(F.col("timestamp")).alias("day")), batch_id)
+        new = self.store.read_batch(spark, batch_id)
         span = new.groupBy("topic", "value").agg(
             (F.unix_micros(F.min("timestamp")) - self.window_us).alias("_lo"),
             F.unix_micros(F.min("timestamp")).alias("_from"),
-            (F.unix_micros(F.max("timestamp")) + self.window_us).alias("_hi"))
-        stored = spark.read.parquet(self.store).filter(F.col(BATCH) <= batch_id).drop(BATCH)
-        near = stored.join(span, ["topic", "value"]).filter(
-            (F.unix_micros("timestamp") >= F.col("_lo")) & (F.unix_micros("timestamp") <= F.col("_hi")))
-        w = Window.partitionBy("topic", "value").orderBy("timestamp", "partition", "offset")
-        decided = near.withColumn("_prev", F.lag("timestamp").over(w)).filter(
-            F.unix_micros("timestamp") >= F.col("_from"))
-        dropped = F.col("_prev").isNotNull() & (
-            F.unix_micros("timestamp") - F.unix_micros("_prev") <= self.window_us)
-        self.sink.write(decided.select("topic", "partition", "offset", "timestamp", "value",
-                                      dropped.alias("_deleted")), batch_id)
+            (F.unix_micros(F.max("timestamp")) + self.window_us).alias("_hi")).persist()
+        try:
+            bounds = span.agg(F.min("_lo"), F.max("_hi")).first()
+            if bounds[0] is None:
+                self.sink.write(spark.createDataFrame([], self._sink_schema()), batch_id)
+                return
+            lo_day = changelog.utc_day(F.timestamp_micros(F.lit(bounds[0])))
+            hi_day = changelog.utc_day(F.timestamp_micros(F.lit(bounds[1])))
+            stored = (self.store.read_all(spark, upto=batch_id)
+                      .filter((F.col("day") >= lo_day) & (F.col("day") <= hi_day))
+                      .drop(BATCH, "day"))
+            near = stored.join(span, ["topic", "value"]).filter(
+                (F.unix_micros("timestamp") >= F.col("_lo"))
+                & (F.unix_micros("timestamp") <= F.col("_hi")))
+            # Copies of one value are ordered with the bucketed scan, so a value
+            # repeated very often (an empty body, say) is spread over many tasks.
+            near = near.withColumn("_key", F.struct("topic", "value"))
+            pos = F.unix_micros("timestamp")
+            plan = keyed_scan.plan_buckets([(near, "_key", pos)])
+            decided = keyed_scan.keyed_running(
+                plan.assign(near, "_key", pos), "_key", ["timestamp", "partition", "offset"],
+                "timestamp", "_prev", how="last", inclusive=False, seeded=plan.needs_seeds,
+            ).filter(F.unix_micros("timestamp") >= F.col("_from"))
+            dropped = F.col("_prev").isNotNull() & (
+                F.unix_micros("timestamp") - F.unix_micros("_prev") <= self.window_us)
+            self.sink.write(decided.select("topic", "partition", "offset", "timestamp", "value",
+                                           dropped.alias("_deleted")), batch_id)
+        finally:
+            span.unpersist()
+
+    @staticmethod
+    def _sink_schema() -> T.StructType:
+        return T.StructType(STORED_MESSAGE.fields[:5] + [T.StructField("_deleted", T.BooleanType())])
 
     def output(self, spark) -> DataFrame:
+        self.sink.schema = self._sink_schema()
         return self.sink.view(spark).select("topic", "partition", "offset", "timestamp", "value")
 
 
