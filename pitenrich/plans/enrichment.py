@@ -210,6 +210,34 @@ def keyed_timeline(bets: DataFrame, versions: DataFrame) -> DataFrame:
     return numbered.select("team_id", "pos", "kind", "ts", "seq", "bet_id", "visitingCondition")
 
 
+def stake_by_team_version(bets: DataFrame, versions: DataFrame, **scan_options) -> DataFrame:
+    """Stake and legs priced against each team version (matched legs only).
+
+    Shows which state of a team (squad, figures) carried how much stake. A
+    partial aggregate, so a hot team is pre-reduced before the shuffle.
+    """
+    legs = enrich_legs(split_roles(tables.distinct_occurrences(bets)), versions, **scan_options)
+    return (legs.filter(F.col("version").isNotNull())
+            .groupBy(F.col("participantId").alias("team_id"),
+                     F.col("version.version_seq").alias("version_seq"))
+            .agg(F.count(F.lit(1)).alias("legs"),
+                 F.coalesce(F.sum("stake"), F.lit(0.0)).alias("total_stake")))
+
+
+def version_staleness(bets: DataFrame, versions: DataFrame, **scan_options) -> DataFrame:
+    """How old the team data was when each team's bets were placed.
+
+    Per team, over matched legs: the number of legs, and the mean and largest
+    time between the version's ts and the bet's ts, in microseconds.
+    """
+    legs = enrich_legs(split_roles(tables.distinct_occurrences(bets)), versions, **scan_options)
+    age = F.unix_micros("ts") - F.unix_micros("version.version_ts")
+    return (legs.filter(F.col("version").isNotNull())
+            .groupBy(F.col("participantId").alias("team_id"))
+            .agg(F.count(F.lit(1)).alias("legs"), F.avg(age).alias("mean_age_us"),
+                 F.max(age).alias("max_age_us")))
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -251,3 +279,11 @@ def keyed_timeline_job(spark: SparkSession, folder: str) -> DataFrame:
 def split_roles_job(spark: SparkSession, folder: str) -> DataFrame:
     """Two legs per bet occurrence."""
     return split_roles(tables.distinct_occurrences(tables.wagers(spark, folder)))
+
+
+def stake_by_team_version_job(spark: SparkSession, folder: str) -> DataFrame:
+    return stake_by_team_version(tables.wagers(spark, folder), tables.team_versions(spark, folder))
+
+
+def version_staleness_job(spark: SparkSession, folder: str) -> DataFrame:
+    return version_staleness(tables.wagers(spark, folder), tables.team_versions(spark, folder))

@@ -17,6 +17,8 @@ CASES = [
     (enrichment.asof_vs_final_diff_job, "asof_vs_final_diff"),
     (enrichment.enrichment_run_summary_job, "enrichment_run_summary"),
     (enrichment.keyed_timeline_job, "keyed_timeline"),
+    (enrichment.stake_by_team_version_job, "stake_by_team_version"),
+    (enrichment.version_staleness_job, "version_staleness"),
     (reports.stake_exposure_by_team_job, "stake_exposure"),
     (reports.top_teams_by_stake_job, "top_teams_by_stake"),
     (reports.repeated_bet_ids_job, "repeated_bet_ids"),
