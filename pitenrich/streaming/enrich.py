@@ -94,19 +94,28 @@ class MessageEnrichment:
     def ingest(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Quarantine bad messages and store the decoded ones; return this batch's rows.
 
-        The batch is read once (persisted) for all three writes.
+        Each message is decoded once; the decoded micro-batch (bounded by the
+        trigger) is persisted for the quarantine and store writes.
         """
         spark = batch.sparkSession
-        batch = batch.persist()
+        bets = messages.decoded_with_raw(
+            batch.filter(F.col("_src") == "bet"), schemas.BET).persist()
+        teams = messages.decoded_with_raw(
+            batch.filter(F.col("_src") == "team"), schemas.PARTICIPANT).persist()
         try:
-            bet_msgs = batch.filter(F.col("_src") == "bet").drop("_src")
-            team_msgs = batch.filter(F.col("_src") == "team").drop("_src")
-            self.quarantine.write(messages.quarantine(bet_msgs, team_msgs), batch_id)
-            valid = messages.valid_bets(bet_msgs, None)
-            self.bets.write(valid.withColumn(DAY, changelog.utc_day(F.col("timestamp"))), batch_id)
-            self.teams.write(messages.valid_participants(team_msgs, None), batch_id)
+            bad = bets.filter(F.col("malformed")).select(
+                F.lit("wager_messages").alias("source"), *POSITION, "value").unionByName(
+                teams.filter(F.col("malformed")).select(
+                    F.lit("team_messages").alias("source"), *POSITION, "value"))
+            self.quarantine.write(bad, batch_id)
+            self.bets.write(bets.filter(~F.col("malformed")).select(
+                *DECODED_BET.fieldNames(), changelog.utc_day(F.col("timestamp")).alias(DAY)),
+                batch_id)
+            self.teams.write(teams.filter(~F.col("malformed")).select(
+                *DECODED_TEAM.fieldNames()), batch_id)
         finally:
-            batch.unpersist()
+            bets.unpersist()
+            teams.unpersist()
         return (self.bets.read_batch(spark, batch_id).drop(DAY),
                 self.teams.read_batch(spark, batch_id))
 

@@ -133,3 +133,14 @@ def test_arrival_order_uses_state_that_arrived_first(spark, sf0001, tmp_path):
     got_keys = {r[:3] for r in got}
     assert {r[:3] for r in timed} <= got_keys
     assert sum(got.values()) == len(got_keys)
+
+
+def test_fanout_taps_hold_the_decoded_inputs(spark, sf0001, tmp_path):
+    cfg = jobs.StreamConfig(str(tmp_path), taps=True)
+    handler = jobs.run_message_enrichment(spark, jobs.message_streams(spark, sf0001, cfg), cfg)
+    bet_tap = rows_of_spark(handler.bet_tap.view(spark))
+    team_tap = rows_of_spark(handler.team_tap.view(spark))
+    assert bet_tap == rows_of_spark(messages.source_bets_job(spark, sf0001))
+    assert team_tap == rows_of_spark(messages.source_participants_job(spark, sf0001))
+    assert rows_of_spark(handler.output(spark)) == rows_of_spark(
+        messages.replay_enrich_messages_job(spark, sf0001))
