@@ -25,9 +25,11 @@ TWINS = [
 
 
 @pytest.mark.parametrize("stream_job,batch_job", TWINS, ids=[s.__name__ for s, _ in TWINS])
-def test_stream_equals_batch(spark, sf0001, stream_job, batch_job):
-    got = rows_of_spark(stream_job(spark, sf0001))
-    want = rows_of_spark(batch_job(spark, sf0001))
+@pytest.mark.parametrize("dataset", ["sf0001", "odd"])
+def test_stream_equals_batch(spark, request, dataset, stream_job, batch_job):
+    folder = request.getfixturevalue(dataset)
+    got = rows_of_spark(stream_job(spark, folder))
+    want = rows_of_spark(batch_job(spark, folder))
     assert sum(want.values()) > 0
     assert got == want, diff(got, want)
 
@@ -41,9 +43,11 @@ SQL = [
 
 
 @pytest.mark.parametrize("job,sql", SQL, ids=[s for _, s in SQL])
-def test_stream_equals_reference_sql(spark, sf0001, job, sql):
-    got = rows_of_spark(job(spark, sf0001))
-    want = rows_of_duck(duck(sf0001), reference_sql(sql))
+@pytest.mark.parametrize("dataset", ["sf0001", "odd"])
+def test_stream_equals_reference_sql(spark, request, dataset, job, sql):
+    folder = request.getfixturevalue(dataset)
+    got = rows_of_spark(job(spark, folder))
+    want = rows_of_duck(duck(folder), reference_sql(sql))
     assert sum(want.values()) > 0
     assert got == want, diff(got, want)
 
