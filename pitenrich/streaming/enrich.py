@@ -77,6 +77,7 @@ class MessageEnrichment:
 
     root: str
     taps: bool = False
+    publish: object = None  # callable(messages DataFrame) run on each batch's output
 
     def __post_init__(self):
         self.bets = KeyedLog(f"{self.root}/state/bets", POSITION, _with_day(DECODED_BET), [DAY])
@@ -143,6 +144,8 @@ class MessageEnrichment:
             self.sink.write(messages.enrich_bet_messages(redo, teams), batch_id)
         finally:
             redo.unpersist()
+        if self.publish is not None:
+            self.publish(self.sink.read_batch(spark, batch_id))
 
     def output(self, spark) -> DataFrame:
         return self.sink.view(spark)

@@ -22,7 +22,7 @@ from pitenrich.functions import json_codec
 from pitenrich.operators import changelog, keyed_scan
 from pitenrich.plans import enrichment, messages, reports
 from pitenrich.session import ensure_streaming_state, scratch_dir
-from pitenrich.sources import tables, topics
+from pitenrich.sources import sinks, tables, topics
 from pitenrich.operators.roles import split_roles
 from pitenrich.streaming import sources, stateful
 from pitenrich.streaming.enrich import LegEnrichment, MessageEnrichment, tagged_histories, tagged_union
@@ -83,6 +83,44 @@ def run_message_enrichment(spark: SparkSession, stream: DataFrame, cfg: StreamCo
     return handler
 
 
+def kafka_streams(spark: SparkSession, settings: topics.KafkaSettings,
+                  cfg: StreamConfig) -> DataFrame:
+    """Both topics read from Kafka by full-match pattern, from the earliest offset."""
+    bets = topics.read_kafka(spark, settings, cfg.bet_pattern)
+    teams = topics.read_kafka(spark, settings, cfg.team_pattern)
+    cols = [f.name for f in schemas.MESSAGE.fields]
+    return tagged_union(bets.select(*cols), teams.select(*cols))
+
+
+def publish_to_kafka(settings: topics.KafkaSettings, topic: str = topics.OUTBOUND_TOPIC):
+    """A publisher for ``MessageEnrichment``: each batch's enriched bets, keyed by
+    the bet message's position (topic:partition:offset).
+
+    A corrected bet is sent again under the same key, so a compacted outbound
+    topic holds one current value per bet message.
+    """
+    def publish(out: DataFrame) -> None:
+        key = F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
+        msgs = out.select(key.cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                          F.lit(topic).alias("topic"))
+        sinks.write_kafka(msgs, settings, topic)
+    return publish
+
+
+def run_kafka_enrichment(spark: SparkSession, settings: topics.KafkaSettings,
+                         cfg: StreamConfig) -> MessageEnrichment:
+    """The production job: Kafka in, enriched bets to the outbound topic, continuously.
+
+    Offsets, team state and stores live under ``cfg.root``; restart with the
+    same ``cfg.root`` to resume. Needs the Spark Kafka connector.
+    """
+    handler = MessageEnrichment(cfg.root, taps=cfg.taps, publish=publish_to_kafka(settings))
+    ensure_streaming_state(spark)
+    (kafka_streams(spark, settings, cfg).writeStream.foreachBatch(handler)
+     .option("checkpointLocation", cfg.checkpoint).start())
+    return handler
+
+
 def stream_enrich_bets_job(spark: SparkSession, folder: str) -> DataFrame:
     """Both topics as streams, bets enriched as of their timestamp, keyed sink read back."""
     cfg = StreamConfig(scratch_dir(spark, "stream-enrich"))
