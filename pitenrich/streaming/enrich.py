@@ -52,6 +52,31 @@ def _with_day(schema):
     return T.StructType(schema.fields + [T.StructField(DAY, T.DateType())])
 
 
+TEAM_BUCKET = "tb"
+TEAM_BUCKETS = 256
+
+
+def team_bucket(team_id) -> "F.Column":
+    """Hash bucket of a team id; team stores are partitioned by it."""
+    return F.pmod(F.xxhash64(team_id), F.lit(TEAM_BUCKETS)).cast("int")
+
+
+def _with_bucket(schema):
+    from pyspark.sql import types as T
+    return T.StructType(schema.fields + [T.StructField(TEAM_BUCKET, T.IntegerType())])
+
+
+def versions_of(store: KeyedLog, spark, ids: DataFrame, id_col: str, upto=None) -> DataFrame:
+    """Stored versions of the teams named in ``ids``, reading only their hash buckets.
+
+    The bucket list is bounded by ``TEAM_BUCKETS``, so collecting it is cheap;
+    filtering on the partition column prunes every other bucket's files.
+    """
+    buckets = [r[0] for r in ids.select(team_bucket(F.col(id_col))).distinct().collect()]
+    rows = store.read_all(spark, upto=upto).filter(F.col(TEAM_BUCKET).isin(buckets))
+    return keyed_scan.restrict_to_keys(rows.drop(BATCH, TEAM_BUCKET), "id", ids, id_col)
+
+
 def stored_since(store: KeyedLog, spark, touched: DataFrame, time_col: str,
                  below: int) -> DataFrame:
     """Stored rows (earlier batches) of event days at or after the earliest touched time.
@@ -81,8 +106,10 @@ class MessageEnrichment:
 
     def __post_init__(self):
         self.bets = KeyedLog(f"{self.root}/state/bets", POSITION, _with_day(DECODED_BET), [DAY])
-        self.teams = KeyedLog(f"{self.root}/state/teams", POSITION, DECODED_TEAM)
-        self.seed = KeyedLog(f"{self.root}/state/seed", POSITION, DECODED_TEAM)
+        self.teams = KeyedLog(f"{self.root}/state/teams", POSITION,
+                              _with_bucket(DECODED_TEAM), [TEAM_BUCKET])
+        self.seed = KeyedLog(f"{self.root}/state/seed", POSITION,
+                             _with_bucket(DECODED_TEAM), [TEAM_BUCKET])
         self.quarantine = KeyedLog(f"{self.root}/quarantine", ["source"] + POSITION)
         self.sink = KeyedLog(f"{self.root}/sink", POSITION)
         self.bet_tap = KeyedLog(f"{self.root}/taps/bets", POSITION, DECODED_BET)
@@ -90,7 +117,8 @@ class MessageEnrichment:
 
     def seed_teams(self, teams: DataFrame) -> None:
         """Start from a team-state snapshot (decoded team rows) instead of the full topic."""
-        self.seed.write(teams.select(*DECODED_TEAM.fieldNames()), 0)
+        self.seed.write(teams.select(*DECODED_TEAM.fieldNames(),
+                                     team_bucket(F.col("id")).alias(TEAM_BUCKET)), 0)
 
     def ingest(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Quarantine bad messages and store the decoded ones; return this batch's rows.
@@ -113,12 +141,13 @@ class MessageEnrichment:
                 *DECODED_BET.fieldNames(), changelog.utc_day(F.col("timestamp")).alias(DAY)),
                 batch_id)
             self.teams.write(teams.filter(~F.col("malformed")).select(
-                *DECODED_TEAM.fieldNames()), batch_id)
+                *DECODED_TEAM.fieldNames(), team_bucket(F.col("id")).alias(TEAM_BUCKET)),
+                batch_id)
         finally:
             bets.unpersist()
             teams.unpersist()
         return (self.bets.read_batch(spark, batch_id).drop(DAY),
-                self.teams.read_batch(spark, batch_id))
+                self.teams.read_batch(spark, batch_id).drop(TEAM_BUCKET))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -127,8 +156,6 @@ class MessageEnrichment:
             self.bet_tap.write(new_bets, batch_id)
             self.team_tap.write(new_teams, batch_id)
 
-        all_teams = self.teams.read_all(spark, upto=batch_id).drop(BATCH).unionByName(
-            self.seed.read_all(spark).drop(BATCH))
         touched = new_teams.groupBy(F.col("id").alias("_tid")).agg(
             F.min("timestamp").alias("_since"))
         old_bets = stored_since(self.bets, spark, touched, "timestamp", batch_id)
@@ -139,8 +166,10 @@ class MessageEnrichment:
         affected = old_bets.join(hit.select(*POSITION).distinct(), POSITION, "left_semi")
         redo = new_bets.unionByName(affected).persist()
         try:
-            named = redo.select(F.explode(F.array("home.id", "away.id")).alias("_nid"))
-            teams = keyed_scan.restrict_to_keys(all_teams, "id", named, "_nid")
+            named = redo.select(F.explode(F.array("home.id", "away.id")).alias("_nid")).filter(
+                F.col("_nid").isNotNull())
+            teams = versions_of(self.teams, spark, named, "_nid", upto=batch_id).unionByName(
+                versions_of(self.seed, spark, named, "_nid"))
             self.sink.write(messages.enrich_bet_messages(redo, teams), batch_id)
         finally:
             redo.unpersist()
@@ -179,7 +208,8 @@ class LegEnrichment:
     def __post_init__(self):
         self.bets = KeyedLog(f"{self.root}/state/bets", ["id", "seq"],
                              _with_day(schemas.WAGER_HISTORY), [DAY])
-        self.teams = KeyedLog(f"{self.root}/state/teams", ["id", "seq"], schemas.TEAM_HISTORY)
+        self.teams = KeyedLog(f"{self.root}/state/teams", ["id", "seq"],
+                              _with_bucket(schemas.TEAM_HISTORY), [TEAM_BUCKET])
         self.sink = KeyedLog(f"{self.root}/sink", LEG_KEY)
         self.alerts = KeyedLog(f"{self.root}/alerts", ["window_start", "reason"])
 
@@ -226,12 +256,12 @@ class LegEnrichment:
                 *[F.col("bet").getField(c).alias(c) for c in wager_cols],
                 changelog.utc_day(F.col("bet.ts")).alias(DAY)), batch_id)
             self.teams.write(batch.filter(F.col("_src") == "team").select(
-                *[F.col("team").getField(c).alias(c) for c in team_cols]), batch_id)
+                *[F.col("team").getField(c).alias(c) for c in team_cols],
+                team_bucket(F.col("team.id")).alias(TEAM_BUCKET)), batch_id)
         finally:
             batch.unpersist()
         new_bets = self.bets.read_batch(spark, batch_id).drop(DAY)
-        new_teams = self.teams.read_batch(spark, batch_id)
-        all_teams = self.teams.read_all(spark, upto=batch_id).drop(BATCH)
+        new_teams = self.teams.read_batch(spark, batch_id).drop(TEAM_BUCKET)
 
         touched = new_teams.filter(F.col("id").isNotNull()).groupBy(
             F.col("id").alias("_tid")).agg(F.min("ts").alias("_since"))
@@ -246,7 +276,8 @@ class LegEnrichment:
             cond = cond & (F.col("ts") >= F.col("_since"))
         affected = old_legs.join(touched, cond, "left_semi")
         legs = split_roles(new_bets).unionByName(affected).dropDuplicates(LEG_KEY).persist()
-        all_teams = keyed_scan.restrict_to_keys(all_teams, "id", legs, "participantId")
+        all_teams = versions_of(self.teams, spark, legs.filter(F.col("participantId").isNotNull()),
+                                "participantId", upto=batch_id)
         out = enrichment.enrich_legs(legs, all_teams)
         v = F.col("version")
         cols = [

@@ -506,7 +506,7 @@ class ArrivalOrder(MessageEnrichment):
         new_bets, _ = self.ingest(batch, batch_id)
         new_bets = new_bets.withColumn("_arrival", F.lit(batch_id).cast("long"))
         teams = self.teams.read_all(spark, upto=batch_id).withColumn(
-            "_arrival", F.col(BATCH).cast("long")).drop(BATCH)
+            "_arrival", F.col(BATCH).cast("long")).drop(BATCH, "tb")
         pos = F.struct(F.col("topic"), F.col("partition"), F.col("offset"))
         legs = split_roles(new_bets.withColumn("_pos", pos), id_col="id",
                                       seq_col="_pos", ts_col="_arrival")
