@@ -52,6 +52,9 @@ def _with_day(schema):
     return T.StructType(schema.fields + [T.StructField(DAY, T.DateType())])
 
 
+# Micro-batches between compactions of the stores (see KeyedLog).
+COMPACT_EVERY = 100
+
 TEAM_BUCKET = "tb"
 TEAM_BUCKETS = 256
 
@@ -103,11 +106,14 @@ class MessageEnrichment:
     root: str
     taps: bool = False
     publish: object = None  # callable(messages DataFrame) run on each batch's output
+    compact_every: int = COMPACT_EVERY
 
     def __post_init__(self):
-        self.bets = KeyedLog(f"{self.root}/state/bets", POSITION, _with_day(DECODED_BET), [DAY])
+        self.bets = KeyedLog(f"{self.root}/state/bets", POSITION, _with_day(DECODED_BET), [DAY],
+                             compact_every=self.compact_every)
         self.teams = KeyedLog(f"{self.root}/state/teams", POSITION,
-                              _with_bucket(DECODED_TEAM), [TEAM_BUCKET])
+                              _with_bucket(DECODED_TEAM), [TEAM_BUCKET],
+                              compact_every=self.compact_every)
         self.seed = KeyedLog(f"{self.root}/state/seed", POSITION,
                              _with_bucket(DECODED_TEAM), [TEAM_BUCKET])
         self.quarantine = KeyedLog(f"{self.root}/quarantine", ["source"] + POSITION)
@@ -175,6 +181,8 @@ class MessageEnrichment:
             redo.unpersist()
         if self.publish is not None:
             self.publish(self.sink.read_batch(spark, batch_id))
+        self.bets.maybe_compact(spark, batch_id)
+        self.teams.maybe_compact(spark, batch_id)
 
     def output(self, spark) -> DataFrame:
         return self.sink.view(spark)
@@ -204,19 +212,25 @@ class LegEnrichment:
 
     root: str
     reasons: bool = False
+    compact_every: int = COMPACT_EVERY
 
     def __post_init__(self):
         self.bets = KeyedLog(f"{self.root}/state/bets", ["id", "seq"],
-                             _with_day(schemas.WAGER_HISTORY), [DAY])
+                             _with_day(schemas.WAGER_HISTORY), [DAY],
+                             compact_every=self.compact_every)
         self.teams = KeyedLog(f"{self.root}/state/teams", ["id", "seq"],
-                              _with_bucket(schemas.TEAM_HISTORY), [TEAM_BUCKET])
-        self.sink = KeyedLog(f"{self.root}/sink", LEG_KEY)
+                              _with_bucket(schemas.TEAM_HISTORY), [TEAM_BUCKET],
+                              compact_every=self.compact_every)
+        self.sink = KeyedLog(f"{self.root}/sink", LEG_KEY, compact_every=self.compact_every)
         self.alerts = KeyedLog(f"{self.root}/alerts", ["window_start", "reason"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         self._enrich(batch, batch_id)
         if self.reasons:
-            self._alert(batch.sparkSession, batch_id)
+            self._alert(spark, batch_id)
+        for log in (self.bets, self.teams, self.sink):
+            log.maybe_compact(spark, batch_id)
 
     def _alert(self, spark, batch_id: int) -> None:
         """Recount unmatched legs for the ten-minute windows this batch touched.

@@ -21,20 +21,32 @@ DELETED = "_deleted"
 
 
 class KeyedLog:
-    """Per-batch folders under ``path`` holding rows keyed by ``keys``."""
+    """Per-batch folders under ``path`` holding rows keyed by ``keys``.
+
+    With ``compact_every=K``, every K-th batch also writes a
+    compacted base holding all rows so far (``_base/upto=<id>``; folders whose
+    names start with an underscore are skipped by Spark's file listing).
+    Bounded reads (``upto``/``below``) then read the latest base plus at most
+    K batch folders named by a glob, instead of listing every batch folder a
+    long-running stream has written. Nothing is deleted; old batch folders can
+    be removed by a retention job once a base covers them.
+    """
 
     def __init__(self, path: str, keys: list[str], schema: T.StructType | None = None,
-                 partition_by: list[str] | None = None):
+                 partition_by: list[str] | None = None, compact_every: int | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.partition_by = list(partition_by or [])
+        self.compact_every = compact_every
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH}={batch_id}"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Replace the rows of ``batch_id`` (idempotent on re-run)."""
+        if self.schema is None:
+            self.schema = df.schema
         df.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.batch_path(batch_id))
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
@@ -42,14 +54,53 @@ class KeyedLog:
 
     def read_all(self, spark: SparkSession, upto: int | None = None,
                  below: int | None = None) -> DataFrame:
-        """Every row ever written, with its ``batch`` column."""
+        """Every row written by batches up to ``upto`` / below ``below``, with ``batch``."""
+        if below is not None:
+            upto = below - 1 if upto is None else min(upto, below - 1)
+        if self.compact_every and self.schema is not None and upto is not None:
+            return self._read_bounded(spark, upto)
         df = self._read(spark, self.path, with_batch=True)
         if upto is not None:
             df = df.filter(F.col(BATCH) <= upto)
-        if below is not None:
-            df = df.filter(F.col(BATCH) < below)
         return df
 
+    def base_path(self, upto: int) -> str:
+        return f"{self.path}/_base/upto={upto}"
+
+    def _base_before(self, upto: int) -> int | None:
+        """The latest compacted batch id usable when reading up to ``upto``.
+
+        Bases are written at the end of batches K-1, 2K-1, ...; a read during
+        batch ``b`` may only use a base written by an earlier, committed batch.
+        """
+        k = self.compact_every
+        base = (upto // k) * k - 1
+        return base if 0 <= base < upto else None
+
+    def _read_bounded(self, spark: SparkSession, upto: int) -> DataFrame:
+        base = self._base_before(upto) if upto > 0 else None
+        first = 0 if base is None else base + 1
+        parts = []
+        if base is not None:
+            parts.append(self._read(spark, self.base_path(base), with_batch=True, base=True))
+        if upto >= first:
+            ids = ",".join(str(i) for i in range(first, upto + 1))
+            parts.append(self._read(spark, f"{self.path}/{BATCH}={{{ids}}}", with_batch=True))
+        if not parts:
+            return self._empty(spark, with_batch=True)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def maybe_compact(self, spark: SparkSession, batch_id: int) -> None:
+        """At the end of every K-th batch, write the base holding all rows so far."""
+        k = self.compact_every
+        if not k or self.schema is None or (batch_id + 1) % k:
+            return
+        rows = self._read_bounded(spark, batch_id)
+        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.base_path(batch_id))
+
     def view(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The current row per key: last batch wins; deleted rows are dropped."""
         return self.resolve(self.read_all(spark, upto))
@@ -64,17 +115,25 @@ class KeyedLog:
             out = out.filter(~F.coalesce(F.col(DELETED), F.lit(False))).drop(DELETED)
         return out
 
-    def _read(self, spark: SparkSession, path: str, with_batch: bool) -> DataFrame:
+    def _schema(self, with_batch: bool) -> T.StructType:
+        fields = list(self.schema.fields)
+        if with_batch:
+            fields.append(T.StructField(BATCH, T.LongType()))
+        return T.StructType(fields)
+
+    def _empty(self, spark: SparkSession, with_batch: bool) -> DataFrame:
+        return spark.createDataFrame([], self._schema(with_batch))
+
+    def _read(self, spark: SparkSession, path: str, with_batch: bool,
+              base: bool = False) -> DataFrame:
         try:
             reader = spark.read
             if self.schema is not None:
-                schema = self.schema
-                if with_batch:
-                    schema = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-                reader = reader.schema(schema)
+                reader = reader.schema(self._schema(with_batch))
+            if with_batch and not base and self.compact_every and self.schema is not None:
+                reader = reader.option("basePath", self.path)
             return reader.parquet(path)
         except AnalysisException:
             if self.schema is None:
                 raise
-            fields = self.schema.fields + ([T.StructField(BATCH, T.LongType())] if with_batch else [])
-            return spark.createDataFrame([], T.StructType(fields))
+            return self._empty(spark, with_batch)

@@ -107,7 +107,7 @@ def test_message_enrichment_over_many_micro_batches(spark, sf0001, tmp_path):
                                                       "wager_messages", 1), topics.BET_TOPICS)
     teams = topics.select_topics(sources.folder_stream(spark, paths["team_messages"],
                                                        "team_messages", 1), topics.TEAM_TOPICS)
-    handler = MessageEnrichment(root + "/job")
+    handler = MessageEnrichment(root + "/job", compact_every=2)
     jobs.run_until_consumed(tagged_union(bets, teams), handler, root + "/checkpoint")
     got = rows_of_spark(handler.output(spark))
     want = rows_of_spark(messages.replay_enrich_messages_job(spark, sf0001))
@@ -148,3 +148,24 @@ def test_fanout_taps_hold_the_decoded_inputs(spark, sf0001, tmp_path):
     assert team_tap == rows_of_spark(messages.source_participants_job(spark, sf0001))
     assert rows_of_spark(handler.output(spark)) == rows_of_spark(
         messages.replay_enrich_messages_job(spark, sf0001))
+
+
+def test_compacted_stores_give_the_same_results(spark, sf0001, tmp_path):
+    from pitenrich.streaming import sources
+    from pitenrich.streaming.enrich import LegEnrichment, tagged_histories
+    root = str(tmp_path)
+    paths = _land_in_chunks(spark, sf0001, root, ["wagers", "team_versions"],
+                            {"wagers": "seq", "team_versions": "seq"}, chunks=5)
+    stream = tagged_histories(sources.folder_stream(spark, paths["wagers"], "wagers", 1),
+                              sources.folder_stream(spark, paths["team_versions"], "team_versions", 1))
+    handler = LegEnrichment(root + "/job", reasons=True, compact_every=2)
+    jobs.run_until_consumed(stream, handler, root + "/checkpoint")
+    import os
+    assert handler.bets._base_before(4) == 3
+    assert os.path.isdir(f"{root}/job/state/bets/_base/upto=3")
+    assert os.path.isdir(f"{root}/job/sink/_base/upto=3")
+    got = rows_of_spark(handler.output(spark).drop("ts", "reason"))
+    want = rows_of_spark(enrichment.asof_enrich_legs_job(spark, sf0001))
+    assert got == want, diff(got, want)
+    feed = rows_of_spark(handler.alert_feed(spark))
+    assert feed == rows_of_duck(duck(sf0001), reference_sql("unmatched_leg_windows"))
