@@ -164,11 +164,13 @@ def replay_reference(spark, folder):
     return out
 
 
-def test_replay_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_replay_matches_brute_force(spark, request, dataset):
     import json
+    folder = request.getfixturevalue(dataset)
     got = {(r.topic, r.partition, r.offset): json.loads(r.value)
-           for r in messages.replay_enrich_messages_job(spark, sf001).collect()}
-    want = replay_reference(spark, sf001)
+           for r in messages.replay_enrich_messages_job(spark, folder).collect()}
+    want = replay_reference(spark, folder)
     assert len(want) > 0
     assert got.keys() == want.keys()
     bad = [k for k in want if got[k] != want[k]]
