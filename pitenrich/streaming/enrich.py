@@ -56,7 +56,7 @@ def _with_day(schema):
 COMPACT_EVERY = 100
 
 TEAM_BUCKET = "tb"
-TEAM_BUCKETS = 256
+TEAM_BUCKETS = 32
 
 
 def team_bucket(team_id) -> "F.Column":

@@ -47,6 +47,11 @@ class KeyedLog:
         """Replace the rows of ``batch_id`` (idempotent on re-run)."""
         if self.schema is None:
             self.schema = df.schema
+        if self.partition_by:
+            # Range-cluster rows by folder, then key: each task writes a contiguous
+            # run of folders (few files per folder, folders written in parallel),
+            # and a folder holding most rows is split over several tasks.
+            df = df.repartitionByRange(*[F.col(c) for c in self.partition_by + self.keys])
         df.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.batch_path(batch_id))
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
