@@ -1 +1 @@
-"""functions"""
+"""Column functions: JSON decoding with malformed marking, JSON encoding."""

@@ -7,10 +7,8 @@ from collections import Counter
 import pytest
 
 import reference_decoder as ref
-from compare import diff, duck, norm, rows_of_duck, rows_of_spark
-from pitenrich.functions import json_codec
+from compare import diff, norm, rows_of_spark
 from pitenrich.plans import messages
-from pitenrich.plans.sql import reference_sql
 from pitenrich.sources import tables
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
