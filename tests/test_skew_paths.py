@@ -29,3 +29,23 @@ def test_changelog_scans_are_the_same_with_hot_key_buckets(spark, sf001, options
         base = rows_of_spark(build())
         split = rows_of_spark(build(**options))
         assert split == base, diff(split, base)
+
+
+def test_a_hot_key_is_split_into_bounded_buckets(spark):
+    """Made-up rows: key "hot" holds ~90% of 20,000 rows spread over a day."""
+    from pyspark.sql import functions as F
+
+    from pitenrich.operators import keyed_scan
+    df = (spark.range(20_000)
+          .select(F.when(F.col("id") % 10 == 0, F.concat(F.lit("k"), (F.col("id") % 7).cast("string")))
+                  .otherwise(F.lit("hot")).alias("k"),
+                  F.timestamp_seconds(F.lit(1_785_000_000) + (F.col("id") * 86_400 / 20_000)
+                                      .cast("long")).alias("ts")))
+    plan = keyed_scan.plan_buckets([(df, "k", F.unix_micros("ts"))], target_rows=500)
+    assert plan.mode == "hot"
+    sizes = plan.assign(df, "k", F.unix_micros("ts")).groupBy("k", keyed_scan.BUCKET).count()
+    hot = [r["count"] for r in sizes.filter("k = 'hot'").collect()]
+    assert len(hot) >= 18_000 // 500
+    assert max(hot) <= 2 * 500
+    cold = [r["count"] for r in sizes.filter("k != 'hot'").collect()]
+    assert all(c <= 500 for c in cold)
