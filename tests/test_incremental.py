@@ -120,3 +120,38 @@ def test_enrichment_publishes_each_batch(spark, tmp_path):
     h(tagged_union(spark.createDataFrame([], env), spark.createDataFrame(team, env)), 0)
     h(tagged_union(spark.createDataFrame(bet, env), spark.createDataFrame([], env)), 1)
     assert published == [0, 1]
+
+
+GOLDEN_TEAMS = [
+    b'{"id":"10","name":"Benfica","players":["Cristiano Ronaldo","Messi","Mbappe","Neymar","Seferovic"],'
+    b'"stats":{"scored":1354605,"yellows":2}}',
+    '{"id":"20","name":"Porto","players":["Nanu","Carraça","Manafa","Zaidu","Claudio Ramos"],'
+    '"stats":{"scored":0,"yellows":1303030}}'.encode("utf-8"),
+]
+GOLDEN_BET = b'{"id":"1234","stake":100.0,"outcome":"1","home":{"id":"10"},"away":{"id":"20"}}'
+GOLDEN_OUT = {
+    "id": "1234", "stake": 100.0, "outcome": "1",
+    "home": {"id": "10", "name": "Benfica",
+             "players": ["Cristiano Ronaldo", "Messi", "Mbappe", "Neymar", "Seferovic"],
+             "stats": {"scored": 1354605, "yellows": 2}},
+    "away": {"id": "20", "name": "Porto",
+             "players": ["Nanu", "Carraça", "Manafa", "Zaidu", "Claudio Ramos"],
+             "stats": {"scored": 0, "yellows": 1303030}},
+}
+
+
+def test_golden_scenario_through_the_streaming_job(spark, tmp_path):
+    """Two team updates, then (in a later micro-batch) one bet: one exact record out."""
+    import json
+
+    from pitenrich.streaming.enrich import MessageEnrichment, tagged_union
+    env = schemas.MESSAGE
+    h = MessageEnrichment(str(tmp_path))
+    teams = [(None, v, "participant-data", i, 0, at(0)) for i, v in enumerate(GOLDEN_TEAMS)]
+    h(tagged_union(spark.createDataFrame([], env), spark.createDataFrame(teams, env)), 0)
+    bet = [(None, GOLDEN_BET, "inbound-football-bets", 0, 7, at(0) + dt.timedelta(seconds=3))]
+    h(tagged_union(spark.createDataFrame(bet, env), spark.createDataFrame([], env)), 1)
+    out = h.output(spark).collect()
+    assert len(out) == 1
+    assert (out[0].topic, out[0].partition, out[0].offset) == ("inbound-football-bets", 0, 7)
+    assert json.loads(out[0].value) == GOLDEN_OUT
