@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     "keyed_timeline": enrichment.keyed_timeline_job,
     "stake_by_team_version": enrichment.stake_by_team_version_job,
     "version_staleness": enrichment.version_staleness_job,
+    "daily_enrichment_summary": enrichment.daily_enrichment_summary_job,
     "stake_exposure_by_team": reports.stake_exposure_by_team_job,
     "top_teams_by_stake": reports.top_teams_by_stake_job,
     "approx_distinct_bets_per_team": reports.approx_distinct_bets_per_team_job,

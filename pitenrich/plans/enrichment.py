@@ -183,6 +183,24 @@ def run_summary(bets: DataFrame, versions: DataFrame, **scan_options) -> DataFra
     )
 
 
+def daily_summary(bets: DataFrame, versions: DataFrame, **scan_options) -> DataFrame:
+    """Per UTC day of bet time: bets, enriched bets and unmatched legs (keep rules).
+
+    One row per day with at least one bet occurrence, so a day where team data
+    was missing or late stands out.
+    """
+    legs = enrich_legs(split_roles(bets), versions, **scan_options)
+    merged = merge_enriched(legs.withColumn("_x_ts", F.col("ts")))
+    h = F.col("home.version").isNotNull()
+    a = F.col("away.version").isNotNull()
+    day = changelog.utc_day(F.col("home._x_ts")).alias("day")
+    return (merged.groupBy(day)
+            .agg(F.count(F.lit(1)).alias("bets"),
+                 F.sum(F.when(h & a, 1).otherwise(0)).cast("long").alias("enriched"),
+                 (F.sum(F.when(h, 0).otherwise(1)) + F.sum(F.when(a, 0).otherwise(1)))
+                 .cast("long").alias("unmatched_legs")))
+
+
 def keyed_timeline(bets: DataFrame, versions: DataFrame) -> DataFrame:
     """Each team's versions and the legs that reference it, numbered in one order.
 
@@ -287,3 +305,7 @@ def stake_by_team_version_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def version_staleness_job(spark: SparkSession, folder: str) -> DataFrame:
     return version_staleness(tables.wagers(spark, folder), tables.team_versions(spark, folder))
+
+
+def daily_enrichment_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_summary(tables.wagers(spark, folder), tables.team_versions(spark, folder))

@@ -19,6 +19,7 @@ CASES = [
     (enrichment.keyed_timeline_job, "keyed_timeline"),
     (enrichment.stake_by_team_version_job, "stake_by_team_version"),
     (enrichment.version_staleness_job, "version_staleness"),
+    (enrichment.daily_enrichment_summary_job, "daily_enrichment_summary"),
     (reports.stake_exposure_by_team_job, "stake_exposure"),
     (reports.top_teams_by_stake_job, "top_teams_by_stake"),
     (reports.repeated_bet_ids_job, "repeated_bet_ids"),
