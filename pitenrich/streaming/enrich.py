@@ -279,16 +279,21 @@ class LegEnrichment:
 
         touched = new_teams.filter(F.col("id").isNotNull()).groupBy(
             F.col("id").alias("_tid")).agg(F.min("ts").alias("_since"))
+        # A new version can only change legs of its team at or after its time.
+        recent = split_roles(stored_since(self.bets, spark, touched, "ts", batch_id))
+        affected = recent.join(touched, (F.col("participantId") == F.col("_tid"))
+                               & (F.col("ts") >= F.col("_since")), "left_semi")
         if self.reasons:
-            # A team's first version changes the reason of all its unmatched legs.
-            old_bets = self.bets.read_all(spark, below=batch_id).drop(BATCH, DAY)
-        else:
-            old_bets = stored_since(self.bets, spark, touched, "ts", batch_id)
-        old_legs = split_roles(old_bets)
-        cond = F.col("participantId") == F.col("_tid")
-        if not self.reasons:
-            cond = cond & (F.col("ts") >= F.col("_since"))
-        affected = old_legs.join(touched, cond, "left_semi")
+            # A team seen for the first time also turns the reason of its earlier
+            # unmatched legs from unknown_team into before_first_version. That
+            # happens once per team, so reading every stored day then is rare.
+            before = versions_of(self.teams, spark, touched, "_tid", upto=batch_id - 1)
+            fresh = touched.join(before.select(F.col("id").alias("_kid")).distinct(),
+                                 F.col("_tid") == F.col("_kid"), "left_anti")
+            if fresh.count() > 0:
+                every = split_roles(self.bets.read_all(spark, below=batch_id).drop(BATCH, DAY))
+                affected = affected.unionByName(every.join(
+                    fresh, F.col("participantId") == F.col("_tid"), "left_semi"))
         legs = split_roles(new_bets).unionByName(affected).dropDuplicates(LEG_KEY).persist()
         all_teams = versions_of(self.teams, spark, legs.filter(F.col("participantId").isNotNull()),
                                 "participantId", upto=batch_id)
