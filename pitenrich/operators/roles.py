@@ -58,8 +58,8 @@ def merge_roles(legs: DataFrame, group: list[str], side: Column, order: Column |
     row. Groups are bet occurrences, so this aggregate is skew-free.
     """
     role = F.col("visitingCondition")
-    cand = F.struct(*( [order.alias("_o")] if order is not None else [] ),
-                    side.alias("_side"), *[F.col(c).alias(c) for c in carry])
+    ranked = [order.alias("_o")] if order is not None else []
+    cand = F.struct(*ranked, side.alias("_side"), *[F.col(c).alias(c) for c in carry])
 
     def pick(r: str) -> Column:
         tagged = F.when(role == F.lit(r), cand)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitenrich.plans import enrichment, messages, reports
+from pitenrich.plans import enrichment, messages, reports, upserts
 from pitenrich.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -15,7 +15,7 @@ JOBS: dict[str, Job] = {
     "enrich_bets": enrichment.enrich_bets_job,
     "enrich_bets_keep": enrichment.enrich_bets_keep_job,
     "enrich_bets_strict": enrichment.enrich_bets_strict_job,
-    "enrich_bets_upsert": streaming.enrich_bets_upsert_job,
+    "enrich_bets_upsert": upserts.enrich_bets_upsert_job,
     "split_roles": enrichment.split_roles_job,
     "asof_enrich_legs": enrichment.asof_enrich_legs_job,
     "unmatched_legs": enrichment.unmatched_legs_job,
@@ -33,7 +33,7 @@ JOBS: dict[str, Job] = {
     "latest_per_key": reports.latest_per_key_job,
     "team_snapshot_at": reports.team_snapshot_at_job,
     "team_version_intervals": reports.team_version_intervals_job,
-    "team_state_upsert": streaming.team_state_upsert_job,
+    "team_state_upsert": upserts.team_state_upsert_job,
     "late_team_versions": reports.late_team_versions_job,
     "stats_changes": reports.stats_changes_job,
     "roster_changes": reports.roster_changes_job,

@@ -11,7 +11,7 @@ import datetime as dt
 from pitenrich import schemas
 from pitenrich.sources.topics import KafkaSettings, full_match
 from pitenrich.streaming.enrich import LegEnrichment, tagged_histories
-from pitenrich.streaming.jobs import merge_enriched, merge_team_state
+from pitenrich.plans.upserts import merge_enriched, merge_team_state
 from pitenrich.streaming.keyed_log import KeyedLog
 
 T0 = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)

@@ -5,15 +5,15 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from pitenrich.plans import enrichment, messages, reports
+from pitenrich.plans import enrichment, messages, reports, upserts
 from pitenrich.plans.sql import reference_sql
 from pitenrich.sources import tables
 from pitenrich.streaming import jobs
 
 TWINS = [
     (jobs.stream_latest_per_key_job, reports.latest_per_key_job),
-    (jobs.team_state_upsert_job, reports.latest_per_key_job),
-    (jobs.enrich_bets_upsert_job, enrichment.enrich_bets_keep_job),
+    (upserts.team_state_upsert_job, reports.latest_per_key_job),
+    (upserts.enrich_bets_upsert_job, enrichment.enrich_bets_keep_job),
     (jobs.stream_merge_roles_job, reports.merge_roles_job),
     (jobs.stream_enrich_legs_job, enrichment.asof_enrich_legs_job),
     (jobs.stream_enrich_bets_job, messages.replay_enrich_messages_job),
