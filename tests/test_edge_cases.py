@@ -159,3 +159,16 @@ def test_encoded_values_keep_nulls(spark):
     b = bets(spark, [("x", None, None, ..., "B", 1, 1)])
     v = json.loads(messages.encode_bets(b).first().value)
     assert v == {"id": "x", "stake": None, "outcome": None, "home": None, "away": {"id": "B"}}
+
+
+def test_strict_run_writes_nothing_when_it_fails(spark, tmp_path):
+    import os
+    t = teams(spark, [B, ("A", "A1", None, None, 2, 1)])
+    b = bets(spark, [("ok", 1.0, "1", "A", "B", 3, 1), ("early", 1.0, "1", "A", "B", 1, 2)])
+    out = str(tmp_path / "strict")
+    with pytest.raises(Exception, match="bet id early"):
+        enrichment.enrich_bets(b, t, "error").write.parquet(out)
+    written = [f for _, _, files in os.walk(out) for f in files if f.endswith(".parquet")]
+    assert written == []
+    ok = enrichment.enrich_bets(b.filter("id = 'ok'"), t, "error")
+    assert [r.id for r in ok.collect()] == ["ok"]
