@@ -16,7 +16,7 @@ not end up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitenrich.operators import keyed_scan
@@ -29,12 +29,15 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_key: str, left_time: st
               right_key: str = "id", right_time: str = "ts", right_seq: str = "seq",
               payload: list[str] | None = None, out: str = "version",
               target_rows: int = keyed_scan.DEFAULT_TARGET_ROWS,
-              max_hot_keys: int = keyed_scan.DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+              max_hot_keys: int = keyed_scan.DEFAULT_MAX_HOT_KEYS,
+              latest: str | None = None) -> DataFrame:
     """Attach to each ``left`` row the ``right`` version current at its time.
 
     ``out`` is a struct of the ``payload`` columns of the chosen right row plus
     ``version_ts`` and ``version_seq``; it is null when no version qualifies.
-    All left rows are kept, in no particular order.
+    With ``latest``, a column of that name holds the key's last version
+    overall, in the same form, taken from the same scan instead of a second
+    join on the key. All left rows are kept, in no particular order.
     """
     payload = payload or [c for c in right.columns if c not in (right_key, right_time, right_seq)]
     vfields = [F.col(c) for c in payload] + [
@@ -64,5 +67,40 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_key: str, left_time: st
     scanned = keyed_scan.keyed_running(
         both, "_k", ["_t", "_side", "_s"], "_v", out, how="last", inclusive=True,
         query=F.col("_side") == 1, seeded=plan.needs_seeds)
+    if latest is not None:
+        scanned = _with_latest(scanned, rt, plan, latest)
     return scanned.filter(F.col("_side") == 1).drop(
         "_side", "_v", "_s", keyed_scan.BUCKET, "_k", "_t")
+
+
+def _newest(when: Column) -> Column:
+    return F.max(F.when(when, F.struct(F.col("_t").alias("_lt"), F.col("_s").alias("_ls"),
+                                       F.col("_v").alias("_lv"))))
+
+
+def _with_latest(scanned: DataFrame, versions: DataFrame, plan: keyed_scan.BucketPlan,
+                 name: str) -> DataFrame:
+    """Attach each key's last version to the rows of the scan.
+
+    A key kept in one bucket has all its versions in its window partition, so
+    a window maximum over that partition is exact and costs no shuffle. Keys
+    split into buckets (hot keys) take theirs from a per-key aggregate of the
+    versions of the hot keys only, which the hot-key list bounds, so it is
+    broadcast. When every key is bucketed uniformly, the per-key aggregate is
+    joined on the key instead.
+    """
+    local = _newest(F.col("_side") == 0).over(Window.partitionBy("_k", keyed_scan.BUCKET))
+    scanned = scanned.withColumn("_local", local)
+    if plan.mode == "single":
+        return scanned.withColumn(name, F.col("_local._lv")).drop("_local")
+    split = versions
+    if plan.mode == "hot":
+        split = versions.join(F.broadcast(plan.hot.select("_hk")),
+                              F.col("_k") == F.col("_hk"), "left_semi")
+    per_key = (split.withColumn("_side", F.lit(0)).groupBy(F.col("_k").alias("_lk"))
+               .agg(_newest(F.lit(True)).alias("_keyed")))
+    if plan.mode == "hot":
+        per_key = F.broadcast(per_key)
+    joined = scanned.join(per_key, F.col("_k") == F.col("_lk"), "left")
+    return (joined.withColumn(name, F.coalesce(F.col("_keyed._lv"), F.col("_local._lv")))
+            .drop("_local", "_keyed", "_lk"))

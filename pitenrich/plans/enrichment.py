@@ -126,27 +126,15 @@ def unmatched_legs(bets: DataFrame, versions: DataFrame, **scan_options) -> Data
                          reason.alias("reason"))
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """The latest version of each team as (``_lid``, ``_latest`` struct)."""
-    latest = changelog.latest_per_key(versions.select("id", "name", "players", "stats", "ts", "seq"))
-    return latest.select(F.col("id").alias("_lid"), F.struct(
-        "name", "players", "stats", F.col("seq").alias("version_seq")).alias("_latest"))
-
-
-def with_latest(legs: DataFrame, versions: DataFrame) -> DataFrame:
-    """Join each enriched leg to its team's latest version (``_latest``).
+def asof_vs_final(bets: DataFrame, versions: DataFrame, **scan_options) -> DataFrame:
+    """Matched legs whose as-of version is not the team's latest version.
 
-    A sort-merge join on team id; the latest side has one row per team, so
-    adaptive execution can split a hot team's legs over several tasks.
+    The latest version comes from the as-of scan itself (no second shuffle of
+    the legs by team).
     """
-    latest = latest_versions(versions)
-    return legs.join(latest, legs["participantId"] == latest["_lid"], "left").drop("_lid")
-
-
-def asof_vs_final(bets: DataFrame, versions: DataFrame, **scan_options) -> DataFrame:
-    """Matched legs whose as-of version is not the team's latest version."""
-    legs = enrich_legs(split_roles(tables.distinct_occurrences(bets)), versions, **scan_options)
-    legs = with_latest(legs.filter(F.col("version").isNotNull()), versions)
+    legs = enrich_legs(split_roles(tables.distinct_occurrences(bets)), versions,
+                       latest="_latest", **scan_options)
+    legs = legs.filter(F.col("version").isNotNull())
     v, last = F.col("version"), F.col("_latest")
     differ = ~(v.getField("name").eqNullSafe(last.getField("name"))
                & v.getField("players").eqNullSafe(last.getField("players"))
@@ -161,8 +149,8 @@ def asof_vs_final(bets: DataFrame, versions: DataFrame, **scan_options) -> DataF
 
 def run_summary(bets: DataFrame, versions: DataFrame, **scan_options) -> DataFrame:
     """One-row health report of an enrichment run (rules of ``on_missing="keep"``)."""
-    legs = enrich_legs(split_roles(bets), versions, **scan_options)
-    legs = with_latest(legs, versions).withColumn(
+    legs = enrich_legs(split_roles(bets), versions, latest="_latest", **scan_options)
+    legs = legs.withColumn(
         "_x_final", F.col("version").isNotNull()
         & (F.col("version.version_seq") == F.col("_latest.version_seq")))
     merged = merge_enriched(legs.drop("_latest"))

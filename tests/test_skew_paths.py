@@ -49,3 +49,12 @@ def test_a_hot_key_is_split_into_bounded_buckets(spark):
     assert max(hot) <= 2 * 500
     cold = [r["count"] for r in sizes.filter("k != 'hot'").collect()]
     assert all(c <= 500 for c in cold)
+
+
+@pytest.mark.parametrize("options", PLANS, ids=["hot", "tiny", "uniform"])
+def test_latest_version_from_the_scan_is_the_same_with_hot_key_buckets(spark, sf001, options):
+    bets, versions = tables.wagers(spark, sf001), tables.team_versions(spark, sf001)
+    for build in (enrichment.asof_vs_final, enrichment.run_summary):
+        base = rows_of_spark(build(bets, versions))
+        split = rows_of_spark(build(bets, versions, **options))
+        assert split == base, diff(split, base)
