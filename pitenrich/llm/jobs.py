@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitenrich.llm import byte_bpe, decontamination, lines, near_duplicates, quality, token_counts
+from pitenrich.llm import byte_bpe, decontamination, languages, lines, near_duplicates, quality, secrets, token_counts
 from pitenrich.sources.tables import read_table
 
 
@@ -64,3 +64,23 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicates.near_duplicate_groups(docs).select("id", F.col("group").alias("class_id")).distinct()
     return docs.select("doc_id").join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+
+def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts of the three basic kinds, and where all kinds lie."""
+    basic = [rule.kind for rule in secrets.BASE_RULES]
+    found = secrets.find_secrets(read_table(spark, folder, "documents")).select(
+        "doc.doc_id", "secrets", F.filter("secrets", lambda s: s["kind"].isin(basic)).alias("basic"))
+    count = lambda kind: F.size(F.filter("basic", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in basic], F.sha2(secrets.joined_spans(F.col("basic")), 256).alias("base_sha256"),
+                        secrets.joined_spans(F.col("secrets")).alias("spans"))
+
+
+def languages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them by a checksum of the id."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = languages.train(docs.filter(~held_out))
+    return languages.identify(docs.select("doc_id", "text"), model).select(
+        "doc.doc_id", "lang_pred", "score", "unsure").withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "lang_pred", "score", "unsure")
