@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitenrich.llm import byte_bpe, decontamination, languages, lines, near_duplicates, quality, secrets, token_counts
+from pitenrich.llm import byte_bpe, decontamination, languages, lines, near_duplicates, quality, repeats, secrets, token_counts
 from pitenrich.sources.tables import read_table
 
 
@@ -84,3 +84,10 @@ def languages_job(spark: SparkSession, folder: str) -> DataFrame:
     return languages.identify(docs.select("doc_id", "text"), model).select(
         "doc.doc_id", "lang_pred", "score", "unsure").withColumn("held_out", held_out).select(
         "doc_id", "held_out", "lang_pred", "score", "unsure")
+
+
+def repeats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that repeat 100-byte strings from earlier in the corpus."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc.doc_id", F.octet_length(F.coalesce("doc.text", F.lit(""))).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
