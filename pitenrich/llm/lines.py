@@ -2,8 +2,8 @@
 
 Lines are parsed like log messages, by a template tree of fixed depth: first by
 their number of tokens, then by their leading tokens, then by what stays
-constant in the rest. Tokens with digits (dates, numbers, ids) are variable
-from the start. A long line may also vary in one quarter of its remaining
+constant in the rest. What follows a token's first digit (dates, numbers, ids)
+is variable from the start. A long line may also vary in one quarter of its remaining
 tokens, so names or titles inside a notice do not hide it. A template that
 occurs in ``min_docs`` documents or more is boilerplate: only the document with
 the smallest id keeps its line, so no text is lost altogether.
@@ -24,7 +24,7 @@ LEADING = 3         # leading tokens that choose the branch of the tree
 PARTS = 4           # a long line is recognised by all but one of so many parts
 LONG = 16           # tokens of a long line
 
-VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*"  # a token with a digit
+VARIABLE = r"[0-9]\S*"  # from a token's first digit to its end
 
 
 def _templates(tokens: Column) -> Column:
