@@ -49,24 +49,34 @@ def _as_text(dtype: T.DataType) -> T.DataType:
     return dtype
 
 
+# Decimal notation only: a cast alone would also take "12d" or "0x1p3".
+NUMBER = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$"
+
+
 def to_double(text: Column) -> Column:
     """A JSON number or numeric string as a double; null when it does not convert."""
-    return text.try_cast("double")
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def to_int(text: Column) -> Column:
     """A JSON number or numeric string as a 32-bit int, truncated toward zero."""
-    d = text.try_cast("double")
+    d = to_double(text)
     ok = d.isNotNull() & (d > F.lit(INT_MIN - 1.0)) & (d < F.lit(INT_MAX + 1.0))
     return F.when(ok, d.cast("int"))
 
 
-def _convert(col: Column, dtype: T.DataType) -> tuple[Column, list[Column]]:
+def _is_container(text: Column, document: Column, path: str) -> Column:
+    """True if a field read as text is an array or object in the document, not a string that looks like one."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(document), path, "variant"))
+    return F.when(text.rlike(r"^[\[{]"), kind.rlike("^(ARRAY|OBJECT)"))
+
+
+def _convert(col: Column, dtype: T.DataType, document: Column, path: str = "$") -> tuple[Column, list[Column]]:
     """Typed value of ``col`` (parsed as text) and the list of conversion failures."""
     if isinstance(dtype, T.StructType):
         fields, failures = [], []
         for f in dtype.fields:
-            c, fl = _convert(col.getField(f.name), f.dataType)
+            c, fl = _convert(col.getField(f.name), f.dataType, document, f"{path}.{f.name}")
             fields.append(c.alias(f.name))
             failures += fl
         return F.when(col.isNotNull(), F.struct(*fields)), failures
@@ -76,8 +86,9 @@ def _convert(col: Column, dtype: T.DataType) -> tuple[Column, list[Column]]:
     if isinstance(dtype, (T.IntegerType,)):
         c = to_int(col)
         return c, [col.isNotNull() & c.isNull()]
-    # Strings and arrays of strings are taken as parsed.
-    return col, []
+    if isinstance(dtype, T.StringType):
+        return col, [_is_container(col, document, path)]
+    return col, []  # arrays of strings are taken as parsed
 
 
 def decode(value: Column, schema: T.StructType, key_field: str = "id") -> Column:
@@ -88,7 +99,7 @@ def decode(value: Column, schema: T.StructType, key_field: str = "id") -> Column
     text = value.cast("string")
     parse_schema = T.StructType(_as_text(schema).fields + [T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(text, parse_schema, JSON_OPTIONS)
-    typed, failures = _convert(parsed, schema)
+    typed, failures = _convert(parsed, schema, text)
     bad = (value.isNull()
            | ~F.is_valid_utf8(value)
            | parsed.isNull()

@@ -56,8 +56,10 @@ def top_teams_by_stake(bets: DataFrame, n: int = 10) -> DataFrame:
                       "total_stake", "legs")
 
 
-def approx_distinct_bets(bets: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct bet ids per team over both roles (HyperLogLog++).
+def approx_distinct_bets(bets: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct bet ids per team over both roles (HyperLogLog sketches).
+
+    The sketch lists small sets exactly and has a standard error below 1% for large ones.
 
     Sketches merge map-side, so a hot team costs one small sketch per task.
     Copies and resent ids count once by construction, so no de-duplication
@@ -65,7 +67,7 @@ def approx_distinct_bets(bets: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     legs = split_roles(bets).filter(F.col("participantId").isNotNull())
     return (legs.groupBy(F.col("participantId").alias("team_id"))
-            .agg(F.approx_count_distinct("betId", rsd).cast("double").alias("distinct_bets")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("betId", lg_k)).cast("double").alias("distinct_bets")))
 
 
 def approx_stake_quantiles(bets: DataFrame, accuracy: int = 10_000) -> DataFrame:

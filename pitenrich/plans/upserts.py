@@ -28,10 +28,11 @@ def landing_cuts(df: DataFrame, col: str, parts: int) -> list[float]:
 def merge_team_state(target: KeyedLog, spark: SparkSession, batch: DataFrame, run: int) -> None:
     """Apply a batch of team versions: a version replaces the stored row only if newer.
 
-    Only rows that win are written, so re-applying a batch writes nothing new.
+    The batch is compared with what earlier runs left, so applying it again,
+    under its own run number or a new one, leaves the table as it is.
     """
     best = changelog.latest_per_key(batch.filter(F.col("id").isNotNull()))
-    current = target.view(spark).select("id", F.struct("ts", "seq").alias("_cur"))
+    current = target.view(spark, upto=run - 1).select("id", F.struct("ts", "seq").alias("_cur"))
     winners = best.join(current, "id", "left").filter(
         F.col("_cur").isNull() | (F.struct("ts", "seq") > F.col("_cur"))).drop("_cur")
     target.write(winners, run)
@@ -57,7 +58,7 @@ def merge_enriched(target: KeyedLog, spark: SparkSession, rows: DataFrame, run:
     """Upsert enriched bets by (id, seq): insert new, replace changed, never delete."""
     if target.schema is None:
         target.schema = rows.schema
-    current = target.view(spark)
+    current = target.view(spark, upto=run - 1)  # a repeated run replaces its own rows
     cond = None
     for c in rows.columns:
         same = rows[c].eqNullSafe(current[c])

@@ -42,7 +42,7 @@ class StreamConfig:
     bet_pattern: str = topics.BET_TOPICS
     team_pattern: str = topics.TEAM_TOPICS
     max_files_per_trigger: int | None = None
-    timeout_s: int = 3600
+    timeout_s: int | None = None
     taps: bool = False
     options: dict[str, str] = field(default_factory=dict)
 
@@ -51,14 +51,14 @@ class StreamConfig:
         return f"{self.root}/checkpoint"
 
 
-def run_until_consumed(stream: DataFrame, handler, checkpoint: str, timeout_s: int = 3600,
+def run_until_consumed(stream: DataFrame, handler, checkpoint: str, timeout_s: int | None = None,
                        output_mode: str = "append") -> None:
     """Run ``stream`` through ``foreachBatch(handler)`` until its input is consumed."""
     ensure_streaming_state(stream.sparkSession)
     query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if finished is False:
         query.stop()
         raise TimeoutError(f"streaming query did not consume its input within {timeout_s}s")
     if query.exception() is not None:
@@ -353,6 +353,10 @@ def stream_dedupe_retries_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- keyed state over the stream of enriched legs -------------------------------------------
 
 
+# How late a leg may arrive: Spark drops rows behind the watermark.
+LATEST_LEG = "365 days"
+
+
 def _leg_stream(spark: SparkSession, folder: str, delay: str) -> DataFrame:
     return (sources.table_stream(spark, folder, "leg_events")
             .filter(F.col("visitingCondition").isNotNull())
@@ -360,8 +364,11 @@ def _leg_stream(spark: SparkSession, folder: str, delay: str) -> DataFrame:
 
 
 def stream_merge_roles_job(spark: SparkSession, folder: str, horizon_us: int = 7 * DAY_US,
-                           delay: str = "1 hour") -> DataFrame:
-    """Pair legs arriving as a stream, holding the first leg in keyed state."""
+                           delay: str = LATEST_LEG) -> DataFrame:
+    """Pair legs arriving as a stream, holding the first leg in keyed state.
+
+    Legs may arrive in any order up to ``delay`` late; state is kept that long.
+    """
     root = scratch_dir(spark, "stream-merge")
     legs = _leg_stream(spark, folder, delay)
     merged = legs.groupBy("betId", "bet_seq").applyInPandasWithState(
@@ -384,7 +391,7 @@ def messages_nested_pairs(flat: DataFrame) -> DataFrame:
 
 
 def stream_orphan_timeout_job(spark: SparkSession, folder: str, wait_us: int = HOUR_US,
-                              delay: str = "0 seconds") -> DataFrame:
+                              delay: str = LATEST_LEG) -> DataFrame:
     """Expire waiting legs whose partner misses the one-hour event-time bound.
 
     Occurrences still waiting when the input ends can no longer be completed
@@ -453,6 +460,7 @@ class ArrivalOrder(MessageEnrichment):
         merged = enrichment.merge_enriched(enriched).filter(
             F.col("home.version").isNotNull() & F.col("away.version").isNotNull())
         self.sink.write(messages.encode_merged(merged), batch_id)
+        self.teams.maybe_compact(spark, batch_id)
 
     def output(self, spark) -> DataFrame:
         return self.sink.view(spark).select("topic", "partition", "offset", "value")

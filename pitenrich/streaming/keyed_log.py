@@ -84,6 +84,9 @@ class KeyedLog:
 
     def _read_bounded(self, spark: SparkSession, upto: int) -> DataFrame:
         base = self._base_before(upto) if upto > 0 else None
+        # A base may be missing (another interval before a restart); an older one or the batches serve.
+        while base is not None and not self._exists(spark, self.base_path(base)):
+            base = base - self.compact_every if base >= self.compact_every else None
         first = 0 if base is None else base + 1
         parts = []
         if base is not None:
@@ -120,6 +123,15 @@ class KeyedLog:
             out = out.filter(~F.coalesce(F.col(DELETED), F.lit(False))).drop(DELETED)
         return out
 
+    def _exists(self, spark: SparkSession, path: str) -> bool:
+        try:
+            spark.read.schema(self.schema).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
+
     def _schema(self, with_batch: bool) -> T.StructType:
         fields = list(self.schema.fields)
         if with_batch:
@@ -138,7 +150,7 @@ class KeyedLog:
             if with_batch and not base and self.compact_every and self.schema is not None:
                 reader = reader.option("basePath", self.path)
             return reader.parquet(path)
-        except AnalysisException:
-            if self.schema is None:
+        except AnalysisException as error:
+            if self.schema is None or error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self._empty(spark, with_batch)

@@ -1,7 +1,6 @@
 """Streaming reads of the tables, and landing of history into stream folders.
 
-A table of a folder is read as a file stream with ``pathGlobFilter`` so that
-new files of that table landing in the folder are picked up by later
+A table of a folder is read as a file stream by a path pattern, so that new files of that table landing in the folder are picked up by later
 micro-batches. ``land`` appends a DataFrame to a stream folder of its own;
 Spark's commit protocol publishes the files only when the write commits, so a
 running stream never sees half-written input. Restart and bootstrap drills use
@@ -17,12 +16,11 @@ from pitenrich.sources.tables import TABLE_SCHEMAS
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files named ``<name>*.parquet`` in ``folder`` as a stream, declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option(
-        "pathGlobFilter", f"{name}*.parquet")
+    """``<name>*.parquet`` in ``folder``, files or folders of part files, as a stream."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder.rstrip("/"))
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def folder_stream(spark: SparkSession, path: str, name: str,

@@ -6,7 +6,7 @@ function sorts what it needs. Nested values cross the Python boundary as JSON
 text, which keeps nullable ints and arrays exact.
 
 * ``merge_pair``    - hold the first leg of a bet occurrence until the other
-  role arrives, emit the pair once, keep only a small done marker.
+  role arrives, emit the pair, and correct it if an earlier leg comes later.
 * ``orphan_timeout`` - expire an occurrence whose partner does not arrive
   within an hour of event time after its first leg.
 """
@@ -76,10 +76,10 @@ def _legs(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
 def merge_pair(horizon_us: int):
     """State function pairing HOME and AWAY legs of a (betId, bet_seq) occurrence.
 
-    The earliest leg per role (by ts) is used. After the pair is emitted the
-    waiting leg is dropped and only a done marker remains, so a role delivered
-    twice never yields a second row; the marker expires ``horizon_us`` of
-    event time after the pair.
+    The earliest leg per role (by ts) is used. A role delivered twice yields no
+    second row, unless the leg that comes later is the earlier one: then the pair
+    is emitted again and replaces the first. State expires ``horizon_us`` of event
+    time after the pair.
     """
 
     def fn(key, pdfs, state):
@@ -88,13 +88,13 @@ def merge_pair(horizon_us: int):
             state.remove()
             return
         held = {"HOME": None, "AWAY": None}
-        done, done_ts = False, None
+        changed = False
         if state.exists:
-            home, away, done, done_ts = state.get
+            home, away, _, _ = state.get
             held["HOME"] = json.loads(home) if home else None
             held["AWAY"] = json.loads(away) if away else None
         legs = _legs(pdfs)
-        if done or legs.empty:
+        if legs.empty:
             return
         for row in legs.sort_values("ts", kind="stable").itertuples(index=False):
             role = row.visitingCondition
@@ -104,6 +104,9 @@ def merge_pair(horizon_us: int):
                 leg = {f: _clean(getattr(row, f)) for f in LEG_FIELDS}
                 leg["ts"] = ts
                 held[role] = leg
+                changed = True
+        if not changed:
+            return
         if held["HOME"] is not None and held["AWAY"] is not None:
             h, a = held["HOME"], held["AWAY"]
             out = {"id": bet_id, "bet_seq": bet_seq, "stake": h["stake"], "outcome": h["outcome"]}
@@ -114,7 +117,7 @@ def merge_pair(horizon_us: int):
                 out[f"{side}_scored"] = leg["scored"]
                 out[f"{side}_yellows"] = leg["yellows"]
             pair_ts = max(h["ts"], a["ts"])
-            state.update((None, None, True, pair_ts))
+            state.update((json.dumps(h), json.dumps(a), True, pair_ts))
             _set_timeout(state, max(pair_ts + horizon_us, 0) // 1000 + 1)
             yield pd.DataFrame([out])
         else:

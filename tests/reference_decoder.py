@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
@@ -45,7 +46,18 @@ def as_text(v):
         return str(v)
     if isinstance(v, float):
         return repr(v)
-    return json.dumps(v, separators=(",", ":"))
+    raise Bad("array or object as text")
+
+
+def element_text(v):
+    return json.dumps(v, separators=(",", ":")) if isinstance(v, (dict, list)) else as_text(v)
+
+
+def as_number(text):
+    """A number in decimal notation."""
+    if not re.fullmatch(r"\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity)\s*", text, re.ASCII):
+        raise ValueError(text)
+    return float(text)
 
 
 def as_double(v):
@@ -57,7 +69,7 @@ def as_double(v):
         return float(v)
     if isinstance(v, str):
         try:
-            d = float(v.strip())
+            d = as_number(v)
         except ValueError as e:
             raise Bad("double") from e
         return d
@@ -71,7 +83,7 @@ def as_int(v):
         raise Bad("bool")
     if isinstance(v, str):
         try:
-            v = float(v.strip())
+            v = as_number(v)
         except ValueError as e:
             raise Bad("int") from e
     if isinstance(v, float):
@@ -96,7 +108,7 @@ def as_list(v):
         return None
     if not isinstance(v, list):
         raise Bad("list")
-    return tuple(as_text(x) for x in v)
+    return tuple(element_text(x) for x in v)
 
 
 SIDE = [("id", as_text)]
