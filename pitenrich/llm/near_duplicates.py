@@ -5,8 +5,8 @@ occurrence. A sketch takes the ``PICKED`` shingles that are smallest under one
 hash function and keeps them in text order, so texts share a sketch when they
 have much in common in the same order. Texts that share any of ``SKETCHES``
 sketches are candidates: each is aligned with the most connected text of its
-bucket, and those that do not match it go on among themselves until none is
-left. The alignment counts shingles shared in order within a band; at a
+bucket, and those that do not match it go on among themselves, with several such
+pivots at once, until none is left. The alignment counts shingles shared in order within a band; at a
 similarity of ``SIMILARITY`` or more two texts are linked. Groups are the
 connected components of the links.
 
@@ -32,6 +32,7 @@ WORDS = 5           # words of a shingle
 SIMILARITY = 0.8    # shared shingles over all shingles of two texts
 SKETCHES = 20       # a pair at 0.8 shares none of them once in 40,000 times
 PICKED = 4          # shingles of a sketch
+PIVOTS = 32         # texts of a bucket that the others are compared with at once, after the first
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)[:, None]
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -113,18 +114,22 @@ def _links(texts: DataFrame, sketched: DataFrame) -> DataFrame:
     members = rows.join(sizes, "bucket")
     central = members.groupBy("id").agg(F.sum("size").alias("weight"))
     members = members.join(central, "id").select("bucket", "id", "weight").checkpoint()
-    links = None
+    # Only these texts can be near-duplicates; every round reads them again.
+    texts = texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    links, slots = None, 1
     while not members.isEmpty():
-        pivots = members.groupBy("bucket").agg(F.count("*").alias("size"), F.max_by("id", F.struct("weight", "id")).alias("other")).filter(
-            "size > 1").select("bucket", "other")
+        # One pivot settles most of a bucket; among what it leaves, several work at once.
+        pivots = members.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(slots))).agg(
+            F.max_by("id", F.struct("weight", "id")).alias("other")).select("bucket", "other")
         paired = members.join(pivots, "bucket").filter("id != other")
-        pairs = paired.select("id", "other").distinct()
-        scored = (pairs.join(texts, "id").withColumnRenamed("body", "own_body")
+        scored = (paired.select("id", "other").distinct().join(texts, "id").withColumnRenamed("body", "own_body")
                   .join(texts.select(F.col("id").alias("other"), "body"), "other")
-                  .select("id", "other", (_similarity("own_body", "body") >= SIMILARITY).alias("same"))).checkpoint()
-        found = scored.filter("same").select("id", "other")
+                  .select("id", "other", (_similarity("own_body", "body") >= SIMILARITY).alias("same")))
+        found = scored.filter("same").select("id", "other").checkpoint()
         links = found if links is None else links.unionByName(found)
-        members = paired.join(scored.filter("not same"), ["id", "other"]).select("bucket", "id", "weight").checkpoint()
+        settled = paired.join(found, ["id", "other"]).select("bucket", "id").unionByName(pivots.withColumnRenamed("other", "id"))
+        members = members.join(settled, ["bucket", "id"], "left_anti").checkpoint()
+        slots = PIVOTS
     return links if links is not None else members.select("id", F.col("id").alias("other"))
 
 
@@ -150,7 +155,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         F.col(doc_id).alias("id"), F.md5(text).alias("text_hash"), F.col(text).alias("body"))
     copies = whole.groupBy("text_hash").agg(F.min("id").alias("first_id"))
     sketched = (whole.select("id", "text_hash", _sketches("body").alias("sketches"))
-                .groupBy("text_hash").agg(F.min("id").alias("id"), F.first("sketches").alias("sketches")))
+                .groupBy("text_hash").agg(F.min("id").alias("id"), F.first("sketches").alias("sketches"))).checkpoint()
     groups = components(_links(whole.select("id", "body"), sketched))
     firsts = copies.join(groups, F.col("first_id") == F.col("id"), "left").select(
         "text_hash", F.coalesce("group", "first_id").alias("group"))
