@@ -32,7 +32,7 @@ WORDS = 5           # words of a shingle
 SIMILARITY = 0.8    # shared shingles over all shingles of two texts
 SKETCHES = 20       # a pair at 0.8 shares none of them once in 40,000 times
 PICKED = 4          # shingles of a sketch
-PIVOTS = 8          # texts of a bucket that the others are compared with at once, after the first
+PIVOTS = 8          # texts of a bucket that the others are compared with in the second round
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)[:, None]
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -129,7 +129,7 @@ def _links(texts: DataFrame, sketched: DataFrame) -> DataFrame:
         links = found if links is None else links.unionByName(found)
         settled = paired.join(found, ["id", "other"]).select("bucket", "id").unionByName(pivots.withColumnRenamed("other", "id"))
         members = members.join(settled, ["bucket", "id"], "left_anti").checkpoint()
-        slots = PIVOTS
+        slots = max(PIVOTS, 2 * slots)  # doubled, so rounds grow with the logarithm of a bucket
     return links if links is not None else members.select("id", F.col("id").alias("other"))
 
 
