@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
+import numpy as np
+
 from pitenrich.llm import near_duplicates as nd
 from pitenrich.llm.jobs import near_duplicates_job
 
@@ -56,3 +59,42 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 4, 5, 7, 9, 10, None, 11])
     assert nd.drop_duplicates(docs.limit(0)).count() == 0
+
+
+def test_similar_texts_share_a_difference_from_a_pivot_that_one_of_them_is_far_from():
+    rng = random.Random(5)
+    origin = [f"w{i}" for i in range(90)]
+
+    def edited(words: list[str], edits: int) -> list[str]:
+        words = list(words)
+        for _ in range(edits):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randint(0, 2)] = [f"x{rng.randrange(10**6)}"] * rng.randint(0, 2)
+        return words
+
+    checked = 0
+    for _ in range(3000):
+        near = edited(origin, rng.randint(0, 4))
+        pivot, a, b = (nd.shingles(" ".join(w)) for w in (origin, near, edited(near, rng.randint(0, 2))))
+        differ = len(np.setxor1d(a, b))
+        prints = nd.parity(a).view(np.uint64) ^ nd.parity(b).view(np.uint64)
+        assert np.bitwise_count(prints).sum() <= differ
+        (a_same, a_keys), (b_same, b_keys) = nd.compare(a, pivot), nd.compare(b, pivot)
+        if nd.alignment(a, b) >= nd.SIMILARITY and not (a_same and b_same):
+            checked += 1
+            assert len(np.intersect1d(a_keys, b_keys))
+    assert checked > 100
+
+
+def test_many_far_edits_of_one_text_are_grouped_as_all_pairs_would(spark):
+    rng = random.Random(8)
+    origin = [f"w{i}" for i in range(100)]
+    texts = []
+    for _ in range(250):
+        words = list(rng.choice(texts[-40:]).split() if texts and rng.random() < 0.4 else origin)
+        for _ in range(rng.randint(0, 7)):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r["id"]: r["group"] for r in nd.near_duplicate_groups(docs).collect()}
+    assert groups == brute_force(dict(enumerate(texts)))
