@@ -5,8 +5,10 @@ their number of tokens, then by their leading tokens, then by what stays
 constant in the rest. What follows a token's first digit (dates, numbers, ids)
 is variable from the start. A long line may also vary in one quarter of its remaining
 tokens, so names or titles inside a notice do not hide it. A template that
-occurs in ``min_docs`` documents or more is boilerplate: only the document with
-the smallest id keeps its line, so no text is lost altogether.
+occurs in enough documents is boilerplate: only the document with the smallest
+id keeps its line, so no text is lost altogether. The longer a line, the less
+likely it recurs by chance: ten documents are enough for ten tokens, two for
+fifty or more.
 
 Lines of fewer than ``min_tokens`` tokens always stay, as do null and empty
 texts. A document that loses all its lines is left with empty text or, in
@@ -18,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_DOCS = 10       # documents that share a template before it counts as boilerplate
+MIN_DOCS = 2, 10    # documents that share a template before it counts as boilerplate: for long and for short lines
+SHARED = 100        # tokens that these documents have in common, between the two limits
 MIN_TOKENS = 5      # shorter lines say too little to be told apart
 LEADING = 3         # leading tokens that choose the branch of the tree
 PARTS = 4           # a long line is recognised by all but one of so many parts
@@ -37,18 +40,27 @@ def _templates(tokens: Column) -> Column:
     return F.when(n >= LONG, F.array(*without)).otherwise(F.array(F.xxhash64(n, tokens)))
 
 
+def _needed(n: Column, min_docs: int | None) -> Column:
+    """Documents that make a template of ``n`` tokens boilerplate."""
+    return F.lit(min_docs) if min_docs else F.greatest(F.lit(MIN_DOCS[0]), F.least(F.lit(MIN_DOCS[1]), F.ceil(SHARED / n))).cast("int")
+
+
 def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                      min_docs: int = MIN_DOCS, min_tokens: int = MIN_TOKENS) -> DataFrame:
-    """Per distinct (document id, text) with such lines: ``id``, ``text_hash`` and line numbers ``dropped``."""
+                      min_docs: int | None = None, min_tokens: int = MIN_TOKENS) -> DataFrame:
+    """Per distinct (document id, text) with such lines: ``id``, ``text_hash`` and line numbers ``dropped``.
+
+    ``min_docs`` sets one number of documents for lines of every length.
+    """
     lines = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(
         F.split(F.regexp_replace(text, VARIABLE, "<*>"), "\n")).alias("line", "body"))
     keyed = (lines.select("id", "text_hash", "line", F.split("body", " ").alias("tokens"))
              .filter(F.size("tokens") >= min_tokens)
-             .select("id", "text_hash", "line", F.explode(_templates(F.col("tokens"))).alias("template")))
+             .select("id", "text_hash", "line", _needed(F.size("tokens"), min_docs).alias("needed"),
+                     F.explode(_templates(F.col("tokens"))).alias("template")))
     # Two steps of counting, so that a template found everywhere is summed up before it meets.
-    common = (keyed.groupBy("template", "id").agg(F.lit(1).alias("one"))
-              .groupBy("template").agg(F.count("*").alias("docs"), F.min("id").alias("first_id"))
-              .filter(F.col("docs") >= min_docs).select(F.col("template").alias("common"), "first_id"))
+    common = (keyed.groupBy("template", "needed", "id").agg(F.lit(1).alias("one"))
+              .groupBy("template", "needed").agg(F.count("*").alias("docs"), F.min("id").alias("first_id"))
+              .filter(F.col("docs") >= F.col("needed")).select(F.col("template").alias("common"), "first_id"))
     return (keyed.join(common, F.col("template") == F.col("common"))
             .filter(~F.col("id").eqNullSafe(F.col("first_id")))
             .groupBy("id", "text_hash").agg(F.collect_set("line").alias("dropped")))

@@ -36,3 +36,12 @@ def test_varying_fields_and_odd_rows(spark):
 def test_document_of_boilerplate_alone_is_left_out(spark):
     docs = spark.createDataFrame([(i, "all rights to this text are kept", None, 1) for i in range(12)], SCHEMA)
     assert [r.doc_id for r in lines.drop_boilerplate(docs).collect()] == [0]
+
+
+def test_long_passages_need_fewer_documents(spark):
+    # Made-up passages, each shared by documents that differ otherwise.
+    passage = {n: " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(n)) for n in (8, 25, 60)}
+    docs = spark.createDataFrame([(100 * n + i, f"own {'x' * i}\n{passage[n]}", None, 1) for n in passage for i in range(5)]
+                                 + [(7000 + i, f"own {'y' * i}\nz {passage[60]}", None, 1) for i in range(2)], SCHEMA)
+    kept = {doc_id: "\n" in text for (doc_id, _), text in cleaned(docs).items()}
+    assert kept == {100 * n + i: n == 8 or i == 0 for n in passage for i in range(5)} | {7000: True, 7001: False}
