@@ -3,12 +3,14 @@
 Lines are parsed like log messages, by a template tree of fixed depth: first by
 their number of tokens, then by their leading tokens, then by what stays
 constant in the rest. What follows a token's first digit (dates, numbers, ids)
-is variable from the start. A long line may also vary in one quarter of its remaining
-tokens, so names or titles inside a notice do not hide it. A template that
+is variable from the start. In each branch the lines are counted that agree at a
+place; places where few agree with a line, such as names and titles, are
+variable too, up to half of them. Equal lines always share a template. One that
 occurs in enough documents is boilerplate: only the document with the smallest
 id keeps its line, so no text is lost altogether. The longer a line, the less
 likely it recurs by chance: ten documents are enough for ten tokens, two for
-fifty or more.
+fifty or more. With variable words chance is likelier, so ten tokens need fifty
+documents.
 
 Lines of fewer than ``min_tokens`` tokens always stay, as do null and empty
 texts. A document that loses all its lines is left with empty text or, in
@@ -20,29 +22,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitenrich.session import scratch_dir
+
 MIN_DOCS = 2, 10    # documents that share a template before it counts as boilerplate: for long and for short lines
-SHARED = 100        # tokens that these documents have in common, between the two limits
+PASSAGE = 50        # tokens of a line for which the lower limit is enough
 MIN_TOKENS = 5      # shorter lines say too little to be told apart
-LEADING = 3         # leading tokens that choose the branch of the tree
-PARTS = 4           # a long line is recognised by all but one of so many parts
-LONG = 16           # tokens of a long line
+LEADING = 2         # leading tokens that choose the branch of the tree
+TOGETHER = 0.75     # part of the lines agreeing at a template's places that must have the whole template
 
 VARIABLE = r"[0-9]\S*"  # from a token's first digit to its end
 
 
-def _templates(tokens: Column) -> Column:
-    """Hashes of the templates that a line may belong to."""
-    n, leading = F.size(tokens), F.slice(tokens, 1, LEADING)
-    # Part p of the rest has the tokens from cut(p) up to cut(p + 1).
-    cut = lambda p: LEADING + F.floor((n - LEADING) * p / PARTS).cast("int")
-    without = [F.xxhash64(F.lit(p), n, leading, F.slice(tokens, LEADING + 1, cut(p) - LEADING),
-                          F.slice(tokens, cut(p + 1) + 1, n)) for p in range(PARTS)]
-    return F.when(n >= LONG, F.array(*without)).otherwise(F.array(F.xxhash64(n, tokens)))
-
-
-def _needed(n: Column, min_docs: int | None) -> Column:
-    """Documents that make a template of ``n`` tokens boilerplate."""
-    return F.lit(min_docs) if min_docs else F.greatest(F.lit(MIN_DOCS[0]), F.least(F.lit(MIN_DOCS[1]), F.ceil(SHARED / n))).cast("int")
+def _needed(n: Column, min_docs: int | None) -> tuple[Column, Column]:
+    """Documents that make a template of ``n`` tokens boilerplate: for equal lines, and with variable words."""
+    if min_docs:
+        return F.lit(min_docs), F.lit(min_docs)
+    low, high = map(F.lit, MIN_DOCS)
+    return (F.greatest(low, F.least(high, F.ceil(low * PASSAGE / n))).cast("int"),
+            F.greatest(low, F.ceil(low * PASSAGE * PASSAGE / (n * n))).cast("int"))
+
+
+def _varying(lines: DataFrame, path: str) -> DataFrame:
+    """Per ``line_id`` the ``template`` with wildcards, for lines that have one in common with others."""
+    # Where all lines of a branch are equal, nothing varies.
+    crowded = (lines.groupBy("branch", "if_varying").agg(F.count("*").alias("lines"), F.min("template").alias("a"), F.max("template").alias("b"))
+               .filter((F.col("lines") >= F.col("if_varying")) & (F.col("a") != F.col("b"))).select("branch"))
+    places = (lines.select("line_id", "branch", "rest").join(crowded, "branch", "left_semi")
+              .select("line_id", "branch", F.size("rest").alias("n"), F.posexplode("rest").alias("at", "value"))
+              .select("line_id", "n", F.xxhash64("branch", "at", "value").alias("place")))
+    agreeing = places.groupBy("place").agg(F.count("*").alias("lines")).filter(F.col("lines") > 1)
+    counted = (places.join(agreeing, "place").groupBy("line_id", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("lines", "place")), asc=False).alias("places")))
+    # Places that at least as many lines agree on as on the middle one are constant; the others are variable.
+    middle = F.get("places", F.floor((F.col("n") - 1) / 2).cast("int"))["lines"]
+    constant = F.filter("places", lambda p: p["lines"] >= F.col("middle"))
+    (counted.withColumn("middle", middle).filter("middle is not null").select(
+        "line_id", "middle", F.xxhash64(F.array_sort(F.transform(constant, lambda p: p["place"]))).alias("template")).write.parquet(path))
+    found = lines.sparkSession.read.parquet(path)
+    # In prose, words that are frequent at their places seldom come together.
+    together = (found.groupBy("template").agg(F.count("*").alias("lines"), F.min("middle").alias("middle"))
+                .filter(F.col("lines") >= TOGETHER * F.col("middle")).select("template"))
+    return found.select("line_id", "template").join(together, "template", "left_semi")
 
 
 def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -51,12 +71,22 @@ def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     ``min_docs`` sets one number of documents for lines of every length.
     """
+    path = scratch_dir(docs.sparkSession, "lines")
     lines = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(
         F.split(F.regexp_replace(text, VARIABLE, "<*>"), "\n")).alias("line", "body"))
-    keyed = (lines.select("id", "text_hash", "line", F.split("body", " ").alias("tokens"))
-             .filter(F.size("tokens") >= min_tokens)
-             .select("id", "text_hash", "line", _needed(F.size("tokens"), min_docs).alias("needed"),
-                     F.explode(_templates(F.col("tokens"))).alias("template")))
+    # Counting the tokens here would split every line twice.
+    tokens = lines.filter(F.col("body").rlike(rf"^(?:[^ ]* ){{{min_tokens - 1}}}")).select("id", "text_hash", "line", F.split("body", " ").alias("tokens"))
+    equal, varying = _needed(F.col("n"), min_docs)
+    (tokens.select("*", F.size("tokens").alias("n"), F.monotonically_increasing_id().alias("line_id"))
+     .select("id", "text_hash", "line", "line_id", equal.alias("needed"), varying.alias("if_varying"),
+             F.xxhash64("n", "tokens").alias("template"),
+             F.xxhash64("n", F.slice("tokens", 1, LEADING)).alias("branch"),
+             F.transform(F.slice("tokens", LEADING + 1, F.col("n")), lambda w: F.shiftright(F.hash(w), 16).cast("short")).alias("rest"))
+     .write.parquet(f"{path}/lines"))
+    stored = docs.sparkSession.read.parquet(f"{path}/lines")
+    names = ["id", "text_hash", "line", "needed", "template"]
+    keyed = stored.select(names).unionByName(
+        stored.drop("template", "needed").withColumnRenamed("if_varying", "needed").join(_varying(stored, f"{path}/varying"), "line_id").select(names))
     # Two steps of counting, so that a template found everywhere is summed up before it meets.
     common = (keyed.groupBy("template", "needed", "id").agg(F.lit(1).alias("one"))
               .groupBy("template", "needed").agg(F.count("*").alias("docs"), F.min("id").alias("first_id"))

@@ -45,3 +45,16 @@ def test_long_passages_need_fewer_documents(spark):
                                  + [(7000 + i, f"own {'y' * i}\nz {passage[60]}", None, 1) for i in range(2)], SCHEMA)
     kept = {doc_id: "\n" in text for (doc_id, _), text in cleaned(docs).items()}
     assert kept == {100 * n + i: n == 8 or i == 0 for n in passage for i in range(5)} | {7000: True, 7001: False}
+
+
+def test_names_and_titles_vary_at_every_length(spark):
+    # Made-up names and lines; the prose shares its first words and some others, but no template.
+    name = lambda i, k: f"{chr(65 + i % 26)}{chr(97 + i // 26)}{'aeiou'[k]}n"
+    byline = lambda i: f"Posted by {name(i, 0)} {name(i, 1)} in Local News"
+    notice = lambda i: (f"This page by {name(i, 0)} {name(i, 1)} may be read and copied by all who keep this notice where it stands "
+                        f"and name the source as {name(i, 2)} {name(i, 3)}")
+    prose = lambda i: f"It was {name(i, 0)} {'who that'.split()[i % 2]} {'saw met led'.split()[i % 3]} {name(i, 1)} {'here there once twice again'.split()[i % 5]}"
+    rows = [(i, f"own {'x' * i}\n{byline(i)}\n{notice(i)}\n{prose(i)}", None, 1) for i in range(120)]
+    got = cleaned(spark.createDataFrame(rows, SCHEMA))
+    for i, text, *_ in rows:
+        assert got[i, text] == (text if i == 0 else f"own {'x' * i}\n{prose(i)}")
