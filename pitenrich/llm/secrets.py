@@ -62,16 +62,24 @@ def trigram_query(pattern: str) -> Query:
             elif kind is op.SUBPATTERN:
                 heads = read(value[-1], heads)
             elif kind is op.BRANCH:
-                heads = set().union(*(read(branch, heads) for branch in value[1]))
+                heads = read_any(value[1], heads)
             elif kind is op.IN and len(value) <= 5 and all(k is op.LITERAL for k, _ in value):
                 heads = {h + chr(c).lower() for h in heads for _, c in value}
             elif kind is op.MAX_REPEAT and value[:2] == (0, 1) and all(k in (op.LITERAL, op.IN) for k, _ in value[2]):
-                heads = heads | read(value[2], heads)
+                heads = read_any([[], value[2]], heads)
             else:
                 clauses.append(heads)
                 heads = {""}
         return heads
 
+    def read_any(branches, heads: set[str]) -> set[str]:
+        """Like ``read`` for alternatives; a clause that only one of them asks for is not sure, what stands before them is."""
+        before = len(clauses)
+        ends = set().union(*(read(branch, heads) for branch in branches))
+        if len(clauses) > before:
+            clauses[before:] = [heads]
+        return ends
+
     clauses.append(read(parser.parse(pattern), {""}))
     grams = lambda s: frozenset(s[i:i + 3] for i in range(len(s) - 2))
     query = []

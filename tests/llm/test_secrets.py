@@ -32,6 +32,14 @@ def test_queries():
     assert frozenset({"tok", "oke", "ken"}) in secrets.trigram_query(secrets.RULES[0].pattern)[0]
 
 
+def test_repeats_inside_alternatives(spark):
+    assert secrets.trigram_query("(foo[0-9]+|barbaz)") == []
+    assert secrets.trigram_query("key(?:abc[0-9])?") == secrets.trigram_query("key(a[0-9]+|b)") == [[frozenset({"key"})]]
+    texts = spark.createDataFrame([("barbaz",), ("foo12",), ("foo",)], "text string")
+    found = secrets.find_secrets(texts, rules=[secrets.Rule("either", "(foo[0-9]+|barbaz)"), secrets.Rule("tail", "bar(?:b[0-9]+x)?")])
+    assert {r.doc["text"]: [s["kind"] for s in r.secrets] for r in found.collect()} == {"barbaz": ["either", "tail"], "foo12": ["either"], "foo": []}
+
+
 @pytest.mark.parametrize("index", [True, False])
 def test_spans_equal_plain_search(spark, odd, index):
     docs = spark.createDataFrame(ODD, "doc_id long, text string, secrets int")
