@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitenrich.llm import byte_bpe, decontamination, languages, lines, near_duplicates, quality, repeats, secrets, token_counts
+from pitenrich.llm import byte_bpe, decontamination, languages, lines, near_duplicates, packing, quality, repeats, secrets, token_counts
 from pitenrich.sources.tables import read_table
 
 
@@ -91,3 +91,10 @@ def repeats_job(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc.doc_id", F.octet_length(F.coalesce("doc.text", F.lit(""))).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packing_job(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 4,096 tokens."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(read_table(spark, folder, "documents").select("doc_id", "text"), path).select(
+        "doc.doc_id", "start", F.col("n_tokens").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
