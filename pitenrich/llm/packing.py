@@ -14,44 +14,103 @@ A null or empty text is its end token alone. Repeated rows are packed once each.
 from __future__ import annotations
 
 import functools
+import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pitenrich.llm.token_counts import _byte_symbols as byte_symbols
 from pitenrich.session import scratch_dir
 
-REMEMBERED = 400_000    # distinct words whose tokens a worker remembers
-LONGEST_WORD = 100      # characters; longer ones are encoded each time
+REMEMBERED = 600_000    # words whose tokens a worker remembers
+LONGEST_WORD = 100      # characters; longer ones are merged each time
+BLOCK = 1_000_000       # characters split into words at once
 ID_BYTES = 4
+# Below U+0300 every character is in composed form, and lower case depends on no neighbour.
+COMPOSED = re.compile("[^\0-\u02ff]")
+BREAK = "\0"
+BREAK_IDS = b"\xff" * ID_BYTES     # no token: ids stay below 2**31
 
 
 class WordEncoder:
-    """Encodes texts between spaces with a tokenizer that drops white space, so repeated words are encoded once."""
+    """Encodes texts by a tokenizer whose words hold no white space and end in a mark of their own.
+
+    Many texts are normalised and split into words together; only words not seen
+    before are merged.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        spec = json.loads(definition)
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.words = regex.compile(pattern.replace(r"[^\s", rf"[^{BREAK}\p{{White_Space}}") + "|" + BREAK)
+        self.special = [token["content"] for token in spec["added_tokens"]]
+        self.symbols = byte_symbols()
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _merge(self, word: str) -> bytes:
+        symbols = word if word.isascii() and word.isprintable() else "".join(map(self.symbols.__getitem__, word.encode()))
+        return np.array([token.id for token in self.tokenizer.model.tokenize(symbols)], "<u4").tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        split = [text.split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
+    def _encode_plain(self, texts: list[str], normalise) -> list[bytes]:
+        """Tokens of texts without special tokens."""
+        if not texts:
+            return []
+        words = self.words.findall(normalise(BREAK.join(texts)))
+        if len(self.known) > REMEMBERED:
             self.known.clear()
-            new = list({word for words in split for word in words})
-        self.known.update(zip(new, self._encode(new), strict=True))
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        new = set(words) - self.known.keys()
+        self.known.update((word, self._merge(word)) for word in new)
+        self.known[BREAK] = BREAK_IDS
+        ids = b"".join(map(self.known.__getitem__, words)).split(BREAK_IDS)
         for word in new:
             if len(word) > LONGEST_WORD:
                 del self.known[word]
-        return encoded
+        return ids
+
+    def _encode_block(self, texts: list[str]) -> list[bytes]:
+        simple, others, result = [], [], [b""] * len(texts)
+        for i, text in enumerate(texts):
+            if BREAK in text or any(token in text for token in self.special):
+                result[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                (others if COMPOSED.search(text) else simple).append(i)
+        for places, normalise in (simple, str.lower), (others, self.tokenizer.normalizer.normalize_str):
+            for i, ids in zip(places, self._encode_plain([texts[i] for i in places], normalise), strict=True):
+                result[i] = ids
+        return result
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        result = [[] for _ in texts]
+        places, block, size = [], [], 0
+        for i, text in enumerate(texts):
+            for piece in cut_at_spaces(text):
+                places.append(i)
+                block.append(piece)
+                size += len(piece)
+                if size > BLOCK:
+                    for place, ids in zip(places, self._encode_block(block), strict=True):
+                        result[place].append(ids)
+                    places, block, size = [], [], 0
+        for place, ids in zip(places, self._encode_block(block), strict=True):
+            result[place].append(ids)
+        return [b"".join(ids) for ids in result]
+
+
+def cut_at_spaces(text: str, size: int = BLOCK) -> Iterator[str]:
+    """A text in pieces of ``size`` characters or little more, each begun by a space but for the first."""
+    start = 0
+    while 0 <= (end := text.find(" ", start + size)):
+        yield text[start:end]
+        start = end
+    yield text[start:]
 
 
 @functools.lru_cache(1)
@@ -60,18 +119,6 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _blocks(texts: list[str], size: int = 1_000_000) -> Iterator[list[str]]:
-    """Texts in runs of about ``size`` characters."""
-    block, held = [], 0
-    for text in texts:
-        block.append(text)
-        held += len(text)
-        if held > size:
-            yield block
-            block, held = [], 0
-    yield block
-
-
 def stream_encoder(tokenizer_path: str, end_id: int):
     """Column function from a text to its ids with the end token, and the number of tokens before it in its partition."""
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -82,7 +129,7 @@ def stream_encoder(tokenizer_path: str, end_id: int):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, total = word_encoder(definition), 0
         for texts in batches:
-            ids = [e + end for block in _blocks(texts.to_pylist()) for e in encoder.encode(block)]
+            ids = [e + end for e in encoder.encode(texts.to_pylist())]
             sizes = np.fromiter((len(i) // ID_BYTES for i in ids), np.int64, len(ids))
             ends = total + np.cumsum(sizes)
             total += int(sizes.sum())
