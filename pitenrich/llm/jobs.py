@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitenrich.llm import byte_bpe, decontamination, languages, lines, near_duplicates, packing, quality, repeats, secrets, token_counts
+from pitenrich.llm import alignment, byte_bpe, decontamination, languages, lines, near_duplicates, packing, quality, repeats, secrets, token_counts
 from pitenrich.sources.tables import read_table
 
 
@@ -98,3 +98,13 @@ def packing_job(spark: SparkSession, folder: str, tokenizers: str | None = None)
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(read_table(spark, folder, "documents").select("doc_id", "text"), path).select(
         "doc.doc_id", "start", F.col("n_tokens").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_alignment_job(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common those links are."""
+    paths = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), *paths).select(
+        "doc.doc_id", "n_a", "n_b", "links", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    n_links = F.size("links").cast("long")
+    return alignment.score_links(aligned, *paths).select(
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum", "groups_sha256")
