@@ -32,8 +32,9 @@ REMEMBERED = 600_000    # words whose tokens a worker remembers
 LONGEST_WORD = 100      # characters; longer ones are merged each time
 BLOCK = 1_000_000       # characters split into words at once
 ID_BYTES = 4
-# Below U+0300 every character is in composed form, and lower case depends on no neighbour.
-COMPOSED = re.compile("[^\0-\u02ff]")
+# These characters are in composed form, and their lower case depends on no neighbour.
+LATIN = range(0x180)
+NOT_LATIN = re.compile(f"[^\0-{chr(LATIN[-1])}]")
 BREAK = "\0"
 BREAK_IDS = b"\xff" * ID_BYTES     # no token: ids stay below 2**31
 
@@ -49,7 +50,11 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         spec = json.loads(definition)
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.words = regex.compile(pattern.replace(r"[^\s", rf"[^{BREAK}\p{{White_Space}}") + "|" + BREAK)
+        pattern = pattern.replace(r"[^\s", rf"[^{BREAK}\p{{White_Space}}") + "|" + BREAK
+        self.words = regex.compile(pattern)
+        for name in r"\p{L}", r"\p{N}", r"\p{White_Space}":
+            pattern = pattern.replace(name, "".join(rf"\x{c:02x}" if c < 256 else chr(c) for c in LATIN if regex.match(name, chr(c))))
+        self.latin_words = re.compile(pattern)  # the same within LATIN, and faster
         self.special = [token["content"] for token in spec["added_tokens"]]
         self.symbols = byte_symbols()
         self.known: dict[str, bytes] = {}
@@ -58,11 +63,11 @@ class WordEncoder:
         symbols = word if word.isascii() and word.isprintable() else "".join(map(self.symbols.__getitem__, word.encode()))
         return np.array([token.id for token in self.tokenizer.model.tokenize(symbols)], "<u4").tobytes()
 
-    def _encode_plain(self, texts: list[str], normalise) -> list[bytes]:
+    def _encode_plain(self, texts: list[str], normalise, words_of) -> list[bytes]:
         """Tokens of texts without special tokens."""
         if not texts:
             return []
-        words = self.words.findall(normalise(BREAK.join(texts)))
+        words = words_of(normalise(BREAK.join(texts)))
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = set(words) - self.known.keys()
@@ -75,14 +80,15 @@ class WordEncoder:
         return ids
 
     def _encode_block(self, texts: list[str]) -> list[bytes]:
-        simple, others, result = [], [], [b""] * len(texts)
+        latin, others, result = [], [], [b""] * len(texts)
         for i, text in enumerate(texts):
             if BREAK in text or any(token in text for token in self.special):
                 result[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
             else:
-                (others if COMPOSED.search(text) else simple).append(i)
-        for places, normalise in (simple, str.lower), (others, self.tokenizer.normalizer.normalize_str):
-            for i, ids in zip(places, self._encode_plain([texts[i] for i in places], normalise), strict=True):
+                (others if NOT_LATIN.search(text) else latin).append(i)
+        for places, *how in ((latin, str.lower, self.latin_words.findall),
+                             (others, self.tokenizer.normalizer.normalize_str, self.words.findall)):
+            for i, ids in zip(places, self._encode_plain([texts[i] for i in places], *how), strict=True):
                 result[i] = ids
         return result
 
