@@ -1,4 +1,7 @@
-"""Every job by name, for the command line and for schedulers that call jobs by name."""
+"""Every job by name, for the command line and for schedulers that call jobs by name.
+
+A job is a function ``<name>_job`` of (spark, folder) in one of these modules.
+"""
 
 from __future__ import annotations
 
@@ -7,64 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pitenrich.plans import enrichment, messages, reports, upserts
-from pitenrich.streaming import jobs as streaming
+from pitenrich.streaming import enrichment_job, jobs
 
-Job = Callable[[SparkSession, str], DataFrame]
+MODULES = [enrichment, messages, reports, upserts, jobs, enrichment_job]
 
-JOBS: dict[str, Job] = {
-    "enrich_bets": enrichment.enrich_bets_job,
-    "enrich_bets_keep": enrichment.enrich_bets_keep_job,
-    "enrich_bets_strict": enrichment.enrich_bets_strict_job,
-    "enrich_bets_upsert": upserts.enrich_bets_upsert_job,
-    "split_roles": enrichment.split_roles_job,
-    "asof_enrich_legs": enrichment.asof_enrich_legs_job,
-    "unmatched_legs": enrichment.unmatched_legs_job,
-    "asof_vs_final_diff": enrichment.asof_vs_final_diff_job,
-    "enrichment_run_summary": enrichment.enrichment_run_summary_job,
-    "keyed_timeline": enrichment.keyed_timeline_job,
-    "stake_by_team_version": enrichment.stake_by_team_version_job,
-    "version_staleness": enrichment.version_staleness_job,
-    "daily_enrichment_summary": enrichment.daily_enrichment_summary_job,
-    "stake_exposure_by_team": reports.stake_exposure_by_team_job,
-    "top_teams_by_stake": reports.top_teams_by_stake_job,
-    "approx_distinct_bets_per_team": reports.approx_distinct_bets_per_team_job,
-    "approx_stake_quantiles": reports.approx_stake_quantiles_job,
-    "repeated_bet_ids": reports.repeated_bet_ids_job,
-    "latest_per_key": reports.latest_per_key_job,
-    "team_snapshot_at": reports.team_snapshot_at_job,
-    "team_version_intervals": reports.team_version_intervals_job,
-    "team_state_upsert": upserts.team_state_upsert_job,
-    "late_team_versions": reports.late_team_versions_job,
-    "stats_changes": reports.stats_changes_job,
-    "roster_changes": reports.roster_changes_job,
-    "team_name_history": reports.team_name_history_job,
-    "player_memberships": reports.player_memberships_job,
-    "daily_team_snapshots": reports.daily_team_snapshots_job,
-    "merge_roles": reports.merge_roles_job,
-    "orphan_legs": reports.orphan_legs_job,
-    "json_decode_bets": messages.json_decode_bets_job,
-    "json_decode_participants": messages.json_decode_participants_job,
-    "source_bets": messages.source_bets_job,
-    "source_participants": messages.source_participants_job,
-    "quarantine_bad_messages": messages.quarantine_bad_messages_job,
-    "json_encode_bets": messages.json_encode_bets_job,
-    "sink_roundtrip": messages.sink_roundtrip_job,
-    "unknown_field_report": messages.unknown_field_report_job,
-    "offset_gaps": messages.offset_gaps_job,
-    "out_of_order_messages": messages.out_of_order_messages_job,
-    "dedupe_retried_messages": messages.dedupe_retried_messages_job,
-    "compact_team_changelog": messages.compact_team_changelog_job,
-    "replay_enrich_messages": messages.replay_enrich_messages_job,
-    "stream_latest_per_key": streaming.stream_latest_per_key_job,
-    "stream_stake_windows": streaming.stream_stake_windows_job,
-    "stream_unmatched_alerts": streaming.stream_unmatched_alerts_job,
-    "stream_dedupe_retries": streaming.stream_dedupe_retries_job,
-    "stream_merge_roles": streaming.stream_merge_roles_job,
-    "stream_orphan_timeout": streaming.stream_orphan_timeout_job,
-    "stream_enrich_legs": streaming.stream_enrich_legs_job,
-    "stream_enrich_bets": streaming.stream_enrich_bets_job,
-    "stream_restart": streaming.stream_restart_job,
-    "stream_fanout": streaming.stream_fanout_job,
-    "stream_bootstrap_from_snapshot": streaming.stream_bootstrap_from_snapshot_job,
-    "stream_enrich_arrival_order": streaming.stream_enrich_arrival_order_job,
-}
+JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name.removesuffix("_job"): function
+    for module in MODULES for name, function in vars(module).items() if name.endswith("_job") and function.__module__ == module.__name__}

@@ -105,7 +105,6 @@ class MessageEnrichment:
 
     root: str
     taps: bool = False
-    publish: object = None  # callable(messages DataFrame) run on each batch's output
     compact_every: int = COMPACT_EVERY
 
     def __post_init__(self):
@@ -179,8 +178,6 @@ class MessageEnrichment:
             self.sink.write(messages.enrich_bet_messages(redo, teams), batch_id)
         finally:
             redo.unpersist()
-        if self.publish is not None:
-            self.publish(self.sink.read_batch(spark, batch_id))
         self.bets.maybe_compact(spark, batch_id)
         self.teams.maybe_compact(spark, batch_id)
 

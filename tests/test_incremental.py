@@ -106,12 +106,9 @@ def test_kafka_options_and_full_match_topics(spark):
     assert kept == ["inbound-football-bets"]
 
 
-def test_enrichment_publishes_each_batch(spark, tmp_path):
+def test_enrichment_writes_each_batch(spark, tmp_path):
     from pitenrich.streaming.enrich import MessageEnrichment, tagged_union
-    from pitenrich.streaming.jobs import publish_to_kafka
-    assert callable(publish_to_kafka(KafkaSettings("broker:9092")))
-    published = []
-    h = MessageEnrichment(str(tmp_path), publish=lambda df: published.append(df.count()))
+    h = MessageEnrichment(str(tmp_path))
     # Made-up messages: one team update each, then a bet naming both.
     team = [(None, b'{"id":"10","name":"N"}', "participant-data", 0, 0, at(0)),
             (None, b'{"id":"20","name":"M"}', "participant-data", 0, 1, at(0))]
@@ -119,7 +116,7 @@ def test_enrichment_publishes_each_batch(spark, tmp_path):
     env = schemas.MESSAGE
     h(tagged_union(spark.createDataFrame([], env), spark.createDataFrame(team, env)), 0)
     h(tagged_union(spark.createDataFrame(bet, env), spark.createDataFrame([], env)), 1)
-    assert published == [0, 1]
+    assert [h.sink.read_batch(spark, n).count() for n in (0, 1)] == [0, 1]
 
 
 GOLDEN_TEAMS = [
