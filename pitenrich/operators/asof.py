@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from pitenrich.operators import keyed_scan
 
@@ -37,7 +38,8 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_key: str, left_time: st
     ``version_ts`` and ``version_seq``; it is null when no version qualifies.
     With ``latest``, a column of that name holds the key's last version
     overall, in the same form, taken from the same scan instead of a second
-    join on the key. All left rows are kept, in no particular order.
+    join on the key. All left rows are kept, in no particular order. Times may be
+    timestamps or whole numbers, such as places in the order of landing.
     """
     payload = payload or [c for c in right.columns if c not in (right_key, right_time, right_seq)]
     vfields = [F.col(c) for c in payload] + [
@@ -49,19 +51,20 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_key: str, left_time: st
                   F.col(right_seq).alias("_s"), F.struct(*vfields).alias("_v")))
     vtype = rt.schema["_v"].dataType
 
-    plan = keyed_scan.plan_buckets(
-        [(lt, "_k", F.unix_micros("_t")), (rt, "_k", F.unix_micros("_t"))],
-        target_rows=target_rows, max_hot_keys=max_hot_keys)
+    timed = isinstance(lt.schema["_t"].dataType, TimestampType)
+    position = F.unix_micros("_t") if timed else F.col("_t")
+    plan = keyed_scan.plan_buckets([(lt, "_k", position), (rt, "_k", position)],
+                                   target_rows=target_rows, max_hot_keys=max_hot_keys)
     # Facts without a key never match. They stay in the one scan (no second
     # pass over the facts) but are spread over hash buckets, so they do not
     # pile up in a single (null, bucket) partition.
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_BUCKETS))
-    facts = (plan.assign(lt, "_k", F.unix_micros("_t"))
+    facts = (plan.assign(lt, "_k", position)
              .withColumn(keyed_scan.BUCKET, F.when(F.col("_k").isNull(), spread)
                          .otherwise(F.col(keyed_scan.BUCKET)))
              .withColumn("_side", F.lit(1)).withColumn("_v", F.lit(None).cast(vtype))
              .withColumn("_s", F.lit(None).cast(rt.schema["_s"].dataType)))
-    versions = plan.assign(rt, "_k", F.unix_micros("_t")).withColumn("_side", F.lit(0))
+    versions = plan.assign(rt, "_k", position).withColumn("_side", F.lit(0))
 
     both = facts.unionByName(versions, allowMissingColumns=True)
     scanned = keyed_scan.keyed_running(

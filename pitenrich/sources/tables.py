@@ -17,6 +17,8 @@ TABLE_SCHEMAS = {
     "wager_messages": schemas.MESSAGE,
     "team_messages": schemas.MESSAGE,
     "leg_events": schemas.LEG_EVENT,
+    "bet_feed": schemas.WAGER_HISTORY,
+    "team_feed": schemas.TEAM_HISTORY,
 }
 
 
@@ -52,6 +54,11 @@ def leg_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "leg_events")
 
 
+def feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Bets and team versions whose ``seq`` comes from one landing order."""
+    return read_table(spark, folder, "bet_feed"), read_table(spark, folder, "team_feed")
+
+
 def distinct_occurrences(bets: DataFrame) -> DataFrame:
     """One row per bet occurrence (id, seq); exact copies count once.
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["wagers", "team_versions", "wager_messages", "team_messages", "leg_events"]
+TABLES = ["wagers", "team_versions", "wager_messages", "team_messages", "leg_events", "bet_feed", "team_feed"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
