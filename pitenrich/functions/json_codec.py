@@ -65,18 +65,33 @@ def to_int(text: Column) -> Column:
     return F.when(ok, d.cast("int"))
 
 
-def _is_container(text: Column, document: Column, path: str) -> Column:
-    """True if a field read as text is an array or object in the document, not a string that looks like one."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(document), path, "variant"))
-    return F.when(text.rlike(r"^[\[{]"), kind.rlike("^(ARRAY|OBJECT)"))
+LOOKS_NESTED = r"^[\[{]"
 
 
-def _convert(col: Column, dtype: T.DataType, document: Column, path: str = "$") -> tuple[Column, list[Column]]:
+def _is_container(text: Column, value: Column) -> Column:
+    """True if what was read as ``text`` is an array or object, not a string that looks like one.
+
+    ``value`` is the same value as a variant. It is missing if it has a key twice, which no string has.
+    """
+    return text.rlike(LOOKS_NESTED) & F.coalesce(F.schema_of_variant(value).rlike("^(ARRAY|OBJECT)"), F.lit(True))
+
+
+def _reread(document: Column, path: tuple[str, ...], dtype: T.DataType) -> Column:
+    """One field of the document, read again as another type."""
+    for name in reversed(path):
+        dtype = T.StructType([T.StructField(name, dtype)])
+    value = F.from_json(document, dtype, JSON_OPTIONS)
+    for name in path:
+        value = value.getField(name)
+    return value
+
+
+def _convert(col: Column, dtype: T.DataType, document: Column, path: tuple[str, ...] = ()) -> tuple[Column, list[Column]]:
     """Typed value of ``col`` (parsed as text) and the list of conversion failures."""
     if isinstance(dtype, T.StructType):
         fields, failures = [], []
         for f in dtype.fields:
-            c, fl = _convert(col.getField(f.name), f.dataType, document, f"{path}.{f.name}")
+            c, fl = _convert(col.getField(f.name), f.dataType, document, (*path, f.name))
             fields.append(c.alias(f.name))
             failures += fl
         return F.when(col.isNotNull(), F.struct(*fields)), failures
@@ -87,8 +102,11 @@ def _convert(col: Column, dtype: T.DataType, document: Column, path: str = "$")
         c = to_int(col)
         return c, [col.isNotNull() & c.isNull()]
     if isinstance(dtype, T.StringType):
-        return col, [_is_container(col, document, path)]
-    return col, []  # arrays of strings are taken as parsed
+        return col, [F.when(col.rlike(LOOKS_NESTED), _is_container(col, _reread(document, path, T.VariantType())))]
+    # Arrays of strings: their elements are looked at again if one of them may be nested.
+    elements = _reread(document, path, T.ArrayType(T.VariantType()))
+    nested = F.exists(F.arrays_zip(col.alias("text"), elements.alias("value")), lambda e: _is_container(e["text"], e["value"]))
+    return col, [F.when(F.exists(col, lambda t: t.rlike(LOOKS_NESTED)), F.coalesce(nested, F.lit(True)))]
 
 
 def decode(value: Column, schema: T.StructType, key_field: str = "id") -> Column:

@@ -315,27 +315,15 @@ def stream_dedupe_retries_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- keyed state over the stream of enriched legs -------------------------------------------
 
 
-# How late a leg may arrive: Spark drops rows behind the watermark.
-LATEST_LEG = "365 days"
+def _leg_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return sources.table_stream(spark, folder, "leg_events").filter(F.col("visitingCondition").isNotNull())
 
 
-def _leg_stream(spark: SparkSession, folder: str, delay: str) -> DataFrame:
-    return (sources.table_stream(spark, folder, "leg_events")
-            .filter(F.col("visitingCondition").isNotNull())
-            .withWatermark("ts", delay))
-
-
-def stream_merge_roles_job(spark: SparkSession, folder: str, horizon_us: int = 7 * DAY_US,
-                           delay: str = LATEST_LEG) -> DataFrame:
-    """Pair legs arriving as a stream, holding the first leg in keyed state.
-
-    Legs may arrive in any order up to ``delay`` late; state is kept that long.
-    """
+def stream_merge_roles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair legs arriving as a stream in any order, holding the first leg in keyed state."""
     root = scratch_dir(spark, "stream-merge")
-    legs = _leg_stream(spark, folder, delay)
-    merged = legs.groupBy("betId", "bet_seq").applyInPandasWithState(
-        stateful.merge_pair(horizon_us), stateful.MERGED_OUTPUT, stateful.MERGE_STATE,
-        "append", GroupStateTimeout.EventTimeTimeout)
+    merged = _leg_stream(spark, folder).groupBy("betId", "bet_seq").applyInPandasWithState(
+        stateful.merge_pair(), stateful.MERGED_OUTPUT, stateful.MERGE_STATE, "append", GroupStateTimeout.NoTimeout)
     log = KeyedLog(f"{root}/sink", ["id", "bet_seq"])
     run_until_consumed(merged, lambda df, bid: log.write(df, bid), f"{root}/checkpoint")
     flat = log.view(spark)
@@ -352,35 +340,46 @@ def messages_nested_pairs(flat: DataFrame) -> DataFrame:
                        side("away").alias("away"))
 
 
-def stream_orphan_timeout_job(spark: SparkSession, folder: str, wait_us: int = HOUR_US,
-                              delay: str = LATEST_LEG) -> DataFrame:
+LEG_BUCKETS = 64    # keys of state; each holds the waiting legs of many occurrences
+
+
+def expired_legs(legs: DataFrame, wait_us: int = HOUR_US, remember_us: int = DAY_US, buckets: int = LEG_BUCKETS) -> DataFrame:
+    """The legs of a stream that waited in vain, reported once event time has passed them by ``wait_us``."""
+    return legs.withColumn("bucket", F.pmod(F.xxhash64("betId", "bet_seq"), F.lit(buckets))).groupBy("bucket").applyInPandasWithState(
+        stateful.expire_waiting(wait_us, remember_us), stateful.WAITING_LEG, stateful.WAITING_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def orphans(legs: DataFrame, wait_us: int = HOUR_US) -> DataFrame:
+    """The first leg of each occurrence among reported legs, unless its partner was in time after all.
+
+    A partner may be reported later than the leg that it belongs to, on its own.
+    """
+    role = lambda name: F.min(F.when(F.col("visitingCondition") == name, F.struct("ts_us", "participantId")))
+    both = legs.groupBy("betId", "bet_seq").agg(role("HOME").alias("home"), role("AWAY").alias("away"))
+    home_first = F.col("away").isNull() | (F.col("home.ts_us") <= F.col("away.ts_us"))
+    late = F.col("home").isNotNull() & F.col("away").isNotNull()
+    first = F.when(home_first, F.col("home")).otherwise(F.col("away"))
+    return both.filter(~late | (F.abs(F.col("home.ts_us") - F.col("away.ts_us")) > wait_us)).select(
+        "betId", "bet_seq", F.when(home_first, "HOME").otherwise("AWAY").alias("visitingCondition"),
+        first["participantId"].alias("participantId"), F.timestamp_micros(first["ts_us"]).alias("ts"), late.alias("partner_late"))
+
+
+def stream_orphan_timeout_job(spark: SparkSession, folder: str, wait_us: int = HOUR_US) -> DataFrame:
     """Expire waiting legs whose partner misses the one-hour event-time bound.
 
-    Occurrences still waiting when the input ends can no longer be completed
-    inside the bound by any later leg of this input, so they are reported from
-    the query's state store once the stream has stopped.
+    Legs of the last hour are still waiting when the input ends. No more can come
+    for them then, so they are added from the query's state.
     """
     root = scratch_dir(spark, "stream-orphans")
-    legs = _leg_stream(spark, folder, delay)
-    expired = legs.groupBy("betId", "bet_seq").applyInPandasWithState(
-        stateful.orphan_timeout(wait_us), stateful.ORPHAN_OUTPUT, stateful.ORPHAN_STATE,
-        "append", GroupStateTimeout.EventTimeTimeout)
-    log = KeyedLog(f"{root}/sink", ["betId", "bet_seq"])
-    run_until_consumed(expired, lambda df, bid: log.write(df, bid), f"{root}/checkpoint")
-    state = spark.read.format("statestore").load(f"{root}/checkpoint")
-    s = F.col("value.groupState")
-    first_home = s.getField("away_ts").isNull() | (
-        s.getField("home_ts").isNotNull() & (s.getField("home_ts") <= s.getField("away_ts")))
-    pending = (state.filter(s.getField("phase") == "waiting")
-               .select(F.col("key.betId").alias("betId"), F.col("key.bet_seq").alias("bet_seq"),
-                       F.when(first_home, "HOME").otherwise("AWAY").alias("visitingCondition"),
-                       F.when(first_home, s.getField("home_pid")).otherwise(
-                           s.getField("away_pid")).alias("participantId"),
-                       F.timestamp_micros(F.when(first_home, s.getField("home_ts")).otherwise(
-                           s.getField("away_ts"))).alias("ts"),
-                       (F.when(first_home, s.getField("away_ts")).otherwise(
-                           s.getField("home_ts"))).isNotNull().alias("partner_late")))
-    return log.view(spark).unionByName(pending)
+    log = KeyedLog(f"{root}/sink", ["betId", "bet_seq"], T.StructType.fromDDL(stateful.WAITING_LEG))
+    run_until_consumed(expired_legs(_leg_stream(spark, folder), wait_us), lambda df, bid: log.write(df, bid), f"{root}/checkpoint")
+    state = spark.read.format("statestore").load(f"{root}/checkpoint").select("value.groupState.legs")
+    waiting = state.select(F.explode(F.from_json("legs", "array<string>")).alias("leg")).select(
+        F.from_json("leg", "array<string>").alias("leg")).select(
+        F.col("leg")[0].alias("betId"), F.col("leg")[1].cast("long").alias("bet_seq"),
+        F.explode(F.from_json(F.col("leg")[2], "map<string,array<string>>")).alias("visitingCondition", "l")).select(
+        "betId", "bet_seq", "visitingCondition", F.col("l")[1].alias("participantId"), F.col("l")[0].cast("long").alias("ts_us"))
+    return orphans(log.read_all(spark).drop(BATCH).unionByName(waiting), wait_us)
 
 
 def stream_enrich_arrival_order_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """Keyed-state functions for ``applyInPandasWithState``.
 
 Each function receives the rows of one key in one micro-batch (as pandas
-chunks) and that key's state. Rows reach the function unordered, so each
-function sorts what it needs. Nested values cross the Python boundary as JSON
-text, which keeps nullable ints and arrays exact.
-
-* ``merge_pair``    - hold the first leg of a bet occurrence until the other
-  role arrives, emit the pair, and correct it if an earlier leg comes later.
-* ``orphan_timeout`` - expire an occurrence whose partner does not arrive
-  within an hour of event time after its first leg.
+chunks) and that key's state. Rows reach the function unordered. Nested values
+cross the Python boundary as JSON text, which keeps nullable ints and arrays exact.
+
+* ``merge_pair``   - hold the first leg of a bet occurrence until the other role arrives.
+* ``expire_waiting`` - report legs whose partner doesn't arrive in time.
+
+Neither uses Spark's watermark, behind which rows would be lost: a leg may be any time late.
 """
 
 from __future__ import annotations
@@ -25,8 +24,6 @@ from pyspark import cloudpickle
 # functions by value with the query instead.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MICROS_PER_HOUR = 3_600_000_000
-
 LEG_FIELDS = ["participantId", "name", "players", "scored", "yellows", "stake", "outcome"]
 
 MERGED_OUTPUT = (
@@ -34,12 +31,10 @@ MERGED_OUTPUT = (
     "home_id string, home_name string, home_players array<string>, home_scored int, "
     "home_yellows int, away_id string, away_name string, away_players array<string>, "
     "away_scored int, away_yellows int")
-MERGE_STATE = "home string, away string, done boolean, done_ts long"
+MERGE_STATE = "role string, leg string"
 
-ORPHAN_OUTPUT = ("betId string, bet_seq long, visitingCondition string, participantId string, "
-                 "ts timestamp, partner_late boolean")
-ORPHAN_STATE = ("home_ts long, home_pid string, away_ts long, away_pid string, "
-                "phase string")
+WAITING_LEG = "betId string, bet_seq long, visitingCondition string, participantId string, ts_us long"
+WAITING_STATE = "clock long, legs string"
 
 
 def _clean(v):
@@ -56,11 +51,6 @@ def _clean(v):
     return None if isinstance(v, float) and math.isnan(v) else v
 
 
-def _set_timeout(state, ms: int) -> None:
-    """Event-time timeout at ``ms``, or at the next watermark advance if that has passed."""
-    state.setTimeoutTimestamp(max(int(ms), state.getCurrentWatermarkMs() + 1))
-
-
 def _micros(ts) -> int:
     return int(pd.Timestamp(ts).value // 1000)
 
@@ -73,131 +63,66 @@ def _legs(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return legs[legs["visitingCondition"].notna()]
 
 
-def merge_pair(horizon_us: int):
-    """State function pairing HOME and AWAY legs of a (betId, bet_seq) occurrence.
+def merge_pair():
+    """State function pairing the HOME and AWAY legs of a (betId, bet_seq) occurrence.
 
-    The earliest leg per role (by ts) is used. A role delivered twice yields no
-    second row, unless the leg that comes later is the earlier one: then the pair
-    is emitted again and replaces the first. State expires ``horizon_us`` of event
-    time after the pair.
+    State holds the earliest leg of the one role that has arrived, for as long as
+    its partner takes, and is removed with the pair. A leg delivered again after that
+    waits alone.
     """
 
     def fn(key, pdfs, state):
-        bet_id, bet_seq = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        held = {"HOME": None, "AWAY": None}
-        changed = False
+        held = {}
         if state.exists:
-            home, away, _, _ = state.get
-            held["HOME"] = json.loads(home) if home else None
-            held["AWAY"] = json.loads(away) if away else None
-        legs = _legs(pdfs)
-        if legs.empty:
-            return
-        for row in legs.sort_values("ts", kind="stable").itertuples(index=False):
-            role = row.visitingCondition
+            role, leg = state.get
+            held[role] = json.loads(leg)
+        for row in _legs(pdfs).itertuples(index=False):
             ts = _micros(row.ts)
-            cur = held.get(role)
-            if cur is None or ts < cur["ts"]:
-                leg = {f: _clean(getattr(row, f)) for f in LEG_FIELDS}
-                leg["ts"] = ts
-                held[role] = leg
-                changed = True
-        if not changed:
-            return
-        if held["HOME"] is not None and held["AWAY"] is not None:
-            h, a = held["HOME"], held["AWAY"]
-            out = {"id": bet_id, "bet_seq": bet_seq, "stake": h["stake"], "outcome": h["outcome"]}
-            for side, leg in (("home", h), ("away", a)):
+            if row.visitingCondition not in held or ts < held[row.visitingCondition]["ts"]:
+                held[row.visitingCondition] = {f: _clean(getattr(row, f)) for f in LEG_FIELDS} | {"ts": ts}
+        if len(held) == 1:
+            (role, leg), = held.items()
+            state.update((role, json.dumps(leg)))
+        elif held:
+            if state.exists:
+                state.remove()
+            out = {"id": key[0], "bet_seq": key[1], "stake": held["HOME"]["stake"], "outcome": held["HOME"]["outcome"]}
+            for side, leg in (("home", held["HOME"]), ("away", held["AWAY"])):
                 out[f"{side}_id"] = leg["participantId"]
-                out[f"{side}_name"] = leg["name"]
-                out[f"{side}_players"] = leg["players"]
-                out[f"{side}_scored"] = leg["scored"]
-                out[f"{side}_yellows"] = leg["yellows"]
-            pair_ts = max(h["ts"], a["ts"])
-            state.update((json.dumps(h), json.dumps(a), True, pair_ts))
-            _set_timeout(state, max(pair_ts + horizon_us, 0) // 1000 + 1)
+                out |= {f"{side}_{f}": leg[f] for f in ("name", "players", "scored", "yellows")}
             yield pd.DataFrame([out])
-        else:
-            state.update((json.dumps(held["HOME"]) if held["HOME"] else None,
-                          json.dumps(held["AWAY"]) if held["AWAY"] else None, False, None))
-            first = min(x["ts"] for x in held.values() if x is not None)
-            _set_timeout(state, (first + horizon_us) // 1000 + 1)
 
     return fn
 
 
-def _first(home_ts, away_ts):
-    """(role, ts) of the earliest leg; HOME wins a tie."""
-    if away_ts is None or (home_ts is not None and home_ts <= away_ts):
-        return "HOME", home_ts
-    return "AWAY", away_ts
+def expire_waiting(wait_us: int, remember_us: int):
+    """State function reporting legs without a partner within ``wait_us`` of event time.
 
-
-def orphan_timeout(wait_us: int = MICROS_PER_HOUR, late_horizon_us: int = 7 * 24 * MICROS_PER_HOUR):
-    """State function expiring occurrences whose partner misses the ``wait_us`` bound.
-
-    State keeps the earliest leg per role. When event time passes the first
-    leg's ts + ``wait_us`` without a leg of the other role inside the bound,
-    the occurrence is reported (``partner_late`` tells whether the other role
-    has already been seen, later than the bound). A tombstone then waits
-    ``late_horizon_us`` more for a late partner, which re-reports the
-    occurrence with ``partner_late`` set, and is removed after that.
+    The key is a bucket of many occurrences. The latest ts that a bucket has seen is
+    its clock: once that is ``wait_us`` past an occurrence's first leg, its legs are
+    reported and forgotten. Pairs are kept for ``remember_us``, so that a leg
+    delivered again isn't taken for one that waits.
     """
 
-    def report(key, role, pid, ts_us, late):
-        return pd.DataFrame([{
-            "betId": key[0], "bet_seq": key[1], "visitingCondition": role,
-            "participantId": pid, "ts": pd.Timestamp(ts_us * 1000, tz="UTC"),
-            "partner_late": late}])
-
     def fn(key, pdfs, state):
-        home_ts = home_pid = away_ts = away_pid = None
-        phase = "waiting"
-        if state.exists:
-            home_ts, home_pid, away_ts, away_pid, phase = state.get
-        if state.hasTimedOut:
-            role, first_ts = _first(home_ts, away_ts)
-            other_ts = away_ts if role == "HOME" else home_ts
-            if phase == "waiting":
-                pid = home_pid if role == "HOME" else away_pid
-                yield report(key, role, pid, first_ts, other_ts is not None)
-                state.update((home_ts, home_pid, away_ts, away_pid, "expired"))
-                _set_timeout(state, (first_ts + wait_us + late_horizon_us) // 1000 + 1)
-            else:
-                state.remove()
-            return
-        legs = _legs(pdfs)
-        if phase == "done" or legs.empty:
-            return
-        was_late_known = None
-        if phase == "expired":
-            role, first_ts = _first(home_ts, away_ts)
-            was_late_known = (away_ts if role == "HOME" else home_ts) is not None
-        for row in legs.itertuples(index=False):
+        clock, legs = state.get if state.exists else (0, "[]")
+        waiting = {(bet, seq): roles for bet, seq, roles in json.loads(legs)}
+        for row in _legs(pdfs).itertuples(index=False):
             ts = _micros(row.ts)
-            if row.visitingCondition == "HOME" and (home_ts is None or ts < home_ts):
-                home_ts, home_pid = ts, _clean(row.participantId)
-            if row.visitingCondition == "AWAY" and (away_ts is None or ts < away_ts):
-                away_ts, away_pid = ts, _clean(row.participantId)
-        role, first_ts = _first(home_ts, away_ts)
-        other_ts = away_ts if role == "HOME" else home_ts
-        bound = first_ts + wait_us
-        if phase == "expired":
-            late = other_ts is not None
-            if late and not was_late_known:
-                pid = home_pid if role == "HOME" else away_pid
-                yield report(key, role, pid, first_ts, True)
-            state.update((home_ts, home_pid, away_ts, away_pid, "expired"))
-            _set_timeout(state, (bound + late_horizon_us) // 1000 + 1)
-            return
-        if other_ts is not None and other_ts <= bound:
-            state.update((home_ts, home_pid, away_ts, away_pid, "done"))
-            _set_timeout(state, (bound + late_horizon_us) // 1000 + 1)
-            return
-        state.update((home_ts, home_pid, away_ts, away_pid, "waiting"))
-        _set_timeout(state, bound // 1000 + 1)
+            clock = max(clock, ts)
+            roles = waiting.setdefault((row.betId, int(row.bet_seq)), {})
+            if row.visitingCondition not in roles or ts < roles[row.visitingCondition][0]:
+                roles[row.visitingCondition] = [ts, _clean(row.participantId)]
+        expired = []
+        for (bet, seq), roles in list(waiting.items()):
+            times = sorted(ts for ts, _ in roles.values())
+            paired = len(times) == 2 and times[1] - times[0] <= wait_us
+            if clock > times[0] + (remember_us if paired else wait_us):
+                del waiting[bet, seq]
+                if not paired:
+                    expired += [(bet, seq, role, pid, ts) for role, (ts, pid) in roles.items()]
+        state.update((clock, json.dumps([(*occurrence, roles) for occurrence, roles in waiting.items()])))
+        if expired:
+            yield pd.DataFrame(expired, columns=["betId", "bet_seq", "visitingCondition", "participantId", "ts_us"])
 
     return fn

@@ -8,6 +8,8 @@ import pytest
 
 import reference_decoder as ref
 from compare import diff, norm, rows_of_spark
+from pitenrich import schemas
+from pitenrich.functions import json_codec
 from pitenrich.plans import messages
 from pitenrich.sources import tables
 
@@ -191,3 +193,15 @@ def test_sink_roundtrip_returns_the_enriched_bets(spark, sf0001):
                            "home": side("home"), "away": side("away")}, sort_keys=True)
     assert Counter(json.dumps(json.loads(r.value), sort_keys=True) for r in back) == Counter(
         nested(r) for r in flat)
+
+
+def test_text_fields_reject_nested_values_whatever_keys_repeat(spark):
+    """Made-up messages: a string may look like an array, but an array or object is no string."""
+    bets = {b'{"id":["x"],"outcome":"a","outcome":"b"}': True, b'{"id":"[x]","outcome":"a","outcome":"b"}': False,
+            b'{"id":"{}","home":{"id":{"a":1,"a":2}}}': True, b'{"id":"a","home":{"id":"[1]"}} tail': False}
+    teams = {b'{"id":"1","players":["a",["b"]]}': True, b'{"id":"1","players":["a","[b]",null]}': False,
+             b'{"id":"1","players":["a",{"b":1,"b":2}]}': True, b'{"id":"1","players":["[x",3]}': False, b'{"id":"1","players":[]}': False}
+    for values, schema in ((bets, schemas.BET), (teams, schemas.PARTICIPANT)):
+        df = spark.createDataFrame([(v,) for v in values], "value binary")
+        got = {bytes(r.value): r.malformed for r in df.select("value", json_codec.decode(df.value, schema).malformed.alias("malformed")).collect()}
+        assert got == values
