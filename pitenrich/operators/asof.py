@@ -69,7 +69,7 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_key: str, left_time: st
     both = facts.unionByName(versions, allowMissingColumns=True)
     scanned = keyed_scan.keyed_running(
         both, "_k", ["_t", "_side", "_s"], "_v", out, how="last", inclusive=True,
-        query=F.col("_side") == 1, seeded=plan.needs_seeds)
+        query=F.col("_side") == 1, plan=plan)
     if latest is not None:
         scanned = _with_latest(scanned, rt, plan, latest)
     return scanned.filter(F.col("_side") == 1).drop(

@@ -44,9 +44,9 @@ def snapshot_at(versions: DataFrame, instant: Column, key: str = "id", ts: str =
 
 
 def _bucketed(versions: DataFrame, key: str, pos: Column,
-              target_rows: int) -> tuple[DataFrame, bool]:
+              target_rows: int) -> tuple[DataFrame, keyed_scan.BucketPlan]:
     plan = keyed_scan.plan_buckets([(versions, key, pos)], target_rows=target_rows)
-    return plan.assign(versions, key, pos), plan.needs_seeds
+    return plan.assign(versions, key, pos), plan
 
 
 def with_neighbour(versions: DataFrame, value: Column, out: str, key: str = "id",
@@ -56,9 +56,9 @@ def with_neighbour(versions: DataFrame, value: Column, out: str, key: str = "id"
 
     ``versions`` must have non-null keys and no exact copies.
     """
-    b, seeded = _bucketed(versions.withColumn("_nv", value), key, F.unix_micros(ts), target_rows)
+    b, plan = _bucketed(versions.withColumn("_nv", value), key, F.unix_micros(ts), target_rows)
     res = keyed_scan.keyed_running(b, key, [ts, seq], "_nv", out, how="last",
-                                   inclusive=False, reverse=nxt, seeded=seeded)
+                                   inclusive=False, reverse=nxt, plan=plan)
     return res.drop("_nv", keyed_scan.BUCKET)
 
 
@@ -83,9 +83,9 @@ def late_versions(versions: DataFrame, key: str = "id", ts: str = "ts", seq: str
     versions that landed earlier (smaller seq); the version is late when that
     is after its own ts. The running maximum is scanned in landing order.
     """
-    b, seeded = _bucketed(versions, key, F.col(seq), target_rows)
+    b, plan = _bucketed(versions, key, F.col(seq), target_rows)
     res = keyed_scan.keyed_running(b, key, [seq], ts, "max_earlier_ts", how="max",
-                                   inclusive=False, seeded=seeded)
+                                   inclusive=False, plan=plan)
     return (res.filter(F.col("max_earlier_ts") > F.col(ts))
             .select(key, seq, ts, "max_earlier_ts",
                     (F.unix_micros("max_earlier_ts") - F.unix_micros(ts)).alias("lateness_us")))

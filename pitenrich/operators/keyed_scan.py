@@ -11,19 +11,21 @@ The scans here partition by ``(key, bucket)`` instead, where the bucket is a
 range of the ordering position (event time or landing order):
 
 1. ``plan_buckets`` counts rows per key with a partial (map-side) aggregate.
-   Keys above ``target_rows`` are *hot*; each hot key gets its own bucket
-   width so that one bucket holds about ``target_rows`` rows. Cold keys keep a
-   single bucket. The hot list is bounded by ``total_rows / target_rows`` and
-   is broadcast only when it holds at most ``max_hot_keys`` entries; otherwise
-   every key is bucketed with one uniform width and nothing is broadcast.
-2. ``keyed_running`` summarises each ``(key, bucket)`` with a partial
+   Keys above ``target_rows`` are *hot*; quantiles of a hot key's positions cut it
+   into buckets of about ``target_rows`` rows each, however its rows are spread
+   over time. Cold keys keep a single bucket. The hot keys have at most
+   ``total_rows / target_rows`` buckets together and are broadcast only while there
+   are at most ``max_hot_keys`` of them; otherwise every key is cut into buckets
+   of one width and nothing is broadcast.
+2. ``keyed_running`` summarises the buckets of hot keys with a partial
    aggregate, turns the summaries into per-bucket seeds with a small window
    per key (one row per bucket, bounded by the number of buckets, not by the
    data), unions the seed in front of its bucket and runs the real window
    over ``(key, bucket)``.
 
-Every row goes through exactly one shuffle keyed by ``(key, bucket)``; the
-extra work is two partial aggregates and a window over per-bucket summaries.
+Every row goes through exactly one shuffle keyed by ``(key, bucket)``. Only rows
+of hot keys that carry a value are read again for the seeds: in an as-of join
+these are versions, never facts.
 """
 
 from __future__ import annotations
@@ -39,21 +41,21 @@ DEFAULT_MAX_HOT_KEYS = 100_000
 
 BUCKET = "_bucket"
 
+# Edges are looked up in two steps, first among every 32nd one.
+EDGE_STEP = 32
+# Quantiles are off by at most this part of a bucket.
+EDGE_ERROR = 0.1
+
 
 @dataclass
 class BucketPlan:
     """How to map (key, position) to a bucket; built by ``plan_buckets``."""
 
     mode: str  # "single", "hot" or "uniform"
-    hot: DataFrame | None = None  # columns _hk, _lo, _w (hot mode)
+    hot: DataFrame | None = None  # columns _hk, _edges and _coarse (hot mode)
     lo: int = 0  # uniform mode origin
     width: int = 1  # uniform mode width
 
-    @property
-    def needs_seeds(self) -> bool:
-        """False when every key has one bucket, so no bucket has an earlier one."""
-        return self.mode != "single"
-
     def assign(self, df: DataFrame, key: str, pos: Column) -> DataFrame:
         """Add the ``_bucket`` column to ``df`` (rows keyed by ``key``)."""
         if self.mode == "single":
@@ -61,10 +63,16 @@ class BucketPlan:
         if self.mode == "uniform":
             return df.withColumn(
                 BUCKET, F.floor((pos - F.lit(self.lo)) / F.lit(self.width)).cast("long"))
-        joined = df.join(F.broadcast(self.hot), df[key] == F.col("_hk"), "left")
-        bucket = F.when(F.col("_w").isNull(), F.lit(0).cast("long")).otherwise(
-            F.floor((pos - F.col("_lo")) / F.col("_w")).cast("long"))
-        return joined.withColumn(BUCKET, bucket).drop("_hk", "_lo", "_w")
+        joined = df.join(F.broadcast(self.hot), df[key] == F.col("_hk"), "left").withColumn("_pos", pos)
+        passed = lambda edges: F.size(F.filter(edges, lambda e: e <= F.col("_pos")))
+        coarse = passed(F.col("_coarse")) * EDGE_STEP
+        bucket = F.when(F.col("_hk").isNull() | F.col("_pos").isNull(), 0).otherwise(
+            coarse + passed(F.slice("_edges", coarse + 1, F.lit(EDGE_STEP))))
+        return joined.withColumn(BUCKET, bucket.cast("long")).drop("_hk", "_edges", "_coarse", "_pos")
+
+    def buckets(self, key: str) -> DataFrame:
+        """Every bucket of every hot key (hot mode)."""
+        return self.hot.select(F.col("_hk").alias(key), F.explode(F.sequence(F.lit(0).cast("long"), F.size("_edges").cast("long"))).alias(BUCKET))
 
 
 def plan_buckets(parts: list[tuple[DataFrame, str, Column]],
@@ -90,16 +98,19 @@ def plan_buckets(parts: list[tuple[DataFrame, str, Column]],
     if not rows:
         return BucketPlan("single")
     if len(rows) <= max_hot_keys:
-        widths = [
-            (r["_hk"], int(r["_lo"]),
-             max(1, -(-(int(r["_hi"]) - int(r["_lo"]) + 1) * target_rows // int(r["_n"]))))
-            for r in rows
-        ]
         key_type = sample.schema["_hk"].dataType
-        hot_schema = T.StructType([T.StructField("_hk", key_type), T.StructField("_lo", T.LongType()),
-                                   T.StructField("_w", T.LongType())])
-        hot_df = spark.createDataFrame(widths, hot_schema)
-        return BucketPlan("hot", hot=hot_df)
+        counts = spark.createDataFrame([(r["_hk"], -(-int(r["_n"]) // target_rows)) for r in rows], T.StructType(
+            [T.StructField("_hk", key_type), T.StructField("_parts", T.LongType())]))
+        most = max(-(-int(r["_n"]) // target_rows) for r in rows)
+        grid = [i / most for i in range(1, most)]
+        # Edges of the hottest key; a less hot one takes some of its own quantiles from the same grid.
+        quantiles = F.percentile_approx("_p", grid, int(most / EDGE_ERROR)).alias("_q")
+        edges = F.transform(F.sequence(F.lit(1).cast("long"), F.col("_parts") - 1), lambda i: F.get("_q", F.round(i * most / F.col("_parts")).cast("int") - 1))
+        found = (sample.join(F.broadcast(counts.select("_hk")), "_hk", "left_semi").groupBy("_hk").agg(quantiles)
+                 .join(F.broadcast(counts), "_hk").select("_hk", edges.alias("_edges")).collect())
+        return BucketPlan("hot", hot=spark.createDataFrame(
+            [(r["_hk"], r["_edges"], r["_edges"][EDGE_STEP - 1::EDGE_STEP]) for r in found],
+            T.StructType([T.StructField("_hk", key_type), T.StructField("_edges", T.ArrayType(T.LongType())), T.StructField("_coarse", T.ArrayType(T.LongType()))])))
     g = stats.agg(F.max("_n").alias("n"), F.min("_lo").alias("lo"),
                   F.max("_hi").alias("hi")).first()
     width = max(1, -(-(int(g["hi"]) - int(g["lo"]) + 1) * target_rows // int(g["n"])))
@@ -108,8 +119,7 @@ def plan_buckets(parts: list[tuple[DataFrame, str, Column]],
 
 def keyed_running(df: DataFrame, key: str, order: list[str], value: str, out: str,
                   how: str = "last", inclusive: bool = True, reverse: bool = False,
-                  query: Column | None = None, bucket: str = BUCKET,
-                  seeded: bool = True) -> DataFrame:
+                  query: Column | None = None, plan: BucketPlan | None = None) -> DataFrame:
     """Running aggregate of ``value`` over the earlier rows of each key.
 
     For every row, ``out`` is computed over the rows of the same key that come
@@ -119,27 +129,28 @@ def keyed_running(df: DataFrame, key: str, order: list[str], value: str, out: st
     * ``how="max"``  - the largest ``value``;
     * ``how="sum"``  - the sum of ``value``.
 
-    ``reverse`` scans from the end, so "last" becomes "next". ``df`` must carry
-    the ``bucket`` column from a ``BucketPlan`` (or any long column that is
-    non-decreasing in ``order`` within a key). Rows with a null key form their
-    own groups; callers spread them over buckets when they carry no values
-    that must be scanned in order. ``query``
-    optionally marks the rows that need ``out``; seeds are built only for
-    their buckets. ``seeded=False`` skips the seeds, which is exact when every
-    key has a single bucket (see ``BucketPlan.needs_seeds``).
+    ``reverse`` scans from the end, so "last" becomes "next". ``df`` must carry the
+    bucket column that ``plan`` assigned; without a plan, any long column of that
+    name which is non-decreasing in ``order`` within a key. Rows with a null key
+    form their own groups; callers spread them over buckets when they carry no values
+    that must be scanned in order. ``query`` optionally marks the rows that need
+    ``out``, so that a plan without a list of hot keys makes seeds only for them.
     """
     if how not in ("last", "max", "sum"):
         raise ValueError(f"unknown running aggregate {how!r}")
-    vtype = df.schema[value].dataType
+    bucket, vtype = BUCKET, df.schema[value].dataType
     ordering = F.struct(*[F.col(c) for c in order])
     ocols = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
     frame_end = Window.currentRow if inclusive else -1
-    if not seeded:
+    if plan is not None and plan.mode == "single":
         w = Window.partitionBy(key, bucket).orderBy(*ocols).rowsBetween(
             Window.unboundedPreceding, frame_end)
         return df.withColumn(out, _running(how, value, w))
 
+    hot = plan is not None and plan.mode == "hot"
     vals = df.filter(F.col(value).isNotNull())
+    if hot:
+        vals = vals.join(F.broadcast(plan.hot.select("_hk")), F.col(key) == F.col("_hk"), "left_semi")
     if how == "last":
         summary_agg = (F.min_by if reverse else F.max_by)(F.col(value), ordering)
     elif how == "max":
@@ -149,7 +160,7 @@ def keyed_running(df: DataFrame, key: str, order: list[str], value: str, out: st
     summary = vals.groupBy(key, bucket).agg(summary_agg.alias("_cv"))
     vtype_summary = summary.schema["_cv"].dataType
 
-    need = (df if query is None else df.filter(query)).select(key, bucket).distinct()
+    need = plan.buckets(key) if hot else (df if query is None else df.filter(query)).select(key, bucket).distinct()
     seeds = need.withColumn("_tag", F.lit(0)).withColumn(
         "_cv", F.lit(None).cast(vtype_summary)).unionByName(
         summary.withColumn("_tag", F.lit(1)))
@@ -183,14 +194,13 @@ def _running(how: str, value: str, w) -> Column:
 
 
 def keyed_position(df: DataFrame, key: str, order: list[str], out: str,
-                   bucket: str = BUCKET, seeded: bool = True) -> DataFrame:
+                   plan: BucketPlan | None = None) -> DataFrame:
     """Number the rows of each key 1, 2, ... in ``order``, without one task per key.
 
     ``order`` must break all ties, as in ``row_number``.
     """
     ones = df.withColumn("_one", F.lit(1).cast("long"))
-    res = keyed_running(ones, key, order, "_one", out, how="sum", inclusive=True,
-                        bucket=bucket, seeded=seeded)
+    res = keyed_running(ones, key, order, "_one", out, how="sum", inclusive=True, plan=plan)
     return res.drop("_one")
 
 

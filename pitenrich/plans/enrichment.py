@@ -212,7 +212,7 @@ def keyed_timeline(bets: DataFrame, versions: DataFrame) -> DataFrame:
     plan = keyed_scan.plan_buckets([(rows, "team_id", F.unix_micros("ts"))])
     rows = plan.assign(rows, "team_id", F.unix_micros("ts"))
     numbered = keyed_scan.keyed_position(rows, "team_id", ["ts", "_kind", "seq", "_role"], "pos",
-                                         seeded=plan.needs_seeds)
+                                         plan=plan)
     return numbered.select("team_id", "pos", "kind", "ts", "seq", "bet_id", "visitingCondition")
 
 

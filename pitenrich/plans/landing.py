@@ -57,7 +57,7 @@ def numbered_in_order(teams: DataFrame, target_rows: int) -> DataFrame:
     """Versions with ``n``, which counts the team's versions in order that had landed, and ``in_order``."""
     teams = tables.distinct_versions(teams)
     plan = keyed_scan.plan_buckets([(teams, "id", F.col("seq"))], target_rows=target_rows)
-    scan = {"key": "id", "order": ["seq"], "seeded": plan.needs_seeds}
+    scan = {"key": "id", "order": ["seq"], "plan": plan}
     seen = keyed_scan.keyed_running(plan.assign(teams, "id", F.col("seq")), value="ts", out="newest", how="max", inclusive=False, **scan)
     seen = seen.withColumn("in_order", F.coalesce(F.col("newest") <= F.col("ts"), F.lit(True))).withColumn("_one", F.col("in_order").cast("long"))
     return keyed_scan.keyed_running(seen, value="_one", out="n", how="sum", **scan).drop("_one", "newest", keyed_scan.BUCKET)

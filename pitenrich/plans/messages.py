@@ -199,7 +199,7 @@ def out_of_order(messages: DataFrame,
     plan = keyed_scan.plan_buckets([(df, "_tp", F.col("offset"))], target_rows=target_rows)
     df = plan.assign(df, "_tp", F.col("offset"))
     res = keyed_scan.keyed_running(df, "_tp", ["offset"], "timestamp", "_max_before",
-                                   how="max", inclusive=False, seeded=plan.needs_seeds)
+                                   how="max", inclusive=False, plan=plan)
     return (res.filter(F.col("_max_before") > F.col("timestamp"))
             .select("topic", "partition", "offset", "timestamp",
                     (F.unix_micros("_max_before") - F.unix_micros("timestamp")).alias("lag_us")))

@@ -44,7 +44,7 @@ def stake_around_squad_changes(bets: DataFrame, versions: DataFrame, width_us: i
     plan = keyed_scan.plan_buckets([(rows, "id", F.col("at"))], target_rows=target_rows)
     rows = plan.assign(rows, "id", F.col("at"))
     for column in "bets", "stake":
-        rows = keyed_scan.keyed_running(rows, "id", ["at", "is_bet"], column, f"{column}_so_far", how="sum", query=~F.col("is_bet"), seeded=plan.needs_seeds)
+        rows = keyed_scan.keyed_running(rows, "id", ["at", "is_bet"], column, f"{column}_so_far", how="sum", query=~F.col("is_bet"), plan=plan)
     totals = lambda column, shift: F.max(F.when(F.col("shift") == shift, F.coalesce(f"{column}_so_far", F.lit(0))))
     between = lambda column, start, kind: (totals(column, start + 1) - totals(column, start)).cast(kind)
     return rows.filter("NOT is_bet").groupBy("id", "change").agg(

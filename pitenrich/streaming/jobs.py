@@ -286,7 +286,7 @@ class RetryDedupe:
             plan = keyed_scan.plan_buckets([(near, "_key", pos)])
             decided = keyed_scan.keyed_running(
                 plan.assign(near, "_key", pos), "_key", ["timestamp", "partition", "offset"],
-                "timestamp", "_prev", how="last", inclusive=False, seeded=plan.needs_seeds,
+                "timestamp", "_prev", how="last", inclusive=False, plan=plan,
             ).filter(F.unix_micros("timestamp") >= F.col("_from"))
             dropped = F.col("_prev").isNotNull() & (
                 F.unix_micros("timestamp") - F.unix_micros("_prev") <= self.window_us)

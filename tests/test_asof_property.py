@@ -64,10 +64,10 @@ def test_positions_and_running_max_match_brute_force(spark, rows, target):
     plan = keyed_scan.plan_buckets([(df, "k", F.unix_micros("ts"))], target_rows=target)
     b = plan.assign(df, "k", F.unix_micros("ts"))
     pos = {(r.k, r.seq): r.pos for r in keyed_scan.keyed_position(
-        b, "k", ["ts", "seq"], "pos", seeded=plan.needs_seeds).collect()}
+        b, "k", ["ts", "seq"], "pos", plan=plan).collect()}
     top = {(r.k, r.seq): r.m for r in keyed_scan.keyed_running(
         b, "k", ["ts", "seq"], "seq", "m", how="max", inclusive=False,
-        seeded=plan.needs_seeds).collect()}
+        plan=plan).collect()}
     for k, m, seq in rows:
         earlier = [s for k2, m2, s in rows if k2 == k and (m2, s) < (m, seq)]
         assert pos[(k, seq)] == len(earlier) + 1

@@ -58,3 +58,28 @@ def test_latest_version_from_the_scan_is_the_same_with_hot_key_buckets(spark, sf
         base = rows_of_spark(build(bets, versions))
         split = rows_of_spark(build(bets, versions, **options))
         assert split == base, diff(split, base)
+
+
+def test_a_burst_is_split_by_its_rows(spark):
+    """Made-up rows: half of a hot key's rows fall in one minute of a year."""
+    from pyspark.sql import functions as F
+
+    from pitenrich.operators import keyed_scan
+    year, row = 365 * 86_400_000_000, F.col("id")
+    df = spark.range(40_000).select(F.when(row % 50 == 0, "cold").otherwise("hot").alias("k"), F.when(
+        row % 2 == 0, row * (year // 40_000)).otherwise(year // 3 + row * 1500).alias("at"))
+    plan = keyed_scan.plan_buckets([(df, "k", F.col("at"))], target_rows=500)
+    sizes = [r["count"] for r in plan.assign(df, "k", F.col("at")).groupBy("k", keyed_scan.BUCKET).count().collect()]
+    assert max(sizes) <= 2 * 500 and len(sizes) <= 2 * 40_000 // 500
+
+
+def test_seeds_of_hot_keys_read_versions_only(spark, sf0001):
+    """The facts of an as-of join are scanned once, whether or not a team is hot."""
+    import contextlib
+    import io
+    bets, versions = tables.wagers(spark, sf0001), tables.team_versions(spark, sf0001)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        enrichment.enrich_bets(bets, versions, target_rows=25).explain("formatted")
+    plan = out.getvalue()
+    assert plan.count("wagers.parquet") == 1 and plan.count("team_versions.parquet") == 2
