@@ -25,7 +25,7 @@ from pitenrich.session import ensure_streaming_state, scratch_dir
 from pitenrich.sources import tables, topics
 from pitenrich.operators.roles import split_roles
 from pitenrich.streaming import sources, stateful
-from pitenrich.streaming.enrich import LegEnrichment, MessageEnrichment, tagged_histories, tagged_union
+from pitenrich.streaming.enrich import DECODED_TEAM, LegEnrichment, MessageEnrichment, tagged_histories, tagged_union
 from pitenrich.streaming.keyed_log import BATCH, KeyedLog
 
 RESTART_CUT = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
@@ -234,82 +234,33 @@ def stream_stake_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     return handler.output(spark)
 
 
-STORED_MESSAGE = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("value", T.BinaryType()), T.StructField("day", T.DateType())])
+RETRY_WINDOW_US = 10 * 60 * 1_000_000
+LATEST_MESSAGE_US = 7 * DAY_US     # how late a message may land and still be compared with those of its time
+MESSAGE_BUCKETS = 64
 
 
-class RetryDedupe:
-    """Drop a message when a byte-identical one on the same topic precedes it
-    (by timestamp, partition, offset) by at most ``window_us`` of event time.
+def retry_decisions(messages: DataFrame, window_us: int = RETRY_WINDOW_US, late_us: int = LATEST_MESSAGE_US,
+                    buckets: int = MESSAGE_BUCKETS) -> DataFrame:
+    """Each message of a stream, and again with ``_deleted`` if one that landed later makes it a retry.
 
-    Messages are kept in a store partitioned by event day. A batch can only
-    change the decision for messages of the same (topic, value) within
-    ``window_us`` after one of its messages, so only those days are read and
-    only that stretch is decided again; decisions go to a keyed sink.
+    A retry is byte-identical to a message of the same topic that precedes it by
+    (timestamp, partition, offset) and by at most ``window_us``.
     """
-
-    def __init__(self, root: str, window_us: int = 10 * 60 * 1_000_000):
-        self.window_us = window_us
-        self.store = KeyedLog(f"{root}/state/messages", ["topic", "partition", "offset"],
-                              STORED_MESSAGE, ["day"])
-        self.sink = KeyedLog(f"{root}/sink", ["topic", "partition", "offset"])
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        self.store.write(batch.filter(F.col("value").isNotNull())
-                         .select("topic", "partition", "offset", "timestamp", "value",
-                                 changelog.utc_day(F.col("timestamp")).alias("day")), batch_id)
-        new = self.store.read_batch(spark, batch_id)
-        span = new.groupBy("topic", "value").agg(
-            (F.unix_micros(F.min("timestamp")) - self.window_us).alias("_lo"),
-            F.unix_micros(F.min("timestamp")).alias("_from"),
-            (F.unix_micros(F.max("timestamp")) + self.window_us).alias("_hi")).persist()
-        try:
-            bounds = span.agg(F.min("_lo"), F.max("_hi")).first()
-            if bounds[0] is None:
-                self.sink.write(spark.createDataFrame([], self._sink_schema()), batch_id)
-                return
-            lo_day = changelog.utc_day(F.timestamp_micros(F.lit(bounds[0])))
-            hi_day = changelog.utc_day(F.timestamp_micros(F.lit(bounds[1])))
-            stored = (self.store.read_all(spark, upto=batch_id)
-                      .filter((F.col("day") >= lo_day) & (F.col("day") <= hi_day))
-                      .drop(BATCH, "day"))
-            near = stored.join(span, ["topic", "value"]).filter(
-                (F.unix_micros("timestamp") >= F.col("_lo"))
-                & (F.unix_micros("timestamp") <= F.col("_hi")))
-            # Copies of one value are ordered with the bucketed scan, so a value
-            # repeated very often (an empty body, say) is spread over many tasks.
-            near = near.withColumn("_key", F.struct("topic", "value"))
-            pos = F.unix_micros("timestamp")
-            plan = keyed_scan.plan_buckets([(near, "_key", pos)])
-            decided = keyed_scan.keyed_running(
-                plan.assign(near, "_key", pos), "_key", ["timestamp", "partition", "offset"],
-                "timestamp", "_prev", how="last", inclusive=False, plan=plan,
-            ).filter(F.unix_micros("timestamp") >= F.col("_from"))
-            dropped = F.col("_prev").isNotNull() & (
-                F.unix_micros("timestamp") - F.unix_micros("_prev") <= self.window_us)
-            self.sink.write(decided.select("topic", "partition", "offset", "timestamp", "value",
-                                           dropped.alias("_deleted")), batch_id)
-        finally:
-            span.unpersist()
-
-    @staticmethod
-    def _sink_schema() -> T.StructType:
-        return T.StructType(STORED_MESSAGE.fields[:5] + [T.StructField("_deleted", T.BooleanType())])
-
-    def output(self, spark) -> DataFrame:
-        self.sink.schema = self._sink_schema()
-        return self.sink.view(spark).select("topic", "partition", "offset", "timestamp", "value")
+    copies = F.sha2(F.col("value"), 256)
+    return (messages.filter(F.col("value").isNotNull()).withColumn("digest", F.concat_ws(" ", copies, "topic"))
+            .withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(buckets)))
+            .select("bucket", "digest", "topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"), "value").groupBy("bucket")
+            .applyInPandasWithState(stateful.find_retries(window_us, late_us), stateful.DECIDED_MESSAGE, stateful.SEEN_STATE,
+                                    "append", GroupStateTimeout.NoTimeout))
 
 
 def stream_dedupe_retries_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The bet topics without producer retries. State holds digests of recent messages only."""
     root = scratch_dir(spark, "stream-dedupe")
-    handler = RetryDedupe(root)
-    run_until_consumed(sources.table_stream(spark, folder, "wager_messages"), handler,
-                       f"{root}/checkpoint")
-    return handler.output(spark)
+    log = KeyedLog(f"{root}/sink", ["topic", "partition", "offset"], T.StructType.fromDDL(stateful.DECIDED_MESSAGE))
+    run_until_consumed(retry_decisions(sources.table_stream(spark, folder, "wager_messages")),
+                       lambda df, bid: log.write(df, bid), f"{root}/checkpoint")
+    return log.view(spark).select("topic", "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp"), "value")
 
 
 # --- keyed state over the stream of enriched legs -------------------------------------------
@@ -383,12 +334,7 @@ def stream_orphan_timeout_job(spark: SparkSession, folder: str, wait_us: int = H
 
 
 def stream_enrich_arrival_order_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Arrival-order enrichment: each leg takes the team state that has arrived before it.
-
-    Both topics are replayed in arrival order (per-partition offset order,
-    teams first within a micro-batch); the team state is the last record to
-    arrive, regardless of its timestamp.
-    """
+    """Arrival-order enrichment: each leg takes the team record that had arrived last, whatever its timestamp."""
     root = scratch_dir(spark, "stream-arrival")
     cfg = StreamConfig(root)
     handler = ArrivalOrder(root)
@@ -396,32 +342,36 @@ def stream_enrich_arrival_order_job(spark: SparkSession, folder: str) -> DataFra
     return handler.output(spark)
 
 
+def with_landing_time(messages: DataFrame) -> DataFrame:
+    """Replace each message's timestamp by the newest one up to it in its partition.
+
+    Partitions are in landing order, so a message landed no earlier than any before
+    it was made. This puts the messages of all topics in one sequence.
+    """
+    log = messages.withColumn("_log", F.struct("topic", "partition"))
+    plan = keyed_scan.plan_buckets([(log, "_log", F.col("offset"))])
+    return keyed_scan.keyed_running(plan.assign(log, "_log", F.col("offset")), "_log", ["offset"], "timestamp", "_landed", how="max", plan=plan).withColumn(
+        "timestamp", F.col("_landed")).drop("_log", "_landed", keyed_scan.BUCKET)
+
+
 class ArrivalOrder(MessageEnrichment):
-    """Enrichment by arrival: a team version counts for every bet arriving after it.
+    """Enrichment by arrival: a team record counts for every bet that arrives after it, until the next one does.
 
-    Arrival order is the micro-batch order; within a batch, team updates come
-    first and then each topic partition in offset order.
+    A micro-batch brings the messages of both topics into one sequence. What a team
+    was before it comes from ``current``, which holds one record for each team.
     """
 
+    def __post_init__(self):
+        super().__post_init__()
+        self.current = KeyedLog(f"{self.root}/state/current", ["id"], DECODED_TEAM)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new_bets, _ = self.ingest(batch, batch_id)
-        new_bets = new_bets.withColumn("_arrival", F.lit(batch_id).cast("long"))
-        teams = self.teams.read_all(spark, upto=batch_id).withColumn(
-            "_arrival", F.col(BATCH).cast("long")).drop(BATCH, "tb")
-        pos = F.struct(F.col("topic"), F.col("partition"), F.col("offset"))
-        legs = split_roles(new_bets.withColumn("_pos", pos), id_col="id",
-                                      seq_col="_pos", ts_col="_arrival")
-        versions = teams.select("id", "name", "players", "stats",
-                                F.col("_arrival").alias("ts"),
-                                F.struct("partition", "offset").alias("seq"))
-        legs = legs.withColumn("ts", F.timestamp_seconds("ts"))
-        versions = versions.withColumn("ts", F.timestamp_seconds("ts"))
-        enriched = enrichment.enrich_legs(legs, versions)
-        merged = enrichment.merge_enriched(enriched).filter(
-            F.col("home.version").isNotNull() & F.col("away.version").isNotNull())
-        self.sink.write(messages.encode_merged(merged), batch_id)
-        self.teams.maybe_compact(spark, batch_id)
+        bets, teams = (with_landing_time(new) for new in self.ingest(batch, batch_id))
+        before = self.current.resolve(self.current.read_all(spark, below=batch_id)).withColumn("timestamp", F.timestamp_seconds(F.lit(0)))
+        self.sink.write(messages.enrich_bet_messages(bets, teams.unionByName(before)), batch_id)
+        self.current.write(changelog.latest_per_key(teams.withColumn("_at", F.struct("partition", "offset")), ts="timestamp", seq="_at").select(
+            *DECODED_TEAM.fieldNames()), batch_id)
 
     def output(self, spark) -> DataFrame:
         return self.sink.view(spark).select("topic", "partition", "offset", "value")

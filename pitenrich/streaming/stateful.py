@@ -4,10 +4,12 @@ Each function receives the rows of one key in one micro-batch (as pandas
 chunks) and that key's state. Rows reach the function unordered. Nested values
 cross the Python boundary as JSON text, which keeps nullable ints and arrays exact.
 
-* ``merge_pair``   - hold the first leg of a bet occurrence until the other role arrives.
+* ``merge_pair``     - hold the first leg of a bet occurrence until the other role arrives.
 * ``expire_waiting`` - report legs whose partner doesn't arrive in time.
+* ``find_retries``   - tell messages from copies that a producer sent again.
 
-Neither uses Spark's watermark, behind which rows would be lost: a leg may be any time late.
+None uses Spark's watermark, behind which rows would be lost. Functions that forget by
+event time take the latest ts that a key has seen as its clock.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ MERGE_STATE = "role string, leg string"
 WAITING_LEG = "betId string, bet_seq long, visitingCondition string, participantId string, ts_us long"
 WAITING_STATE = "clock long, legs string"
 
+DECIDED_MESSAGE = "topic string, partition int, offset long, ts_us long, value binary, _deleted boolean"
+SEEN_STATE = "clock long, messages string"
+
 
 def _clean(v):
     if v is None:
@@ -126,3 +131,38 @@ def expire_waiting(wait_us: int, remember_us: int):
             yield pd.DataFrame(expired, columns=["betId", "bet_seq", "visitingCondition", "participantId", "ts_us"])
 
     return fn
+
+
+def find_retries(window_us: int, late_us: int):
+    """State function deciding which messages repeat one from up to ``window_us`` before.
+
+    The key is a bucket of many digests. State holds the place of each message until
+    event time has passed it by ``window_us + late_us``. A message that lands late may
+    turn a later one, which was kept, into a retry; that one is then emitted as deleted.
+    """
+
+    def fn(key, pdfs, state):
+        clock, messages = state.get if state.exists else (0, "{}")
+        seen = {digest: [tuple(m) for m in places] for digest, places in json.loads(messages).items()}
+        new, decided = {}, []
+        for row in (row for pdf in pdfs for row in pdf.itertuples(index=False)):
+            place = (int(row.ts_us), int(row.partition), int(row.offset))
+            new.setdefault(row.digest, {})[place] = row
+            clock = max(clock, place[0])
+        for digest, rows in new.items():
+            known = set(seen.get(digest, ()))
+            places = sorted(known | rows.keys())
+            for before, place in zip([None, *places], places):
+                retry = before is not None and place[0] - before[0] <= window_us
+                if place in rows:
+                    decided.append((rows[place].topic, place[1], place[2], place[0], rows[place].value, retry))
+                elif retry and before in rows:
+                    decided.append((digest.split(" ", 1)[1], place[1], place[2], place[0], None, True))
+            seen[digest] = places
+        oldest = clock - window_us - late_us
+        kept = {digest: [p for p in places if p[0] >= oldest] for digest, places in seen.items()}
+        state.update((clock, json.dumps({digest: places for digest, places in kept.items() if places})))
+        if decided:
+            yield pd.DataFrame(decided, columns=["topic", "partition", "offset", "ts_us", "value", "_deleted"])
+
+    return fn

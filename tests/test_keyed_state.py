@@ -1,8 +1,9 @@
-"""What running streams of legs report and what they keep."""
+"""What running streams report and what they keep."""
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -55,3 +56,17 @@ def test_pairs_leave_the_state(spark, sf0001):
     emitted, state = run(spark, merge, [rows])
     alone = legs.groupBy("betId", "bet_seq").agg(F.count_distinct("visitingCondition").alias("n")).filter("n = 1").count()
     assert len(state) == alone > 0 and len(emitted[0]) > 200
+
+
+def test_retries_are_found_late_and_old_messages_forgotten(spark):
+    """Made-up messages, minute by minute; the third lands late and turns the second into a retry."""
+    message = lambda offset, minutes, value="a": {"topic": "t", "partition": 0, "offset": offset, "value": value.encode(),
+                                                  "timestamp": START + dt.timedelta(minutes=minutes)}
+    root, emitted = scratch_dir(spark, "retries"), []
+    for rows in [[message(0, 0), message(1, 15)], [message(2, 8)], [message(3, 100, "b")], [message(4, 101)]]:
+        spark.createDataFrame([{"key": None, **row} for row in rows], schemas.MESSAGE).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        decided = jobs.retry_decisions(spark.readStream.schema(schemas.MESSAGE).parquet(f"{root}/in"), late_us=30 * 60_000_000, buckets=1)
+        jobs.run_until_consumed(decided, lambda df, _: emitted.append(sorted((r.offset, r._deleted) for r in df.collect())), f"{root}/checkpoint")
+    assert [rows for rows in emitted if rows] == [[(0, False), (1, False)], [(1, True), (2, True)], [(3, False)], [(4, False)]]
+    state = spark.read.format("statestore").load(f"{root}/checkpoint").select("value.groupState.messages").collect()
+    assert [sum(map(len, json.loads(r.messages).values())) for r in state] == [2]

@@ -127,14 +127,32 @@ def test_alert_feed_over_many_micro_batches(spark, sf0001, tmp_path):
     assert got == want, diff(got, want)
 
 
-def test_arrival_order_uses_state_that_arrived_first(spark, sf0001, tmp_path):
-    """Arrival semantics: a bet sees every team record that arrived before it,
-    whatever its timestamp, so it matches at least the time-based replay."""
-    got = rows_of_spark(jobs.stream_enrich_arrival_order_job(spark, sf0001))
-    timed = rows_of_spark(messages.replay_enrich_messages_job(spark, sf0001))
-    got_keys = {r[:3] for r in got}
-    assert {r[:3] for r in timed} <= got_keys
-    assert sum(got.values()) == len(got_keys)
+def arrival_answers(bets, teams):
+    """Each bet with the goals that its teams had when it landed, replayed one message at a time."""
+    sequence = []
+    for is_bet, rows in ((True, bets), (False, teams)):
+        newest = {}
+        for r in sorted(rows, key=lambda r: (r.topic, r.partition, r.offset)):
+            log = r.topic, r.partition
+            newest[log] = max(newest.get(log, r.timestamp), r.timestamp)
+            sequence.append((newest[log], is_bet, r.partition, r.offset, r))
+    current, answers = {}, set()
+    for *_, is_bet, _, _, r in sorted(sequence, key=lambda s: s[:4]):
+        if not is_bet:
+            current[r.id] = r.stats and r.stats.scored
+        elif r.home and r.away and r.home.id in current and r.away.id in current:
+            answers.add((r.topic, r.partition, r.offset, current[r.home.id], current[r.away.id]))
+    return answers
+
+
+def test_arrival_order_sees_the_team_states_in_between(spark, sf0001):
+    import json
+    goals = lambda rows: {(r.topic, r.partition, r.offset, *(json.loads(r.value)[side]["stats"]["scored"] for side in ("home", "away"))) for r in rows}
+    got = goals(jobs.stream_enrich_arrival_order_job(spark, sf0001).collect())
+    want = arrival_answers(messages.source_bets_job(spark, sf0001).collect(), messages.source_participants_job(spark, sf0001).collect())
+    assert got == want and want
+    timed = goals(messages.replay_enrich_messages_job(spark, sf0001).collect())
+    assert len(got & timed) > len(timed) / 2 and got != timed
 
 
 def test_fanout_taps_hold_the_decoded_inputs(spark, sf0001, tmp_path):
