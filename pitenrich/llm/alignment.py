@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from pitenrich.llm.token_counts import _byte_symbols as byte_symbols
+from pitenrich.llm.token_counts import byte_symbols
 from pitenrich.session import scratch_dir
 
 BLOCK = 400_000     # characters aligned at once

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import functools
 import json
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,16 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pitenrich.llm.token_counts import _byte_symbols as byte_symbols
+from pitenrich.llm.token_counts import NOT_LATIN, byte_symbols, latin_pattern
 from pitenrich.session import scratch_dir
 
 REMEMBERED = 600_000    # words whose tokens a worker remembers
 LONGEST_WORD = 100      # characters; longer ones are merged each time
 BLOCK = 1_000_000       # characters split into words at once
 ID_BYTES = 4
-# These characters are in composed form, and their lower case depends on no neighbour.
-LATIN = range(0x180)
-NOT_LATIN = re.compile(f"[^\0-{chr(LATIN[-1])}]")
 BREAK = "\0"
 BREAK_IDS = b"\xff" * ID_BYTES     # no token: ids stay below 2**31
 
@@ -52,9 +48,7 @@ class WordEncoder:
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         pattern = pattern.replace(r"[^\s", rf"[^{BREAK}\p{{White_Space}}") + "|" + BREAK
         self.words = regex.compile(pattern)
-        for name in r"\p{L}", r"\p{N}", r"\p{White_Space}":
-            pattern = pattern.replace(name, "".join(rf"\x{c:02x}" if c < 256 else chr(c) for c in LATIN if regex.match(name, chr(c))))
-        self.latin_words = re.compile(pattern)  # the same within LATIN, and faster
+        self.latin_words = latin_pattern(pattern)
         self.special = [token["content"] for token in spec["added_tokens"]]
         self.symbols = byte_symbols()
         self.known: dict[str, bytes] = {}

@@ -11,7 +11,9 @@ A null or empty text has no tokens.
 
 from __future__ import annotations
 
+import functools
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,15 +26,25 @@ from tokenizers import Tokenizer
 BLOCK = 500_000     # characters normalised and split at once
 CACHED = 500_000    # distinct words that a worker remembers
 NO_RANK = np.iinfo(np.int64).max
+# These characters are in composed form, and their lower case depends on no neighbour.
+LATIN = range(0x180)
+NOT_LATIN = re.compile(f"[^\0-{chr(LATIN[-1])}]")
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in the vocabulary."""
     printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
     others = iter(range(256, 512))
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+def latin_pattern(pattern: str) -> re.Pattern:
+    """A pattern of Unicode classes that matches the same within ``LATIN``, for the faster standard module."""
+    for name in r"\p{L}", r"\p{N}", r"\p{White_Space}":
+        pattern = pattern.replace(name, "".join(rf"\x{c:02x}" if c < 256 else chr(c) for c in LATIN if regex.match(name, chr(c))))
+    return re.compile(pattern)
+
+
 class WordMerger:
     """Token counts of words, merged in step as ragged arrays."""
 
@@ -44,7 +56,7 @@ class WordMerger:
         keys = left * self.base + right
         self.ranks = np.argsort(keys, kind="stable")
         self.keys, self.made = keys[self.ranks], made
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         self.inner = np.array([vocabulary[s] for s in symbols], np.int64)
         self.final = np.array([vocabulary[s + word_end] for s in symbols], np.int64)
         # All occurrences of a pair may merge at once if what they make only merges later.
@@ -96,7 +108,8 @@ class TokenCounter:
         self.normalise = Tokenizer.from_str(definition).normalizer.normalize_str
         self.merger = WordMerger(spec["model"]["vocab"], spec["model"]["merges"], spec["model"]["end_of_word_suffix"] or "")
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.word = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}"))
+        pattern = pattern.replace(r"[^\s", r"[^\p{White_Space}")
+        self.word, self.latin_word = regex.compile(pattern), latin_pattern(pattern)
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special)) if special else r"(?!)")
         self.known: dict[str, int] = {}
@@ -107,7 +120,8 @@ class TokenCounter:
         while start < len(text):
             gap = regex.compile(r"\p{White_Space}").search(text, start + BLOCK)
             end = gap.start() if gap else len(text)
-            yield self.word.findall(self.normalise(text[start:end]))
+            block = text[start:end]
+            yield self.word.findall(self.normalise(block)) if NOT_LATIN.search(block) else self.latin_word.findall(block.lower())
             start = end
 
     def count(self, text: str) -> int:
@@ -124,6 +138,12 @@ class TokenCounter:
         return total
 
 
+@functools.lru_cache(1)
+def shared_counter(definition: str) -> TokenCounter:
+    """A worker keeps its counter, and with it the words it has seen, from task to task."""
+    return TokenCounter(definition)
+
+
 def token_counter(tokenizer_path: str):
     """Column function from a text to its number of tokens."""
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -131,7 +151,7 @@ def token_counter(tokenizer_path: str):
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(definition)
+        counter = shared_counter(definition)
         for texts in batches:
             yield pa.array([counter.count(t.as_py() or "") for t in texts], pa.int64())
 
