@@ -57,7 +57,7 @@ def _varying(lines: DataFrame, path: str) -> DataFrame:
     middle = F.get("places", F.floor((F.col("n") - 1) / 2).cast("int"))["lines"]
     constant = F.filter("places", lambda p: p["lines"] >= F.col("middle"))
     (counted.withColumn("middle", middle).filter("middle is not null").select(
-        "line_id", "middle", F.xxhash64(F.array_sort(F.transform(constant, lambda p: p["place"]))).alias("template")).write.parquet(path))
+        "line_id", "middle", F.xxhash64(F.array_sort(F.transform(constant, lambda p: p["place"]))).alias("template")).write.option("compression", "zstd").parquet(path))
     found = lines.sparkSession.read.parquet(path)
     # In prose, words that are frequent at their places seldom come together.
     together = (found.groupBy("template").agg(F.count("*").alias("lines"), F.min("middle").alias("middle"))
@@ -82,7 +82,7 @@ def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
              F.xxhash64("n", "tokens").alias("template"),
              F.xxhash64("n", F.slice("tokens", 1, LEADING)).alias("branch"),
              F.transform(F.slice("tokens", LEADING + 1, F.col("n")), lambda w: F.shiftright(F.hash(w), 16).cast("short")).alias("rest"))
-     .write.parquet(f"{path}/lines"))
+     .write.option("compression", "zstd").parquet(f"{path}/lines"))
     stored = docs.sparkSession.read.parquet(f"{path}/lines")
     names = ["id", "text_hash", "line", "needed", "template"]
     keyed = stored.select(names).unionByName(
