@@ -9,10 +9,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitenrich.plans import enrichment, landing, messages, reports, squads, upserts
+from pitenrich.plans import enrichment, landing, messages, repairs, reports, squads, upserts
 from pitenrich.streaming import enrichment_job, jobs
 
-MODULES = [enrichment, landing, messages, reports, squads, upserts, jobs, enrichment_job]
+MODULES = [enrichment, landing, messages, repairs, reports, squads, upserts, jobs, enrichment_job]
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name.removesuffix("_job"): function
