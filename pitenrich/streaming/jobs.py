@@ -103,7 +103,7 @@ def stream_restart_job(spark: SparkSession, folder: str, cut: dt.datetime = REST
     inbox = {name: f"{cfg.root}/inbox/{name}" for name in ("wager_messages", "team_messages")}
     dumps = {name: tables.read_table(spark, folder, name) for name in inbox}
     for name, df in dumps.items():
-        sources.land(df.filter(F.col("timestamp") < F.lit(cut)), inbox[name], F.col("offset"))
+        df.filter(F.col("timestamp") < F.lit(cut)).write.mode("append").parquet(inbox[name])
 
     def stream():
         bets = topics.select_topics(sources.folder_stream(spark, inbox["wager_messages"],
@@ -114,7 +114,7 @@ def stream_restart_job(spark: SparkSession, folder: str, cut: dt.datetime = REST
 
     run_message_enrichment(spark, stream(), cfg)
     for name, df in dumps.items():
-        sources.land(df.filter(F.col("timestamp") >= F.lit(cut)), inbox[name], F.col("offset"))
+        df.filter(F.col("timestamp") >= F.lit(cut)).write.mode("append").parquet(inbox[name])
     handler = run_message_enrichment(spark, stream(), cfg)
     return handler.output(spark).select("topic", "partition", "offset", "value")
 
