@@ -6,17 +6,20 @@ cross documents and are judged on the input.
 
 1. Each string is assigned to an anchor, the smallest hash of the short strings
    inside it. Neighbouring strings with the same anchor form a run, so equal
-   strings have equal anchors wherever they are. Runs whose whole text occurred
-   before are removed at once.
+   strings have equal anchors wherever they are. Runs are sorted by anchor and
+   text; those whose whole text occurred before are removed at once, and those
+   whose anchor is found nowhere else are forgotten.
 2. What is left are runs with a common anchor but different text: the ends of
-   copied passages. Their bytes are gathered into shards of bounded size. Each
-   shard gets a suffix array, refined by prefix doubling up to ``LENGTH`` bytes,
-   in which equal strings are neighbours.
-3. The first of each string in every shard is looked up by binary search among
-   those of the other shards; all but the earliest are removed.
-
-Null text is empty. Ids tell documents apart: rows that repeat an id are one
-document and should have the same text. Null ids come after all others.
+   copied passages. Their bytes are gathered by anchor into shards of bounded
+   size. Each shard gets a suffix array, refined by prefix doubling up to
+   ``LENGTH`` bytes, in which equal strings are neighbours.
+3. An anchor with very many texts is spread over several shards. The first of
+   each of its strings in every shard is looked up among those of the others by
+   binary search; all but the earliest are removed.
+
+Null text is empty. Null ids come after all others. Rows that repeat an id with
+another text are documents of their own, in a fixed order; rows that repeat both
+are one document, and each of them gets the same result.
 """
 
 from __future__ import annotations
@@ -31,17 +34,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from pitenrich.llm.hashing import RangeHasher
+from pitenrich.session import scratch_dir
 
 LENGTH = 100
 GRAM = 32               # bytes of the short strings that anchors are chosen from
 SHARD = 2_000_000       # bytes sorted at once
+TEXTS = 10_000          # texts of one anchor that are compared in one shard
 BLOCK = 1 << 22         # string starts handled at once in a long text
 
+# A place is one number: 24 bits that tell texts with one id apart, 32 for the first
+# string's start in the text, and 7 for the number of strings (at most LENGTH - GRAM + 1).
+TEXT_BITS, START_BITS, SIZE_BITS = 24, 32, 7
+OF_TEXT = START_BITS + SIZE_BITS
+
 _LOW = np.uint64((1 << 23) - 1)
-_RUN = ArrayType(StructType([StructField(n, LongType()) for n in ("start", "end", "anchor", "content")]))
+_RUN = ArrayType(StructType([StructField(n, LongType()) for n in ("place", "anchor", "content")]))
 _CUT = StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())])
 
 
+def _strings(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the strings of each place start, and how many there are."""
+    return (places >> SIZE_BITS) & ((1 << START_BITS) - 1), places & ((1 << SIZE_BITS) - 1)
+
+
 def runs(data: np.ndarray) -> np.ndarray:
     """Rows (start, end, anchor, content): strings starting in [start, end) share an anchor."""
     found = []
@@ -90,33 +105,67 @@ def string_ranks(symbols: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return rank
 
 
-def _first_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sort each shard; give every string of it once per distinct text, and later copies as removed."""
+def _copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """From runs sorted by anchor, text and place: copies, and runs to compare string by string.
+
+    Copies of a run in the same batch have no ``anchor``. An anchor at the edge of a
+    batch may go on in the next, even in another task, so its runs are always compared.
+    """
+    for rows in batches:
+        if not len(rows):
+            continue
+        differs = {name: np.append(True, np.diff(rows[name].to_numpy()) != 0) for name in rows}
+        text = differs["anchor"] | differs["content"]
+        group = np.cumsum(differs["anchor"]) - 1
+        several = np.bincount(group, text) > 1
+        several[[0, -1]] = True
+        compare, copy = text & several[group], ~text & (differs["id"] | differs["place"])
+        rows = rows.assign(anchor=rows["anchor"].astype("Int64").where(compare))
+        yield rows.loc[compare | copy, ["id", "place", "anchor"]]
+
+
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sort the strings of each shard; give all but the first of equal ones.
+
+    The pieces of one anchor and part follow each other and stay in one shard. If the
+    anchor has several parts, the first strings are given too, each with its hash.
+    """
     def shard(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["id", "start"])
+        rows = rows.sort_values(["id", "place"]).drop_duplicates(["id", "place"])
         sizes = rows["piece"].map(len).to_numpy()
         data = np.frombuffer(b"\0".join(rows["piece"]) + b"\0", np.uint8)
         begins = np.cumsum(sizes + 1) - sizes - 1
         symbols = data.astype(np.int64) + 1
         symbols[begins + sizes] = 0
         count = sizes - LENGTH + 1
-        inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        at = np.repeat(begins, count) + inside
+        row = np.repeat(np.arange(len(rows)), count)
+        inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        at = begins[row] + inside
         _, first = np.unique(string_ranks(symbols)[at], return_index=True)
-        string = RangeHasher(data)(at, at + LENGTH).view(np.int64)
         later = np.ones(len(at), bool)
         later[first] = False
-        return pd.DataFrame({"string": string, "id": np.repeat(rows["id"].to_numpy(), count),
-                             "start": np.repeat(rows["start"].to_numpy(), count) + inside, "later": later})
+        ids, places = rows["id"].to_numpy(), rows["place"].to_numpy() >> SIZE_BITS
+        # Neighbouring strings of one piece that go are given as one place.
+        begin = np.flatnonzero(later & ~(np.append(False, later[:-1]) & (inside > 0)))
+        size = np.add.reduceat(later, begin, dtype=np.int64) if len(begin) else begin
+        removed = pd.DataFrame({"id": ids[row[begin]], "place": (places[row[begin]] + inside[begin] << SIZE_BITS) + size})
+        open_ = np.flatnonzero(~later & (rows["parts"].to_numpy() > 1)[row])
+        firsts = pd.DataFrame({"id": ids[row[open_]], "place": (places[row[open_]] + inside[open_] << SIZE_BITS) + 1,
+                               "string": RangeHasher(data)(at[open_], at[open_] + LENGTH).view(np.int64)})
+        return pd.concat([removed.assign(string=None), firsts]).astype({"string": "Int64"})
 
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
         size += batch["piece"].map(len).sum()
         if size >= SHARD:
-            yield shard(pd.concat(waiting))
-            waiting, size = [], 0
-    if size:
+            rows = pd.concat(waiting)
+            last = ((rows["anchor"] == rows["anchor"].iloc[-1]) & (rows["part"] == rows["part"].iloc[-1])).to_numpy()
+            if not last.all():
+                yield shard(rows[~last])
+            waiting = [rows[last]]
+            size = 0 if not last.all() else size
+    if waiting:
         yield shard(pd.concat(waiting))
 
 
@@ -126,60 +175,73 @@ def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         strings = batch["string"].to_numpy()
         later = np.searchsorted(strings, strings) != np.arange(len(strings))
-        if len(strings) and last is not None and strings[0] == last:
-            later[0] = True
+        if len(strings) and last is not None:
+            later |= strings == last
         last = strings[-1] if len(strings) else last
-        yield batch.loc[later, ["id", "start"]]
+        yield batch.loc[later, ["id", "place"]]
 
 
 @F.arrow_udf(_RUN)
 def _runs(texts: pa.Array) -> pa.Array:
     found = [runs(np.frombuffer(t.as_py().encode(), np.uint8)) for t in texts]
-    table = np.concatenate(found)
-    names = ["start", "end", "anchor", "content"]
+    start, end, anchor, content = np.concatenate(found).T
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), pa.StructArray.from_arrays(
-        [pa.array(table[:, i]) for i in range(4)], names))
+        [pa.array(column) for column in ((start << SIZE_BITS) + end - start, anchor, content)], ["place", "anchor", "content"]))
+
+
+@F.arrow_udf(ArrayType(BinaryType()))
+def _pieces(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """The bytes of all strings at each place."""
+    found = []
+    for text, wanted in zip(texts, places, strict=True):
+        data = text.as_py().encode()
+        found.append([data[s:s + n + LENGTH - 1] for s, n in zip(*_strings(np.array(wanted.as_py())), strict=True)])
+    return pa.array(found, pa.list_(pa.binary()))
 
 
 @F.arrow_udf(_CUT)
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, places: pa.Array) -> pa.Array:
     out = []
-    for text, removed in zip(texts, spans, strict=True):
+    for text, removed in zip(texts, places, strict=True):
         data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-        gone = np.zeros(len(data) + 1, np.int64)
-        for s in removed.as_py() or []:
-            gone[s["start"]] += 1
-            gone[s["end"]] -= 1
+        starts, sizes = _strings(np.array(removed.as_py() or [], np.int64))
+        gone = np.bincount(starts, minlength=len(data) + 1) - np.bincount(starts + sizes + LENGTH - 1, minlength=len(data) + 1)
         gone = np.cumsum(gone)[:-1] > 0
         out.append({"kept": data[~gone].tobytes(), "n_removed": int(gone.sum()), "n_spans": int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())})
     return pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Per document (``id``, ``body``) with repeats: ``repeat_id`` and byte ``spans`` to remove."""
-    found = docs.select("id", F.explode(_runs("body")).alias("r")).select("id", "r.*")
-    classes = found.groupBy("anchor", "content").agg(
-        F.min(F.struct("id", "start", "end")).alias("first"), F.count("*").alias("copies")).checkpoint()
-    copies = classes.filter("copies > 1").select("anchor", "content", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"))
-    whole = found.join(copies, ["anchor", "content"]).filter("id != first_id or start != first_start").select(
-        "id", "start", (F.col("end") + LENGTH - 1).alias("end"))
-    shared = classes.groupBy("anchor").agg(F.count("*").alias("texts")).filter("texts > 1").select("anchor")
-    ends = classes.join(shared, "anchor").groupBy(F.col("first.id").alias("piece_id")).agg(
-        F.collect_list(F.struct("first.start", "first.end")).alias("pieces"))
-    cut = F.expr("substring(cast(body as binary), cast(p.start as int) + 1, cast(p.end - p.start as int) + 99)")
-    pieces = docs.join(ends, F.col("id") == F.col("piece_id")).select("id", "body", F.explode("pieces").alias("p")).select(
-        "id", "p.start", cut.alias("piece"))
-    strings = pieces.mapInPandas(_first_strings, "string long, id long, start long, later boolean").checkpoint()
-    merged = (strings.filter("not later").select("string", "id", "start").repartition("string")
-              .sortWithinPartitions("string", "id", "start").mapInPandas(_merge, "id long, start long"))
-    partly = strings.filter("later").select("id", "start").unionByName(merged).select("id", "start", (F.col("start") + LENGTH).alias("end"))
-    return whole.unionByName(partly).groupBy(F.col("id").alias("repeat_id")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-
-
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_places(docs: DataFrame, texts: int = TEXTS) -> DataFrame:
+    """Per document (``id``, ``copy``, ``body``) with repeats: ``places`` of the strings to remove."""
+    root, read = scratch_dir(docs.sparkSession, "repeats"), docs.sparkSession.read
+    run = docs.select("id", "copy", F.explode(_runs("body")).alias("r")).select(
+        "id", (F.shiftleft("copy", OF_TEXT) + F.col("r.place")).alias("place"), "r.anchor", "r.content")
+    # A range of all four columns also splits an anchor that most documents share.
+    order = ["anchor", "content", "id", "place"]
+    run.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+        _copies, "id long, place long, anchor long").write.parquet(f"{root}/runs")
+    found = read.parquet(f"{root}/runs")
+
+    ends, copy = found.filter("anchor IS NOT NULL"), F.shiftright("place", OF_TEXT).alias("copy")
+    wide = ends.groupBy("anchor").agg(F.ceil(F.count("*") / texts).alias("parts")).filter("parts > 1")
+    ends = ends.join(wide, "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).groupBy("id", copy).agg(
+        F.collect_list(F.struct("place", "anchor", "parts", F.pmod(F.xxhash64("id", "place"), "parts").alias("part"))).alias("ends"))
+    pieces = docs.join(ends, ["id", "copy"]).select("id", F.explode(F.arrays_zip("ends", _pieces("body", "ends.place").alias("piece"))).alias("p"))
+    pieces.select("id", "p.ends.*", "p.piece").repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInPandas(
+        _compare, "id long, place long, string long").write.parquet(f"{root}/strings")
+    strings = read.parquet(f"{root}/strings")
+    merged = strings.filter("string IS NOT NULL").repartition("string").sortWithinPartitions("string", "id", "place").mapInPandas(
+        _merge, "id long, place long")
+    removed = found.filter("anchor IS NULL").select("id", "place").unionByName(
+        strings.filter("string IS NULL").select("id", "place")).unionByName(merged)
+    return removed.groupBy("id", copy).agg(F.collect_list("place").alias("places"))
+
+
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", texts: int = TEXTS) -> DataFrame:
     """Every document row as struct ``doc`` with ``kept`` bytes, ``n_removed`` and ``n_spans``."""
-    last = F.lit((1 << 63) - 1) - F.pmod(F.xxhash64(text), F.lit(1 << 40))
-    key = F.coalesce(F.col(doc_id).cast("long"), last)
-    spans = repeated_spans(docs.filter(F.col(text).isNotNull()).select(key.alias("id"), F.col(text).alias("body")).dropDuplicates(["id"]))
-    rows = docs.select(F.struct("*").alias("doc"), key.alias("id"), F.col(text).alias("body"))
-    return rows.join(spans, F.col("id") == F.col("repeat_id"), "left").select("doc", _cut("body", "spans").alias("cut")).select("doc", "cut.*")
+    body = F.col(text)
+    last = F.lit((1 << 63) - 1) - F.pmod(F.xxhash64(body), F.lit(1 << 40))
+    key = [F.coalesce(F.col(doc_id).cast("long"), last).alias("id"), F.shiftrightunsigned(F.xxhash64(body), 64 - TEXT_BITS).alias("copy")]
+    places = repeated_places(docs.filter(body.isNotNull()).select(*key, body.alias("body")), texts)
+    rows = docs.select(F.struct("*").alias("doc"), *key).join(places, ["id", "copy"], "left")
+    return rows.select("doc", _cut(F.col("doc").getField(text), "places").alias("cut")).select("doc", "cut.*")
