@@ -41,6 +41,7 @@ GRAM = 32               # bytes of the short strings that anchors are chosen fro
 SHARD = 2_000_000       # bytes sorted at once
 TEXTS = 10_000          # texts of one anchor that are compared in one shard
 BLOCK = 1 << 22         # string starts handled at once in a long text
+PACKED = 7              # symbols below 257 that fit into a signed 64-bit number
 
 # A place is one number: 24 bits that tell texts with one id apart, 32 for the first
 # string's start in the text, and 7 for the number of strings (at most LENGTH - GRAM + 1).
@@ -80,27 +81,31 @@ def string_ranks(symbols: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """For each position the place of its ``length`` symbols in sorted order; equal strings share it.
 
     A rank is the index of the first member of its group in the suffix array.
-    Each round looks twice as far and sorts only groups that are not yet split.
+    The first sort takes as many symbols as fit into one number. Each round after it
+    looks twice as far and sorts only groups that are not yet split.
     """
-    order = np.argsort(symbols, kind="stable")
-    rank, depth = np.empty(len(symbols), np.int64), 1
-    new = np.flatnonzero(np.diff(symbols[order], prepend=-1))
-    rank[order] = np.repeat(new, np.diff(new, append=len(order)))
+    depth, total = min(PACKED, length), len(symbols)
+    padded, key = np.append(symbols, np.zeros(depth, np.int64)), np.zeros(total, np.int64)
+    for i in range(depth):
+        key = key * 257 + padded[i:i + total]
+    order = np.argsort(key)
+    new = np.flatnonzero(np.diff(key[order], prepend=-1))
+    rank = np.empty(total, np.int64)
+    rank[order] = np.repeat(new, np.diff(new, append=total))
     while depth < length:
         step = min(depth, length - depth)
-        sizes = np.bincount(rank, minlength=len(rank))
-        left = np.flatnonzero(sizes[rank] > 1)
+        left = np.flatnonzero(np.bincount(rank, minlength=total)[rank] > 1)
         if not len(left):
             break
-        further = np.where(left + step < len(rank), rank[np.minimum(left + step, len(rank) - 1)], -1)
-        order = np.lexsort((further, rank[left]))
-        left, further, group = left[order], further[order], rank[left][order]
-        first = np.diff(group, prepend=-1) != 0
-        new = np.flatnonzero(first | (np.diff(further, prepend=-2) != 0))
-        heads = np.flatnonzero(first)
-        offset = np.arange(len(left)) - np.repeat(heads, np.diff(heads, append=len(left)))
-        rank = rank.copy()
-        rank[left] = np.repeat(group[new] + offset[new], np.diff(new, append=len(left)))
+        further = np.where(left + step < total, rank[np.minimum(left + step, total - 1)] + 1, 0)
+        key = rank[left] * (total + 1) + further
+        order = np.argsort(key)
+        left, key = left[order], key[order]
+        group = key // (total + 1)
+        new = np.flatnonzero(np.diff(key, prepend=-1))
+        heads = np.flatnonzero(np.diff(group, prepend=-1))
+        offset = new - heads[np.searchsorted(heads, new, "right") - 1]
+        rank[left] = np.repeat(group[new] + offset, np.diff(new, append=len(left)))
         depth += step
     return rank
 
@@ -141,9 +146,9 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = np.repeat(np.arange(len(rows)), count)
         inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         at = begins[row] + inside
-        _, first = np.unique(string_ranks(symbols)[at], return_index=True)
-        later = np.ones(len(at), bool)
-        later[first] = False
+        ranks, order, first = string_ranks(symbols)[at], np.arange(len(at)), np.empty(len(symbols), np.int64)
+        first[ranks[::-1]] = order[::-1]  # the last one written for a rank is its first string
+        later = first[ranks] != order
         ids, places = rows["id"].to_numpy(), rows["place"].to_numpy() >> SIZE_BITS
         # Neighbouring strings of one piece that go are given as one place.
         begin = np.flatnonzero(later & ~(np.append(False, later[:-1]) & (inside > 0)))
