@@ -10,9 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pitenrich.plans import enrichment, identities, landing, messages, repairs, reports, squads, upserts
-from pitenrich.streaming import enrichment_job, jobs
+from pitenrich.streaming import daily_books, enrichment_job, jobs
 
-MODULES = [enrichment, identities, landing, messages, repairs, reports, squads, upserts, jobs, enrichment_job]
+MODULES = [enrichment, identities, landing, messages, repairs, reports, squads, upserts, jobs, daily_books, enrichment_job]
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name.removesuffix("_job"): function
