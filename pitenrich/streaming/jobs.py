@@ -270,13 +270,23 @@ def _leg_stream(spark: SparkSession, folder: str) -> DataFrame:
     return sources.table_stream(spark, folder, "leg_events").filter(F.col("visitingCondition").isNotNull())
 
 
+PAIR_BUCKETS = 512  # keys of state for pairing; a task holds the new legs of one at a time
+
+
+def paired_legs(legs: DataFrame, buckets: int = PAIR_BUCKETS) -> DataFrame:
+    """Each bet occurrence of a stream of legs, once both roles have arrived.
+
+    Python is called for each bucket, not for each occurrence, which would cost more than the pairing.
+    """
+    return legs.withColumn("bucket", F.pmod(F.xxhash64("betId", "bet_seq"), F.lit(buckets))).groupBy("bucket").applyInPandasWithState(
+        stateful.merge_pair(), stateful.MERGED_OUTPUT, stateful.MERGE_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
 def stream_merge_roles_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pair legs arriving as a stream in any order, holding the first leg in keyed state."""
     root = scratch_dir(spark, "stream-merge")
-    merged = _leg_stream(spark, folder).groupBy("betId", "bet_seq").applyInPandasWithState(
-        stateful.merge_pair(), stateful.MERGED_OUTPUT, stateful.MERGE_STATE, "append", GroupStateTimeout.NoTimeout)
     log = KeyedLog(f"{root}/sink", ["id", "bet_seq"])
-    run_until_consumed(merged, lambda df, bid: log.write(df, bid), f"{root}/checkpoint")
+    run_until_consumed(paired_legs(_leg_stream(spark, folder)), lambda df, bid: log.write(df, bid), f"{root}/checkpoint")
     flat = log.view(spark)
     return messages_nested_pairs(flat)
 

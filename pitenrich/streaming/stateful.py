@@ -4,7 +4,7 @@ Each function receives the rows of one key in one micro-batch (as pandas
 chunks) and that key's state. Rows reach the function unordered. Nested values
 cross the Python boundary as JSON text, which keeps nullable ints and arrays exact.
 
-* ``merge_pair``     - hold the first leg of a bet occurrence until the other role arrives.
+* ``merge_pair``     - hold the first leg of each bet occurrence until the other role arrives.
 * ``expire_waiting`` - report legs whose partner doesn't arrive in time.
 * ``find_retries``   - tell messages from copies that a producer sent again.
 
@@ -33,7 +33,7 @@ MERGED_OUTPUT = (
     "home_id string, home_name string, home_players array<string>, home_scored int, "
     "home_yellows int, away_id string, away_name string, away_players array<string>, "
     "away_scored int, away_yellows int")
-MERGE_STATE = "role string, leg string"
+MERGE_STATE = "legs string"
 
 WAITING_LEG = "betId string, bet_seq long, visitingCondition string, participantId string, ts_us long"
 WAITING_STATE = "clock long, legs string"
@@ -43,8 +43,8 @@ SEEN_STATE = "clock long, messages string"
 
 
 def _clean(v):
-    if v is None:
-        return None
+    if v is None or isinstance(v, str):
+        return v
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "tolist"):
@@ -69,33 +69,38 @@ def _legs(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 
 def merge_pair():
-    """State function pairing the HOME and AWAY legs of a (betId, bet_seq) occurrence.
+    """State function pairing the HOME and AWAY legs of each (betId, bet_seq) occurrence.
 
-    State holds the earliest leg of the one role that has arrived, for as long as
-    its partner takes, and is removed with the pair. A leg delivered again after that
-    waits alone.
+    A key may be one occurrence or a bucket of many. State holds the earliest leg of
+    the one role that has arrived, for as long as its partner takes, and is removed
+    with the last pair. A leg delivered again after that waits alone.
     """
 
     def fn(key, pdfs, state):
-        held = {}
-        if state.exists:
-            role, leg = state.get
-            held[role] = json.loads(leg)
-        for row in _legs(pdfs).itertuples(index=False):
-            ts = _micros(row.ts)
-            if row.visitingCondition not in held or ts < held[row.visitingCondition]["ts"]:
-                held[row.visitingCondition] = {f: _clean(getattr(row, f)) for f in LEG_FIELDS} | {"ts": ts}
-        if len(held) == 1:
-            (role, leg), = held.items()
-            state.update((role, json.dumps(leg)))
-        elif held:
-            if state.exists:
-                state.remove()
-            out = {"id": key[0], "bet_seq": key[1], "stake": held["HOME"]["stake"], "outcome": held["HOME"]["outcome"]}
-            for side, leg in (("home", held["HOME"]), ("away", held["AWAY"])):
+        legs = json.loads(state.get[0]) if state.exists else []
+        held = {(bet, seq): roles for bet, seq, roles in legs}
+        for row in (row for pdf in pdfs for row in pdf.itertuples(index=False)):
+            if row.visitingCondition not in ("HOME", "AWAY"):
+                continue
+            ts, roles = _micros(row.ts), held.setdefault((row.betId, int(row.bet_seq)), {})
+            if row.visitingCondition not in roles or ts < roles[row.visitingCondition]["ts"]:
+                roles[row.visitingCondition] = {f: _clean(getattr(row, f)) for f in LEG_FIELDS} | {"ts": ts}
+        waiting, pairs = [], []
+        for (bet, seq), roles in held.items():
+            if len(roles) == 1:
+                waiting.append((bet, seq, roles))
+                continue
+            out = {"id": bet, "bet_seq": seq, "stake": roles["HOME"]["stake"], "outcome": roles["HOME"]["outcome"]}
+            for side, leg in (("home", roles["HOME"]), ("away", roles["AWAY"])):
                 out[f"{side}_id"] = leg["participantId"]
                 out |= {f"{side}_{f}": leg[f] for f in ("name", "players", "scored", "yellows")}
-            yield pd.DataFrame([out])
+            pairs.append(out)
+        if waiting:
+            state.update((json.dumps(waiting),))
+        elif state.exists:
+            state.remove()
+        if pairs:
+            yield pd.DataFrame(pairs, dtype=object)
 
     return fn
 

@@ -58,6 +58,19 @@ def test_pairs_leave_the_state(spark, sf0001):
     assert len(state) == alone > 0 and len(emitted[0]) > 200
 
 
+def test_pairing_calls_python_for_buckets_of_occurrences(spark):
+    """Made-up legs; the earliest copy of a role counts, also if it comes last or has waited."""
+    emitted, state = run(spark, lambda legs: jobs.paired_legs(legs, buckets=1), [
+        [leg("a", "HOME", 5), leg("b", "AWAY", 6), leg("c", "HOME", 7), leg("c", "AWAY", 8)],
+        [leg("a", "AWAY", 1), leg("a", "HOME", 9), leg("d", "HOME", 2)],
+        [leg("b", "HOME", 0), leg("d", "AWAY", 3)]])
+    assert [sorted((r.id, r.home_id, r.away_id) for r in rows) for rows in emitted if rows] == [
+        [("c", "H", "A")], [("a", "H", "A")], [("b", "H", "A"), ("d", "H", "A")]]
+    assert state == []
+    held = run(spark, lambda legs: jobs.paired_legs(legs, buckets=1), [[leg(str(i), "HOME", i) for i in range(50)]])[1]
+    assert len(held) == 1 and len(json.loads(held[0].legs)) == 50
+
+
 def test_retries_are_found_late_and_old_messages_forgotten(spark):
     """Made-up messages, minute by minute; the third lands late and turns the second into a retry."""
     message = lambda offset, minutes, value="a": {"topic": "t", "partition": 0, "offset": offset, "value": value.encode(),
