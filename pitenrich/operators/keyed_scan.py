@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_TARGET_ROWS = 2_000_000
+DEFAULT_TARGET_ROWS = 200_000
 DEFAULT_MAX_HOT_KEYS = 100_000
 
 BUCKET = "_bucket"

@@ -67,7 +67,9 @@ def merge_roles(legs: DataFrame, group: list[str], side: Column, order: Column |
             return F.first(tagged, ignorenulls=True)
         return F.min(tagged)
 
-    merged = legs.groupBy(*group).agg(pick(HOME).alias("_home"), pick(AWAY).alias("_away"))
+    # Legs of one group come from different teams, so sorting them before the shuffle would merge next to none.
+    # In the order of their teams, equal team data stays together and compresses.
+    merged = legs.repartition(*group).groupBy(*group).agg(pick(HOME).alias("_home"), pick(AWAY).alias("_away"))
     if require_both:
         merged = merged.filter(F.col("_home").isNotNull() & F.col("_away").isNotNull())
     src = "_home" if carry_role == HOME else "_away"

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, rows_of_spark
-from pitenrich.operators import changelog
+from pitenrich.operators import changelog, keyed_scan
+from pitenrich.operators.roles import merge_roles, split_roles
 from pitenrich.plans import enrichment
 from pitenrich.sources import tables
 
@@ -83,3 +85,22 @@ def test_seeds_of_hot_keys_read_versions_only(spark, sf0001):
         enrichment.enrich_bets(bets, versions, target_rows=25).explain("formatted")
     plan = out.getvalue()
     assert plan.count("wagers.parquet") == 1 and plan.count("team_versions.parquet") == 2
+
+
+def test_a_key_of_some_hundred_thousand_rows_is_split(spark):
+    """The default keeps what one task sorts and buffers for a key well below its share of memory."""
+    df = spark.range(300_000).select(F.lit("k").alias("k"), F.col("id").alias("at"))
+    plan = keyed_scan.plan_buckets([(df, "k", F.col("at"))])
+    sizes = [r["count"] for r in plan.assign(df, "k", F.col("at")).groupBy(keyed_scan.BUCKET).count().collect()]
+    assert len(sizes) > 1 and max(sizes) <= 200_000
+
+
+def test_legs_are_shuffled_before_they_are_sorted_for_the_merge(spark, sf0001):
+    import contextlib
+    import io
+    legs = split_roles(tables.wagers(spark, sf0001))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        merge_roles(legs, ["betId", "seq"], F.struct("participantId")).explain()
+    plan = out.getvalue()
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort") < plan.index("Exchange")
