@@ -41,7 +41,8 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_key: str, left_time: st
     join on the key. All left rows are kept, in no particular order. Times may be
     timestamps or whole numbers, such as places in the order of landing.
     """
-    payload = payload or [c for c in right.columns if c not in (right_key, right_time, right_seq)]
+    if payload is None:
+        payload = [c for c in right.columns if c not in (right_key, right_time, right_seq)]
     vfields = [F.col(c) for c in payload] + [
         F.col(right_time).alias("version_ts"), F.col(right_seq).alias("version_seq")]
 

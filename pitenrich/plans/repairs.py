@@ -68,14 +68,16 @@ def recover_dead_letters(bet_messages: DataFrame, team_messages: DataFrame, root
 def recall_team_data(bets: DataFrame, versions: DataFrame, since: dt.datetime, until: dt.datetime, **scan_options) -> DataFrame:
     """Enriched bets that team data from ``since`` to before ``until`` changed, as they are without it.
 
-    Only bets that took a withdrawn version are enriched again.
+    Which bets took a withdrawn version is found without carrying team data. Only
+    those are enriched, once with all versions and once with the remaining ones.
     """
     withdrawn = lambda ts: (ts >= F.lit(since)) & (ts < F.lit(until))
     remaining = versions.filter(~withdrawn(F.col("ts")))
-    legs = split_roles(tables.distinct_occurrences(bets))
-    legs = asof_join(legs, versions, left_key="participantId", left_time="ts", payload=enrichment.TEAM_FIELDS, out="was", **scan_options)
-    hit = legs.filter(withdrawn(F.col("was.version_ts"))).select("seq").distinct()
-    again = enrichment.enrich_legs(legs.join(hit, "seq", "left_semi"), remaining, **scan_options)
+    as_it_was = lambda legs, payload: asof_join(legs, versions, left_key="participantId", left_time="ts", payload=payload, out="was", **scan_options)
+    sides = split_roles(bets, carry=())
+    hit = as_it_was(sides, []).filter(withdrawn(F.col("was.version_ts"))).select("seq").distinct()
+    legs = split_roles(bets.join(hit, "seq", "left_semi"))
+    again = enrichment.enrich_legs(as_it_was(legs, enrichment.TEAM_FIELDS), remaining, **scan_options)
     record = lambda v: F.struct(F.col(f"{v}.name"), F.col(f"{v}.players"), F.col(f"{v}.stats.scored"), F.col(f"{v}.stats.yellows"))
     changed = again.withColumn("_x_changed", ~record("was").eqNullSafe(record("version"))).drop("was")
     return enrichment.flatten_bet(enrichment.merge_enriched(changed).filter(F.col("home._x_changed") | F.col("away._x_changed")))

@@ -9,6 +9,8 @@ import pytest
 
 from compare import diff, rows_of_spark
 from pitenrich.functions import json_codec
+from pitenrich.operators.asof import asof_join
+from pitenrich.operators.roles import split_roles
 from pitenrich.plans import enrichment, messages, repairs
 from pitenrich.sources import tables, topics
 
@@ -55,6 +57,13 @@ def test_recalled_team_data(spark, folder):
     assert want and got == want, diff(got, want)
 
 
+def test_bets_are_found_without_team_data(spark, folder):
+    """A join that asks for no columns of a version attaches its place only."""
+    legs = split_roles(tables.wagers(spark, folder))
+    found = asof_join(legs, tables.team_versions(spark, folder), left_key="participantId", left_time="ts", payload=[])
+    assert found.schema["version"].dataType.fieldNames() == ["version_ts", "version_seq"]
+
+
 def test_rekeyed_topic(spark, folder):
     rows = repairs.rekey_team_topic_job(spark, folder).collect()
     source = {(r.partition, r.offset): r for r in messages.source_participants_job(spark, folder).collect()}
