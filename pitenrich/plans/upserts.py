@@ -16,7 +16,7 @@ from pitenrich.operators import changelog
 from pitenrich.plans import enrichment, reports
 from pitenrich.session import scratch_dir
 from pitenrich.sources import tables
-from pitenrich.streaming.keyed_log import KeyedLog
+from pitenrich.streaming.keyed_log import BATCH, KeyedLog
 
 
 def landing_cuts(df: DataFrame, col: str, parts: int) -> list[float]:
@@ -54,16 +54,24 @@ def team_state_upsert_job(spark: SparkSession, folder: str, batches: int = 4) ->
     return reports.flat_state(target.view(spark))
 
 
-def merge_enriched(target: KeyedLog, spark: SparkSession, rows: DataFrame, run: int) -> None:
-    """Upsert enriched bets by (id, seq): insert new, replace changed, never delete."""
+def changed_rows(target: KeyedLog, spark: SparkSession, rows: DataFrame, run: int) -> DataFrame:
+    """The rows that the table lacks or holds with other values.
+
+    Stored rows are compared by digest, so only keys and digests of the table are
+    shuffled, and rows that come grouped by key stay where they are.
+    """
     if target.schema is None:
         target.schema = rows.schema
-    current = target.view(spark, upto=run - 1)  # a repeated run replaces its own rows
-    cond = None
-    for c in rows.columns:
-        same = rows[c].eqNullSafe(current[c])
-        cond = same if cond is None else cond & same
-    target.write(rows.join(current, cond, "left_anti"), run)
+    digest = F.md5(F.to_json(F.struct(*rows.columns))).alias("_digest")
+    stored = target.read_all(spark, upto=run - 1).select(*target.keys, BATCH, digest)  # a repeated run replaces its own rows
+    current = target.resolve(stored).select(*[F.col(k).alias(f"_{k}") for k in target.keys], F.col("_digest").alias("_current"))
+    found = rows.join(current, [F.col(k) == F.col(f"_{k}") for k in target.keys], "left")
+    return found.filter(F.col("_current").isNull() | (F.col("_current") != F.md5(F.to_json(F.struct(*rows.columns))))).select(*rows.columns)
+
+
+def merge_enriched(target: KeyedLog, spark: SparkSession, rows: DataFrame, run: int) -> None:
+    """Upsert enriched bets by (id, seq): insert new, replace changed, never delete."""
+    target.write(changed_rows(target, spark, rows, run), run)
 
 
 def enrich_bets_upsert_job(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:

@@ -6,7 +6,9 @@ import contextlib
 import io
 import re
 
-from pitenrich.plans import enrichment, reports
+from pitenrich.plans import enrichment, reports, upserts
+from pitenrich.sources import tables
+from pitenrich.streaming.keyed_log import KeyedLog
 
 
 def formatted_plan(df) -> str:
@@ -39,3 +41,17 @@ def test_latest_state_prunes_and_pre_aggregates(spark, sf001):
     assert len(re.findall(r"(?<!Broadcast)Exchange \(\d+\)", ops)) == 1
     # Partial aggregation before the shuffle, final after it.
     assert ops.count("Aggregate") >= 2
+
+
+def test_an_upsert_does_not_shuffle_team_data_to_compare_it(spark, sf0001, tmp_path):
+    bets, versions = tables.wagers(spark, sf0001), tables.team_versions(spark, sf0001)
+    target = KeyedLog(str(tmp_path / "t"), ["id", "seq"])
+    rows = enrichment.enrich_bets(bets, versions, "keep")
+    upserts.merge_enriched(target, spark, rows, 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = formatted_plan(upserts.changed_rows(target, spark, rows, 1))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Team rows and legs, legs by bet, and digests by bet.
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 3
