@@ -74,3 +74,10 @@ def test_long_texts_without_repeats_have_none(spark):
     row = tokens.withColumn("keys", quality._phrase_keys(F.col("tokens"), F.col("bits"))).select(
         quality._repeated_words(F.col("keys"), F.col("bits"), F.col("tokens"))).first()
     assert row[0] == 6
+
+
+def test_every_trusted_document_counts(spark):
+    """More made-up trusted documents than a fixed number would hold, each in the model or among those that set the limits."""
+    trusted = spark.range(50_000).withColumnRenamed("id", "doc_id")
+    ids = [quality._trusted_ids(trusted, "doc_id", held_out) for held_out in (False, True)]
+    assert ids[0].unionByName(ids[1]).distinct().count() == 50_000
