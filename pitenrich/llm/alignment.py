@@ -11,6 +11,9 @@ Two tokens can only end together if the bytes of one end with those of the
 other. So the pairs of ids that can ever be linked are few, whatever the corpus
 (``linkable_pairs``), and corpus-wide counts of them fit in every task.
 
+Both tokenizers always cut before a single space. So a word is aligned by itself, and
+once for all the places where it occurs.
+
 A text that is null or empty, or that a tokenizer doesn't give back unchanged
 (such as one holding U+2581, which stands for a space), has no tokens.
 """
@@ -37,8 +40,10 @@ from pitenrich.llm.token_counts import byte_symbols
 from pitenrich.session import scratch_dir
 
 BLOCK = 400_000     # characters aligned at once
+KEPT = 1_000_000    # characters of words whose alignment a worker remembers
+RUN = 64            # words given to the tokenizers as one text
 # A single space between other characters: no token of either tokenizer goes across its left side.
-CUT = re.compile(r"(?<=\S) (?=\S)")
+CUT = re.compile(r" (?<=\S )(?=\S)")
 
 
 @dataclass
@@ -151,26 +156,49 @@ class Aligner:
         # Every id with the sign that follows it in the text form of the groups.
         self.text_a = [f"{i}{sign}" for i in range(len(self.bytes_a)) for sign in ",|"]
         self.text_b = [f"{i}{sign}" for i in range(len(self.bytes_b)) for sign in ",;"]
-
-    def block(self, pieces: list[str]) -> tuple[list[tuple[bool, int, int, int]], np.ndarray, list[str]]:
-        """For each piece whether it comes back whole, its tokens a and b and links; all links; the groups as text."""
-        ids_a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
-        ids_b = self.b.encode(pieces, num_threads=1)
-        for i, piece in enumerate(pieces):
-            whole = b" " + piece.encode()
-            if (b"".join(map(self.bytes_a.__getitem__, ids_a[i])) != whole
-                    or b"".join(map(self.bytes_b.__getitem__, ids_b[i])) != whole):
-                ids_a[i] = ids_b[i] = None
-        good = [i is not None for i in ids_a]
-        counts_a, counts_b = (np.array([len(i or ()) for i in ids], np.int64) for ids in (ids_a, ids_b))
-        a, b = (np.fromiter(itertools.chain.from_iterable(i or () for i in ids), np.int64) for ids in (ids_a, ids_b))
-        last_a, last_b = Alignment(np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])).links
-        links = np.searchsorted(self.pairs, a[last_a] * len(self.bytes_b) + b[last_b]).astype(np.int32)
-        bounds = np.searchsorted(last_a, np.concatenate([[0], np.cumsum(counts_a)]))
-        return list(zip(good, counts_a.tolist(), counts_b.tolist(), np.diff(bounds).tolist(), strict=True)), links, self._groups(a, b, last_a, last_b, bounds)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {}    # of each known word in the facts and groups
+        self.kept = 0
+        self.facts = np.zeros((0, 4), np.int64)  # whether a word is not given back whole, its tokens a and b, and links
+        self.links, self.groups = np.zeros(0, np.int32), []
+
+    def _learn(self, words: list[str]) -> None:
+        """Align words that aren't known yet. Those with spaces at an end can't be joined to others."""
+        inner = [word for word in words if word == word.strip()]
+        outer = [[word] for word in words if word != word.strip()]
+        changed = self._align_runs([inner[i:i + RUN] for i in range(0, len(inner), RUN)] + outer)
+        changed = self._align_runs([[word] for run in changed for word in run])
+        self._remember([word for run in changed for word in run], np.tile([1, 0, 0, 0], (len(changed), 1)), np.zeros(0, np.int32), [""] * len(changed))
+
+    def _remember(self, words: list[str], facts: np.ndarray, links: np.ndarray, groups: list[str]) -> None:
+        self.places.update(zip(words, itertools.count(len(self.places))))
+        self.kept += sum(map(len, words))
+        self.facts, self.links = np.concatenate([self.facts, facts]), np.concatenate([self.links, links])
+        self.groups += groups
+
+    def _align_runs(self, runs: list[list[str]]) -> list[list[str]]:
+        """Align the words of each run; returns the runs that a tokenizer doesn't give back unchanged."""
+        texts = [" ".join(run) for run in runs]
+        ids_a = [e.ids for e in self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
+        ids_b = self.b.encode(texts, num_threads=1)
+        good = [b"".join(map(self.bytes_a.__getitem__, x)) == b"".join(map(self.bytes_b.__getitem__, y)) == b" " + text.encode()
+                for text, x, y in zip(texts, ids_a, ids_b, strict=True)]
+        words = list(itertools.chain.from_iterable(itertools.compress(runs, good)))
+        if words:
+            a, b = (np.fromiter(itertools.chain.from_iterable(itertools.compress(ids, good)), np.int64) for ids in (ids_a, ids_b))
+            ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+            last_a, last_b = Alignment(ends_a, ends_b).links
+            links = np.searchsorted(self.pairs, a[last_a] * len(self.bytes_b) + b[last_b]).astype(np.int32)
+            ends = np.cumsum([len(word.encode()) + 1 for word in words])
+            tokens_a, tokens_b, bounds = (np.searchsorted(x, ends, "right") for x in (ends_a, ends_b, ends_a[last_a]))
+            counts = [np.diff(x, prepend=0) for x in (tokens_a, tokens_b, bounds)]
+            self._remember(words, np.stack([np.zeros(len(words), np.int64), *counts], 1), links, self._groups(a, b, last_a, last_b, np.concatenate([[0], bounds])))
+        return [run for run, whole in zip(runs, good, strict=True) if not whole]
 
     def _groups(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, bounds: np.ndarray) -> list[str]:
-        """Each piece's groups as ``a1,a2|b1;a3|b2,b3;``."""
+        """Each word's groups as ``a1,a2|b1;a3|b2,b3;``."""
         sign_a, sign_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         sign_a[last_a] = sign_b[last_b] = 1
         # A group's tokens a come after all tokens b of earlier groups, its tokens b after its tokens a.
@@ -184,46 +212,36 @@ class Aligner:
         return ["".join(out[x:y]) for x, y in zip(ends[:-1], ends[1:], strict=True)]
 
     def align(self, texts: list[str | None]) -> dict[str, list]:
-        """Counts, links and groups of each text; long texts are aligned in pieces."""
-        result = {"n_a": [0] * len(texts), "n_b": [0] * len(texts), "links": [[]] * len(texts), "groups": [""] * len(texts)}
-        parts: list[list] = [[] for _ in texts]
-        whole = [bool(text) for text in texts]
-        held: list[tuple[int, str]] = []
-
-        def flush() -> None:
-            facts, links, groups = self.block([piece for _, piece in held])
-            at = 0
-            for (i, _), (good, n_a, n_b, n_links), group in zip(held, facts, groups, strict=True):
-                whole[i] &= good
-                parts[i].append((n_a, n_b, links[at:at + n_links], group))
-                at += n_links
-            held.clear()
-
-        size = 0
-        for i, text in enumerate(texts):
-            for piece in pieces_of(text) if text else ():
-                held.append((i, piece))
-                size += len(piece)
-                if size > BLOCK:
-                    flush()
-                    size = 0
-        if held:
-            flush()
-        for i, found in enumerate(parts):
-            if whole[i]:
-                n_a, n_b, links, groups = zip(*found, strict=True)
-                result["n_a"][i], result["n_b"][i] = sum(n_a), sum(n_b)
-                result["links"][i], result["groups"][i] = np.concatenate(links), "".join(groups)[:-1]
-        return result
-
-
-def pieces_of(text: str, size: int = BLOCK) -> Iterator[str]:
-    """A text in pieces of ``size`` characters or little more, cut at single spaces, which are left out."""
-    start = 0
+        """Counts, links and groups of each text."""
+        if self.kept > KEPT:
+            self._forget()
+        words = [pieces_of(text) if text else [] for text in texts]
+        new = [word for word in dict.fromkeys(itertools.chain.from_iterable(words)) if word not in self.places]
+        for start, end in _runs([len(word) for word in new], BLOCK):
+            self._learn(new[start:end])
+        bounds = np.cumsum([0, *map(len, words)])
+        at = np.fromiter(map(self.places.__getitem__, itertools.chain.from_iterable(words)), np.int64, bounds[-1])
+        totals = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self.facts[at], axis=0)])[bounds]
+        bad, n_a, n_b, _ = np.diff(totals, axis=0).T
+        # The links of all words in a row.
+        sizes = self.facts[at, 3]
+        first = (np.cumsum(self.facts[:, 3]) - self.facts[:, 3])[at]
+        links = self.links[np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(totals[-1, 3])]
+        places, whole = at.tolist(), bad == 0
+        return {"n_a": np.where(whole, n_a, 0).tolist(), "n_b": np.where(whole, n_b, 0).tolist(),
+                "links": [links[x:y] if good else [] for good, x, y in zip(whole, totals[:-1, 3], totals[1:, 3], strict=True)],
+                "groups": ["".join(map(self.groups.__getitem__, places[x:y]))[:-1] if good else "" for good, x, y in zip(whole, bounds[:-1], bounds[1:], strict=True)]}
+
+
+def pieces_of(text: str, size: int = 0) -> list[str]:
+    """A text cut at single spaces, which are left out, into words or into pieces of little more than ``size`` characters."""
+    if not size:
+        return CUT.split(text)
+    pieces, start = [], 0
     while gap := CUT.search(text, start + size):
-        yield text[start:gap.start()]
+        pieces.append(text[start:gap.start()])
         start = gap.end()
-    yield text[start:]
+    return [*pieces, text[start:]]
 
 
 @functools.lru_cache(1)
@@ -258,9 +276,9 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, tex
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for start, end in _runs([len(t or "") for t in texts]):
-                found = aligner(definition, model).align(texts[start:end])
+            texts = batch.column("text")
+            for start, end in _runs(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+                found = aligner(definition, model).align(texts.slice(start, end - start).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc").slice(start, end - start), pa.array(found["n_a"], pa.int64()), pa.array(found["n_b"], pa.int64()),
                      pa.array(found["links"], pa.list_(pa.int32())), pa.array(found["groups"], pa.string())], ["doc", *found])

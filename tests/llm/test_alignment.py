@@ -70,6 +70,22 @@ def test_alignment_and_counts(spark, paths, monkeypatch, block):
         assert row.n_best == sum(counts[x] == best[x[1]] for x in links)
 
 
+def test_known_words_are_not_tokenised_again(paths, monkeypatch):
+    """Made-up words; one holds the sign that stands for a space."""
+    definition, model = open(paths[0], encoding="utf-8").read(), open(paths[1], "rb").read()
+    aligner, seen = alignment.Aligner(definition, model), []
+    encode = aligner.b.encode
+    monkeypatch.setattr(aligner.b, "encode", lambda texts, **options: seen.extend(texts) or encode(texts, **options))
+    texts = ["the cat saw the other cat ", "other the saw", "an ▁ odd cat"]
+    first = aligner.align(texts * 50)
+    assert sum(map(len, seen)) < 2 * sum(map(len, texts))
+    seen.clear()
+    again = aligner.align(texts)
+    assert not seen and again["groups"] == first["groups"][:3] == [row[3] for row in expected(paths, texts)]
+    monkeypatch.setattr(alignment, "KEPT", 0)   # all words are forgotten between calls
+    assert aligner.align(texts)["groups"] == again["groups"] and seen
+
+
 def test_no_documents(spark, paths):
     assert alignment.score_links(alignment.align_tokens(spark.createDataFrame([], "doc_id long, text string"), *paths), *paths).count() == 0
 
