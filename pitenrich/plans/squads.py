@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitenrich.operators import changelog, keyed_scan
+from pitenrich.operators.asof import asof_join
 from pitenrich.operators.roles import split_roles
-from pitenrich.plans.enrichment import enrich_legs
 from pitenrich.schemas import HOME
 from pitenrich.sources import tables
 
@@ -56,14 +56,16 @@ def stake_around_squad_changes(bets: DataFrame, versions: DataFrame, width_us: i
 def player_exposure(bets: DataFrame, versions: DataFrame, **scan_options) -> DataFrame:
     """Stake on the matches of every player while in a team's squad, and how much of it was against that team.
 
-    Legs are added up by team version before the squads are opened, so the work
+    Legs are added up by team version before the squads are looked up, so the work
     grows with the versions and their players, not with bets times players.
     """
-    legs = enrich_legs(split_roles(tables.distinct_occurrences(bets)), versions, **scan_options).filter(F.col("version").isNotNull())
+    legs = asof_join(split_roles(tables.distinct_occurrences(bets)), versions, left_key="participantId", left_time="ts", payload=[], **scan_options).filter(
+        F.col("version").isNotNull())
     against = F.coalesce(F.col("outcome") == F.when(F.col("visitingCondition") == HOME, "2").otherwise("1"), F.lit(False))
     stake = F.col("stake").try_cast(STAKE)
+    squads = tables.distinct_versions(versions).select(F.col("id").alias("participantId"), F.col("seq").alias("version_seq"), "players")
     by_version = legs.groupBy("participantId", "version.version_seq").agg(
-        F.first("version.players").alias("players"), F.count("*").alias("legs"), F.sum(stake).alias("stake"), F.sum(F.when(against, stake)).alias("against"))
+        F.count("*").alias("legs"), F.sum(stake).alias("stake"), F.sum(F.when(against, stake)).alias("against")).join(squads, ["participantId", "version_seq"])
     total = lambda column: F.coalesce(F.sum(column).cast("double"), F.lit(0.0))
     return by_version.select(F.explode(changelog.squad_set(F.col("players"))).alias("player"), F.col("participantId").alias("team_id"), "legs", "stake", "against").groupBy(
         "player", "team_id").agg(F.sum("legs").alias("legs"), total("stake").alias("stake"), total("against").alias("stake_against"))

@@ -38,6 +38,13 @@ def test_sums_stay_exact_after_large_stakes(spark):
     assert [tuple(r)[3:] for r in row] == [(1, 0.01, 1, 0.02)]
 
 
+def test_legs_are_added_up_without_their_squads(spark, sf0001, capsys):
+    """With a list of players beside them, the legs of a task would have to be sorted first."""
+    squads.player_exposure(tables.wagers(spark, sf0001), tables.team_versions(spark, sf0001)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate(keys=[participantId" in plan and "SortAggregate(key=[participantId" not in plan
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_empty_tables(spark, report):
     assert report(spark.createDataFrame([], schemas.WAGER_HISTORY), spark.createDataFrame([], schemas.TEAM_HISTORY)).count() == 0
