@@ -7,6 +7,10 @@ The language with the lowest cross-entropy per character wins. How far ahead it
 is becomes a score from 0 to 1. A text that fits its language worse than nearly
 all labelled texts fit a model that has not seen them is marked ``unsure``.
 
+Every n-gram counts, however many there are. What a text costs is a sum over its
+n-grams, so a model too large for one task is split into parts that each price the
+n-grams with some of the letters in last place but one.
+
 Null texts and texts without letters are ``und`` with score 0.
 """
 
@@ -17,16 +21,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitenrich.session import scratch_dir
 
 ORDER = 4
 DISCOUNT = 0.75
-MIN_COUNT = 3           # rarer n-grams of a language with many are left to shorter contexts
-MANY = 50_000           # so many n-grams a language keeps however rare they are
-MAX_NGRAMS = 2_000_000  # entries of the model that every task gets, in equal parts for each language
+PART = 4_000_000        # n-grams times languages that a task holds at once, unless one letter has more
+LETTERS = 1 << 16
 BLOCK = 1_000_000       # characters handled at once
 CERTAIN = 50            # characters' worth of evidence that the score counts at most
 HELD_OUT = 8            # one of so many labelled texts tells what unseen texts cost
@@ -87,54 +90,66 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 class Model(NamedTuple):
-    """Per order the sorted n-grams; beside them log probabilities, and log weights of shorter contexts.
-
-    ``limits`` has for each language the nats per character above which a text is unsure.
-    """
+    """Per order the sorted n-grams with log probabilities, and the contexts with log weights of shorter ones."""
 
     languages: list[str]
     keys: list[np.ndarray]
     logs: list[np.ndarray]
+    contexts: list[np.ndarray]
     backoffs: list[np.ndarray]
-    limits: np.ndarray | None = None
 
-    def cross_entropies(self, text: str) -> tuple[np.ndarray, int]:
-        """Nats per character for each language, and the number of characters."""
+    def costs(self, text: str, first: int = 0, end: int = LETTERS) -> tuple[np.ndarray, int]:
+        """Nats for each language of the n-grams whose last letter but one is in the range, and the number of all."""
         total, size = np.zeros(len(self.languages)), 0
         for start in range(0, len(text), BLOCK):
             codes = np.concatenate([np.ones(ORDER - 2, np.uint64), symbols(text[start:start + BLOCK])])
             longest, count = np.unique(grams(codes, ORDER), return_counts=True)
-            total -= count @ self._log_probability(longest)
             size += int(count.sum())
-        return total / max(size, 1), size
+            if end - first < LETTERS:
+                letter = _before_last(longest)
+                own = (letter >= first) & (letter < end)
+                longest, count = longest[own], count[own]
+            total -= count @ self._log_probability(longest)
+        return total, size
 
     def _log_probability(self, wanted: np.ndarray) -> np.ndarray:
         """From the longest known end of each n-gram, less the weights of the contexts passed over."""
         result, open_ = np.zeros((len(wanted), len(self.languages))), np.arange(len(wanted))
         for order in range(ORDER, 0, -1):
             ends = wanted[open_] & np.uint64((1 << 16 * order) - 1)
-            at = np.minimum(np.searchsorted(self.keys[order], ends), len(self.keys[order]) - 1)
-            known = self.keys[order][at] == ends
+            at, known = _find(self.keys[order], ends)
             result[open_[known]] += self.logs[order][at[known]]
             open_, ends = open_[~known], ends[~known]
-            context = ends >> np.uint64(16)
-            at = np.minimum(np.searchsorted(self.keys[order - 1], context), len(self.keys[order - 1]) - 1)
-            seen = self.keys[order - 1][at] == context
+            at, seen = _find(self.contexts[order - 1], ends >> np.uint64(16))
             result[open_[seen]] += self.backoffs[order - 1][at[seen]]
         result[open_] += self.logs[0][0]
         return result
 
 
-def kneser_ney(languages: list[str], found: np.ndarray, counts: np.ndarray) -> Model:
-    """The model for sorted n-grams of the full order and their counts, one column per language."""
-    keys, logs, backoffs = [None] * (ORDER + 1), [None] * (ORDER + 1), [None] * (ORDER + 1)
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each number is among sorted ones, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _before_last(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(16)) & np.uint64(LETTERS - 1)
+
+
+def kneser_ney(languages: list[str], found: np.ndarray, counts: np.ndarray, letters: tuple[np.ndarray, np.ndarray] | None = None) -> Model:
+    """The model for sorted n-grams of the full order and their counts, one column per language.
+
+    All n-grams with the same last letter but one must be there. If others are missing,
+    ``letters`` has every letter and how many different ones come before it.
+    """
+    keys, logs, contexts, backoffs = [None] * (ORDER + 1), [None] * (ORDER + 1), [None] * ORDER, [None] * ORDER
     tables = {ORDER: (found, counts.astype(float))}
     for order in range(ORDER - 1, -1, -1):  # a shorter n-gram counts the different symbols that come before it
         longer, count = tables[order + 1]
         ends, where = np.unique(longer & np.uint64((1 << 16 * order) - 1), return_inverse=True)
         before = np.zeros((len(ends), len(languages)))
         np.add.at(before, where, count > 0)
-        tables[order] = (ends, before)
+        tables[order] = letters if order == 1 and letters else (ends, before)
     size = max(len(tables[1][0]), 1)
     keys[0], logs[0] = np.zeros(1, np.uint64), np.full((1, len(languages)), -np.log(size))
     for order in range(1, ORDER + 1):
@@ -148,47 +163,101 @@ def kneser_ney(languages: list[str], found: np.ndarray, counts: np.ndarray) -> M
         lower = np.exp(logs[order - 1][shorter])
         keys[order] = own
         logs[order] = np.log(np.maximum(count - DISCOUNT, 0) / np.maximum(total[where], 1) + weight[where] * lower)
-        passed = np.zeros((len(keys[order - 1]), len(languages)))  # contexts that nothing followed cost nothing
-        at = np.minimum(np.searchsorted(keys[order - 1], context), len(passed) - 1)
-        same = keys[order - 1][at] == context
-        passed[at[same]] = np.log(weight[same])
-        backoffs[order - 1] = passed
-    return Model(languages, keys, logs, backoffs)
+        contexts[order - 1], backoffs[order - 1] = context, np.log(weight)
+    return Model(languages, keys, logs, contexts, backoffs)
 
 
-def _limits(held_out: DataFrame, model: Model) -> np.ndarray:
-    """What texts that the model has not seen cost at most, but for a few, by language."""
-    @F.pandas_udf("double")
-    def cost(langs: pd.Series, texts: pd.Series) -> pd.Series:
-        known = {lang: i for i, lang in enumerate(model.languages)}
-        return pd.Series([model.cross_entropies(text)[0][known[lang]] if lang in known and any(map(str.isalpha, text)) else None
-                          for lang, text in zip(langs, texts, strict=True)], dtype=float)
+def _letter() -> Column:
+    """The last letter but one of the n-grams in column ``gram``."""
+    return F.shiftright("gram", 16).bitwiseAND(F.lit(LETTERS - 1))
 
-    costs = held_out.select("lang", cost("lang", "text").alias("cost")).filter("cost is not null")
+
+class Languages(NamedTuple):
+    """What was learned: the counts of all n-grams by language, and where the parts of the model begin.
+
+    ``limits`` has for each language the nats per character above which a text is unsure.
+    """
+
+    names: list[str]
+    counts: DataFrame
+    letters: tuple[np.ndarray, np.ndarray]
+    bounds: list[int]
+    limits: list[float] | None = None
+
+    def part(self, number: int) -> Model:
+        first, end = self.bounds[number:number + 2]
+        rows = self.counts.filter(_letter().between(first, end - 1)).toPandas()
+        return kneser_ney(self.names, *_table(self.names, rows), self.letters)
+
+
+def _table(names: list[str], rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of some rows, sorted, and their counts by language."""
+    found, where = np.unique(rows["gram"].to_numpy().view(np.uint64), return_inverse=True)
+    table = np.zeros((len(found), len(names)))
+    table[where, np.searchsorted(names, rows["lang"])] = rows["count"]
+    return found, table
+
+
+def _learned(counts: DataFrame, part: int) -> Languages | None:
+    """Cut the n-grams into parts; the driver gets numbers by letter only."""
+    pairs = counts.select("lang", F.col("gram").bitwiseAND(F.lit((1 << 32) - 1)).alias("pair")).distinct()
+    letters = pairs.groupBy("lang", F.col("pair").bitwiseAND(F.lit(LETTERS - 1)).alias("gram")).agg(F.count("*").alias("count")).toPandas()
+    if letters.empty:
+        return None
+    names = sorted(letters["lang"].unique())
+    sizes = counts.select("gram").distinct().groupBy(_letter().alias("letter")).agg(F.count("*").alias("n")).orderBy("letter").collect()
+    bounds, size = [0], 0
+    for letter, n in sizes:
+        if size and (size + n) * len(names) > part:
+            bounds.append(letter)
+            size = 0
+        size += n
+    return Languages(names, counts, _table(names, letters), [*bounds, LETTERS])
+
+
+def _costed(docs: DataFrame, text: str, model: Languages) -> DataFrame:
+    """Every document row as struct ``doc`` with ``costs``, nats for each language, and ``size`` in characters.
+
+    Both are null for texts that are null or have no letter.
+    """
+    def cost(number: int):
+        part, (first, end) = model.part(number), model.bounds[number:number + 2]
+
+        @F.pandas_udf("costs array<double>, size long")
+        def costs(texts: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame([part.costs(t, first, end) if t is not None and any(map(str.isalpha, t)) else (None, None) for t in texts],
+                                columns=["costs", "size"]).astype({"size": "Int64"})
+        return costs(text)
+
+    if len(model.bounds) == 2:
+        return docs.select(F.struct("*").alias("doc"), cost(0).alias("found")).select("doc", "found.*")
+    path = scratch_dir(docs.sparkSession, "language-costs")
+    for number in range(len(model.bounds) - 1):  # one after the other, so that driver and tasks hold one part at a time
+        docs.select(F.sha2(F.col(text), 256).alias("digest"), cost(number).alias("found")).select("digest", "found.*").filter(
+            "costs is not null").write.parquet(f"{path}/part={number}")
+    each = docs.sparkSession.read.parquet(path).dropDuplicates(["digest", "part"]).select("digest", "size", F.posexplode("costs").alias("at", "cost"))
+    total = each.groupBy("digest", "at").agg(F.sum("cost").alias("cost"), F.first("size").alias("size")).groupBy("digest").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("at", "cost"))), lambda c: c["cost"]).alias("costs"), F.first("size").alias("size"))
+    return docs.select(F.struct("*").alias("doc"), F.sha2(F.col(text), 256).alias("digest")).join(total, "digest", "left").select("doc", "costs", "size")
+
+
+def _limits(held_out: DataFrame, model: Languages) -> dict[str, float]:
+    """What texts that the model has not seen cost at most, but for a few, by language."""
+    own = F.get("costs", F.array_position(F.lit(model.names), F.col("doc.lang")).cast("int") - 1) / F.col("size")
+    costs = _costed(held_out, "text", model).select("doc.lang", own.alias("cost")).filter("cost is not null")
     found = costs.groupBy("lang").agg(F.percentile_approx("cost", USUAL).alias("limit"), F.count("*").alias("n")).collect()
     # Without any such text, what random letters cost.
-    every = np.average([r.limit for r in found], weights=[r.n for r in found]) if found else np.log(len(model.keys[1]) + 1)
+    every = np.average([r.limit for r in found], weights=[r.n for r in found]) if found else np.log(len(model.letters[0]) + 1)
     own = {r.lang: r.limit if r.n >= FEW else max(r.limit, every) for r in found}
-    return np.array([own.get(lang, every) for lang in model.languages])
+    return {lang: float(own.get(lang, every)) for lang in model.names}
 
 
-def _least_counts(counts: DataFrame, min_count: int) -> DataFrame:
-    """For each language how often an n-gram must occur to be in the model; its commonest ones always are."""
-    sizes = counts.groupBy("lang", "count").agg(F.count("*").alias("n"))
-    share = MAX_NGRAMS // max(sizes.select("lang").distinct().count(), 1)
-    # One row for each different count of a language.
-    commonest = Window.partitionBy("lang").orderBy(F.desc("count"))
-    fits = F.sum("n").over(commonest) <= F.when(F.col("count") < min_count, min(MANY, share)).otherwise(share)
-    return sizes.withColumn("fits", fits | (F.row_number().over(commonest) == 1)).filter("fits").groupBy("lang").agg(F.min("count").alias("least"))
-
-
-def train(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT) -> Model | None:
+def train(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = 1, part: int = PART) -> Languages | None:
     """Fit the models on all documents that have a text and a language; None if there are none.
 
-    Counting runs in Spark over whole texts. The driver gets distinct n-grams
-    only, about ``MAX_NGRAMS`` at most: of each language the most frequent ones, so
-    that every language is learned, however rare. The limits for being sure come
-    from a second model that lacks a part of the texts.
+    Counting runs in Spark over whole texts. n-grams seen less than ``min_count`` times
+    are left to shorter contexts; by default there are none. The limits for being sure
+    come from a second model that lacks a part of the texts.
     """
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).filter("lang is not null and text is not null").withColumn(
         "held_out", F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0)  # copies of a text stay together
@@ -197,38 +266,22 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: in
     path = scratch_dir(docs.sparkSession, "n-grams")
     counts.write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)
-    top = counts.join(F.broadcast(_least_counts(counts, min_count)), "lang").filter("count >= least").toPandas()
-    if top.empty:
+    model = _learned(counts.filter(F.col("count") >= min_count).select("lang", "gram", "count"), part)
+    if model is None:
         return None
-
-    def fit(rows: pd.DataFrame, column: str) -> Model:
-        languages = sorted(rows["lang"].unique())
-        found, where = np.unique(rows["gram"].to_numpy().view(np.uint64), return_inverse=True)
-        table = np.zeros((len(found), len(languages)))
-        table[where, np.searchsorted(languages, rows["lang"])] = rows[column]
-        return kneser_ney(languages, found, table)
-
-    model, part = fit(top, "count"), top[top["fitted"] >= top["least"]]
-    limits = {} if part.empty else dict(zip((unseen := fit(part, "fitted")).languages, _limits(labelled.filter("held_out"), unseen), strict=True))
-    most = max(limits.values(), default=np.log(len(model.keys[1]) + 1))
-    return model._replace(limits=np.array([limits.get(lang, most) for lang in model.languages]))
+    unseen = _learned(counts.filter(F.col("fitted") >= min_count).select("lang", "gram", F.col("fitted").alias("count")), part)
+    limits = _limits(labelled.filter("held_out"), unseen) if unseen else {}
+    most = max(limits.values(), default=float(np.log(len(model.letters[0]) + 1)))
+    return model._replace(limits=[limits.get(name, most) for name in model.names])
 
 
-def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: Languages | None, text: str = "text") -> DataFrame:
     """Every document row as struct ``doc`` with ``lang_pred``, ``score`` and ``unsure``."""
-    schema = "lang_pred string, score double, unsure boolean"
-    nothing = ("und", 0.0, True)
-
-    def predict(value: str | None):
-        if model is None or value is None or not (symbols(value[:BLOCK]) != 1).any() and not any(c.isalpha() for c in value[BLOCK:]):
-            return nothing
-        costs, size = model.cross_entropies(value)
-        chances = np.exp((costs.min() - costs) * min(size, CERTAIN))
-        best = int(costs.argmin())
-        return model.languages[best], float(1 / chances.sum()), bool(costs[best] > model.limits[best])
-
-    @F.pandas_udf(schema)
-    def predicted(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([predict(t) for t in texts], columns=["lang_pred", "score", "unsure"])
-
-    return docs.select(F.struct("*").alias("doc"), predicted(text).alias("found")).select("doc", "found.*")
+    if model is None:
+        return docs.select(F.struct("*").alias("doc"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("unsure"))
+    costs = _costed(docs, text, model).withColumn("costs", F.transform("costs", lambda c: c / F.col("size"))).withColumn("least", F.array_min("costs"))
+    evidence = F.least("size", F.lit(CERTAIN))
+    chances = F.aggregate("costs", F.lit(0.0), lambda total, c: total + F.exp((F.col("least") - c) * evidence))
+    best = F.array_position("costs", F.col("least")).cast("int") - 1
+    return costs.select("doc", F.coalesce(F.get(F.lit(model.names), best), F.lit("und")).alias("lang_pred"), F.coalesce(1 / chances, F.lit(0.0)).alias("score"),
+                        F.coalesce(F.col("least") > F.get(F.lit(model.limits), best), F.lit(True)).alias("unsure"))

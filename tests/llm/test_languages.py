@@ -57,3 +57,17 @@ def test_rare_languages_are_learned(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = lg.identify(docs, lg.train(docs)).collect()
     assert all(r.lang_pred == r.doc["lang"] for r in got)
+
+
+def test_a_model_in_parts_gives_the_same_answers(spark):
+    """Made-up sentences; the rare n-grams of every language must be in the model, however small its parts."""
+    texts = {"en": "the quick brown fox jumps over the lazy dog", "fi": "törkylempijävongahdus on pitkä sana", "fr": "portez ce vieux whisky au juge blond"}
+    docs = spark.createDataFrame([(i, f"{t} {t[i:]}", lang) for i in range(12) for lang, t in texts.items()] + [(99, None, "en"), (98, "12", "en")],
+                                 "doc_id long, text string, lang string")
+    whole, parts = lg.train(docs), lg.train(docs, part=400)
+    assert len(whole.bounds) == 2 and len(parts.bounds) > 3
+    seen = {g for t in docs.filter("text is not null").toPandas()["text"] for g in lg.grams(np.concatenate([np.ones(lg.ORDER - 2, np.uint64), lg.symbols(t)]), lg.ORDER)}
+    assert set(whole.part(0).keys[lg.ORDER]) == seen == {g for i in range(len(parts.bounds) - 1) for g in parts.part(i).keys[lg.ORDER]}
+    new = docs.unionByName(spark.createDataFrame([(100, "a żółw and 東京 jump", None)], docs.schema))
+    answers = [sorted((r.doc["doc_id"], r.doc["text"] or "", r.lang_pred, round(r.score, 9), r.unsure) for r in lg.identify(new, m).collect()) for m in (whole, parts)]
+    assert answers[0] == answers[1] and len(answers[0]) == new.count()
