@@ -201,9 +201,9 @@ class LegEnrichment:
     """``foreachBatch`` handler enriching legs of the typed bet history.
 
     The batch holds wagers and team versions tagged by ``_src``. The sink is
-    keyed by leg and holds every leg, matched or not; with ``reasons`` each
-    unmatched leg also carries why (no team id, unknown team, or before the
-    team's first version), and every stored leg of a team that received any
+    keyed by leg and holds every leg, matched or not. With ``reasons`` the alert
+    feed counts unmatched legs by why they are (no team id, unknown team, or before
+    the team's first version), and every stored leg of a team that received its first
     version is re-evaluated, since its reason can change.
     """
 
@@ -234,17 +234,26 @@ class LegEnrichment:
 
         Only legs written by this batch can change a count, so only their
         windows are re-read; a window and reason whose count drops to zero is
-        deleted from the feed.
+        deleted from the feed. Team data stays where it is: only what tells a
+        leg's state is read, and only unmatched legs are looked up among the teams.
         """
         touched = self.sink.read_batch(spark, batch_id).select(
             ten_minute_start(F.col("ts")).alias("window_start")).distinct()
         recent = (self.sink.read_all(spark, upto=batch_id)
+                  .select(*LEG_KEY, "participantId", "ts", "matched", BATCH)
                   .withColumn("_w", ten_minute_start(F.col("ts")))
                   .join(touched, F.col("_w") == touched["window_start"], "left_semi")
                   .drop("_w"))
         current = self.sink.resolve(recent).filter(~F.col("matched"))
-        counts = current.groupBy(ten_minute_start(F.col("ts")).alias("window_start"), "reason").agg(
-            F.count(F.lit(1)).alias("legs"))
+        known = self.teams.read_all(spark, upto=batch_id).filter(F.col("id").isNotNull()).select(
+            F.col("id").alias("_known")).distinct()
+        reason = (F.when(F.col("participantId").isNull(), F.lit("no_team_id"))
+                  .when(F.col("_known").isNull(), F.lit("unknown_team"))
+                  .otherwise(F.lit("before_first_version")))
+        counts = current.groupBy("participantId", ten_minute_start(F.col("ts")).alias("window_start")).agg(
+            F.count(F.lit(1)).alias("legs")).join(
+            known, F.col("participantId") == F.col("_known"), "left").withColumn("reason", reason)
+        counts = counts.groupBy("window_start", "reason").agg(F.sum("legs").alias("legs"))
         grid = touched.select("window_start", F.explode(F.array(*[F.lit(r) for r in REASONS]))
                               .alias("reason"))
         feed = grid.join(counts, ["window_start", "reason"], "left").select(
@@ -305,13 +314,7 @@ class LegEnrichment:
             v.getField("version_ts").alias("version_ts"),
             v.getField("version_seq").alias("version_seq")]
         if self.reasons:
-            known = all_teams.filter(F.col("id").isNotNull()).select(
-                F.col("id").alias("_known")).distinct()
-            out = out.join(known, out["participantId"] == known["_known"], "left")
-            cols += ["ts", F.when(v.isNotNull(), F.lit(None).cast("string"))
-                     .when(F.col("participantId").isNull(), F.lit("no_team_id"))
-                     .when(F.col("_known").isNull(), F.lit("unknown_team"))
-                     .otherwise(F.lit("before_first_version")).alias("reason")]
+            cols.append("ts")
         self.sink.write(out.select(*cols), batch_id)
         legs.unpersist()
 

@@ -185,3 +185,13 @@ def test_compacted_stores_give_the_same_results(spark, sf0001, tmp_path):
     assert got == want, diff(got, want)
     feed = rows_of_spark(handler.alert_feed(spark))
     assert feed == rows_of_duck(duck(sf0001), reference_sql("unmatched_leg_windows"))
+
+
+def test_alerts_are_recounted_without_team_data(spark, sf0001, tmp_path, monkeypatch):
+    from pitenrich.streaming.enrich import LegEnrichment
+    handler = LegEnrichment(str(tmp_path / "job"), reasons=True)
+    read, resolve = [], handler.sink.resolve
+    monkeypatch.setattr(handler.sink, "resolve", lambda rows: read.append(set(rows.columns)) or resolve(rows))
+    jobs.run_until_consumed(jobs._history_streams(spark, sf0001), handler, str(tmp_path / "checkpoint"))
+    assert read and not any({"name", "players", "scored", "yellows"} & columns for columns in read)
+    assert rows_of_spark(handler.alert_feed(spark)) == rows_of_duck(duck(sf0001), reference_sql("unmatched_leg_windows"))
