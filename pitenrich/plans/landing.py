@@ -68,6 +68,13 @@ def _version(prefix: str = "") -> Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in ("ts", "seq", *TEAM_FIELDS)])
 
 
+def _kept(rows: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, worked out once and read back."""
+    path = scratch_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def revisions(bets: DataFrame, teams: DataFrame, target_rows: int = keyed_scan.DEFAULT_TARGET_ROWS) -> DataFrame:
     """Every record that was right for a bet at some time after it landed, in order.
 
@@ -77,13 +84,13 @@ def revisions(bets: DataFrame, teams: DataFrame, target_rows: int = keyed_scan.D
     value make no revision.
     """
     legs = split_roles(tables.distinct_occurrences(bets))
-    numbered = numbered_in_order(teams, target_rows).withColumn("landed", F.col("seq"))
+    numbered = _kept(numbered_in_order(teams, target_rows), "numbered-versions").withColumn("landed", F.col("seq"))
     steady, late = numbered.filter("in_order"), numbered.filter("NOT in_order").select("id", "ts", "seq", *TEAM_FIELDS)
     scan = {"payload": ["n", "ts", "seq", *TEAM_FIELDS], "target_rows": target_rows}
     legs = asof_join(legs, steady, left_key="participantId", left_time="ts", out="timed", **scan)
     legs = asof_join(legs, steady, left_key="participantId", left_time="seq", right_time="landed", out="known", **scan)
     number = lambda version: F.coalesce(F.col(f"{version}.n"), F.lit(0))
-    legs = legs.withColumn("n", number("timed")).withColumn("n_known", number("known"))
+    legs = _kept(legs.withColumn("n", number("timed")).withColumn("n_known", number("known")), "placed-legs")
     leg = ["betId", "seq", "visitingCondition", "participantId", "stake", "outcome"]
 
     first = legs.select(*leg, F.col("seq").alias("known_seq"), F.when(F.col("n_known") >= F.col("n"), F.when(F.col("n") > 0, _version("timed."))).otherwise(

@@ -67,3 +67,8 @@ def test_the_last_revision_is_the_enrichment_by_time(spark, sf0001):
 def test_empty_feeds(spark, tmp_path):
     bets, teams = spark.createDataFrame([], schemas.WAGER_HISTORY), spark.createDataFrame([], schemas.TEAM_HISTORY)
     assert landing.late_bet_report(bets, teams).count() == 0 == landing.revisions(bets, teams).count()
+
+
+def test_team_data_is_looked_up_once_for_each_order(spark, sf0001):
+    plan = landing.revisions(*tables.feeds(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [last(") == 1  # the one left places versions out of order
