@@ -171,11 +171,13 @@ class MessageEnrichment:
         affected = old_bets.join(hit.select(*POSITION).distinct(), POSITION, "left_semi")
         redo = new_bets.unionByName(affected).persist()
         try:
+            # Kept, since every pass over the versions asks for them.
             named = redo.select(F.explode(F.array("home.id", "away.id")).alias("_nid")).filter(
-                F.col("_nid").isNotNull())
+                F.col("_nid").isNotNull()).distinct().persist()
             teams = versions_of(self.teams, spark, named, "_nid", upto=batch_id).unionByName(
                 versions_of(self.seed, spark, named, "_nid"))
             self.sink.write(messages.enrich_bet_messages(redo, teams), batch_id)
+            named.unpersist()
         finally:
             redo.unpersist()
         self.bets.maybe_compact(spark, batch_id)
@@ -301,8 +303,9 @@ class LegEnrichment:
                 affected = affected.unionByName(every.join(
                     fresh, F.col("participantId") == F.col("_tid"), "left_semi"))
         legs = split_roles(new_bets).unionByName(affected).dropDuplicates(LEG_KEY).persist()
-        all_teams = versions_of(self.teams, spark, legs.filter(F.col("participantId").isNotNull()),
-                                "participantId", upto=batch_id)
+        # Kept, since every pass over the versions asks for them.
+        named = legs.select("participantId").filter(F.col("participantId").isNotNull()).distinct().persist()
+        all_teams = versions_of(self.teams, spark, named, "participantId", upto=batch_id)
         out = enrichment.enrich_legs(legs, all_teams)
         v = F.col("version")
         cols = [
@@ -316,6 +319,7 @@ class LegEnrichment:
         if self.reasons:
             cols.append("ts")
         self.sink.write(out.select(*cols), batch_id)
+        named.unpersist()
         legs.unpersist()
 
     def output(self, spark) -> DataFrame:

@@ -195,3 +195,13 @@ def test_alerts_are_recounted_without_team_data(spark, sf0001, tmp_path, monkeyp
     jobs.run_until_consumed(jobs._history_streams(spark, sf0001), handler, str(tmp_path / "checkpoint"))
     assert read and not any({"name", "players", "scored", "yellows"} & columns for columns in read)
     assert rows_of_spark(handler.alert_feed(spark)) == rows_of_duck(duck(sf0001), reference_sql("unmatched_leg_windows"))
+
+
+def test_teams_of_a_batch_are_listed_once(spark, sf0001, tmp_path, monkeypatch):
+    from pitenrich.streaming import enrich
+    asked, versions_of = [], enrich.versions_of
+    monkeypatch.setattr(enrich, "versions_of", lambda store, spark, ids, *more, **options: asked.append(ids.is_cached) or versions_of(
+        store, spark, ids, *more, **options))
+    handler = enrich.LegEnrichment(str(tmp_path / "job"))
+    jobs.run_until_consumed(jobs._history_streams(spark, sf0001), handler, str(tmp_path / "checkpoint"))
+    assert asked == [True] and handler.output(spark).count() > 0
