@@ -23,7 +23,9 @@ range of the ordering position (event time or landing order):
    data), unions the seed in front of its bucket and runs the real window
    over ``(key, bucket)``.
 
-Every row goes through exactly one shuffle keyed by ``(key, bucket)``. Only rows
+Every row goes through exactly one shuffle keyed by ``(key, bucket)``. Its tasks are
+chosen by rows, not by Spark from compressed bytes: narrow rows compress so well that
+one task would get millions of them to sort. Only rows
 of hot keys that carry a value are read again for the seeds: in an as-of join
 these are versions, never facts.
 """
@@ -55,6 +57,19 @@ class BucketPlan:
     hot: DataFrame | None = None  # columns _hk, _edges and _coarse (hot mode)
     lo: int = 0  # uniform mode origin
     width: int = 1  # uniform mode width
+    tasks: int = 1  # that share the scan, each with about as many rows as a bucket may hold
+
+    def spread(self, df: DataFrame, key: str) -> DataFrame:
+        """Deal rows with a bucket to the tasks of a scan; a scan of few rows is left to Spark.
+
+        The session's number of shuffle partitions is the limit, since more of them
+        would make Spark hold back what it writes to them.
+        """
+        if self.tasks == 1:
+            return df
+        spark = df.sparkSession
+        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(min(most, max(self.tasks, spark.sparkContext.defaultParallelism)), key, BUCKET)
 
     def assign(self, df: DataFrame, key: str, pos: Column) -> DataFrame:
         """Add the ``_bucket`` column to ``df`` (rows keyed by ``key``)."""
@@ -86,17 +101,19 @@ def plan_buckets(parts: list[tuple[DataFrame, str, Column]],
     spark = parts[0][0].sparkSession
     sample = None
     for df, key, pos in parts:
-        s = df.select(F.col(key).alias("_hk"), pos.cast("long").alias("_p")).filter(
-            F.col("_hk").isNotNull())
+        s = df.select(F.col(key).alias("_hk"), pos.cast("long").alias("_p"))
         sample = s if sample is None else sample.unionByName(s)
     stats = sample.groupBy("_hk").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_p").alias("_lo"), F.max("_p").alias("_hi"))
-    hot = stats.filter(F.col("_n") > F.lit(target_rows))
+    # Null stands for all other keys and for rows without one; it comes first.
+    sizes = stats.groupBy(F.when(F.col("_n") > F.lit(target_rows), F.col("_hk")).alias("_hk")).agg(F.sum("_n").alias("_n"))
     # At most total_rows / target_rows keys can be hot; fetch one more than the
     # broadcast limit to learn whether the list fits.
-    rows = hot.limit(max_hot_keys + 1).collect()
+    rows = sizes.orderBy(F.col("_hk").isNotNull()).limit(max_hot_keys + 2).collect()
+    tasks = max(1, -(-sum(int(r["_n"]) for r in rows) // target_rows))
+    rows = [r for r in rows if r["_hk"] is not None]
     if not rows:
-        return BucketPlan("single")
+        return BucketPlan("single", tasks=tasks)
     if len(rows) <= max_hot_keys:
         key_type = sample.schema["_hk"].dataType
         counts = spark.createDataFrame([(r["_hk"], -(-int(r["_n"]) // target_rows)) for r in rows], T.StructType(
@@ -108,13 +125,13 @@ def plan_buckets(parts: list[tuple[DataFrame, str, Column]],
         edges = F.transform(F.sequence(F.lit(1).cast("long"), F.col("_parts") - 1), lambda i: F.get("_q", F.round(i * most / F.col("_parts")).cast("int") - 1))
         found = (sample.join(F.broadcast(counts.select("_hk")), "_hk", "left_semi").groupBy("_hk").agg(quantiles)
                  .join(F.broadcast(counts), "_hk").select("_hk", edges.alias("_edges")).collect())
-        return BucketPlan("hot", hot=spark.createDataFrame(
+        return BucketPlan("hot", tasks=tasks, hot=spark.createDataFrame(
             [(r["_hk"], r["_edges"], r["_edges"][EDGE_STEP - 1::EDGE_STEP]) for r in found],
             T.StructType([T.StructField("_hk", key_type), T.StructField("_edges", T.ArrayType(T.LongType())), T.StructField("_coarse", T.ArrayType(T.LongType()))])))
-    g = stats.agg(F.max("_n").alias("n"), F.min("_lo").alias("lo"),
-                  F.max("_hi").alias("hi")).first()
+    g = stats.filter(F.col("_hk").isNotNull()).agg(
+        F.max("_n").alias("n"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
     width = max(1, -(-(int(g["hi"]) - int(g["lo"]) + 1) * target_rows // int(g["n"])))
-    return BucketPlan("uniform", lo=int(g["lo"]), width=width)
+    return BucketPlan("uniform", lo=int(g["lo"]), width=width, tasks=tasks)
 
 
 def keyed_running(df: DataFrame, key: str, order: list[str], value: str, out: str,
@@ -145,7 +162,7 @@ def keyed_running(df: DataFrame, key: str, order: list[str], value: str, out: st
     if plan is not None and plan.mode == "single":
         w = Window.partitionBy(key, bucket).orderBy(*ocols).rowsBetween(
             Window.unboundedPreceding, frame_end)
-        return df.withColumn(out, _running(how, value, w))
+        return plan.spread(df, key).withColumn(out, _running(how, value, w))
 
     hot = plan is not None and plan.mode == "hot"
     vals = df.filter(F.col(value).isNotNull())
@@ -180,6 +197,8 @@ def keyed_running(df: DataFrame, key: str, order: list[str], value: str, out: st
 
     body = df.withColumn("_src", F.lit(1))
     both = body.unionByName(seeds, allowMissingColumns=True)
+    if plan is not None:
+        both = plan.spread(both, key)
     w = Window.partitionBy(key, bucket).orderBy(F.col("_src"), *ocols).rowsBetween(
         Window.unboundedPreceding, frame_end)
     return both.withColumn(out, _running(how, value, w)).filter(F.col("_src") == 1).drop("_src")

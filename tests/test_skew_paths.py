@@ -104,3 +104,14 @@ def test_legs_are_shuffled_before_they_are_sorted_for_the_merge(spark, sf0001):
         merge_roles(legs, ["betId", "seq"], F.struct("participantId")).explain()
     plan = out.getvalue()
     assert plan.count("Exchange") == 1 and plan.rindex("Sort") < plan.index("Exchange")
+
+
+def test_a_scan_is_dealt_to_tasks_by_its_rows(spark):
+    """Made-up rows that compress to next to nothing; by their bytes one task would sort them all."""
+    at = F.col("id")
+    df = spark.range(20_000).select((at % 50).cast("string").alias("k"), at.alias("at"), F.lit(1).cast("long").alias("one"))
+    plan = keyed_scan.plan_buckets([(df, "k", F.col("at"))], target_rows=1000)
+    assert plan.mode == "single"
+    scanned = keyed_scan.keyed_running(plan.assign(df, "k", F.col("at")), "k", ["at"], "one", "n", how="sum", plan=plan)
+    sizes = [r["count"] for r in scanned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) <= 20_000 / 2
