@@ -116,7 +116,8 @@ class KeyedLog:
     def resolve(self, df: DataFrame) -> DataFrame:
         """Latest row per key of rows read with ``read_all`` (possibly filtered first)."""
         values = [c for c in df.columns if c not in self.keys and c != BATCH]
-        latest = df.groupBy(*self.keys).agg(
+        # Few keys repeat within a file, so sorting its rows before the shuffle would merge next to none.
+        latest = df.repartition(*self.keys).groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
         out = latest.select(*self.keys, *[F.col("_row").getField(c).alias(c) for c in values])
         if DELETED in values:

@@ -152,3 +152,16 @@ def test_golden_scenario_through_the_streaming_job(spark, tmp_path):
     assert len(out) == 1
     assert (out[0].topic, out[0].partition, out[0].offset) == ("inbound-football-bets", 0, 7)
     assert json.loads(out[0].value) == GOLDEN_OUT
+
+
+def test_a_keyed_table_is_shuffled_before_it_is_sorted(spark, tmp_path):
+    """A task that reads a large file does not have to sort all of it."""
+    import contextlib
+    import io
+    log = KeyedLog(str(tmp_path), ["id"])
+    log.write(spark.createDataFrame([(1, "a")], "id long, name string"), 0)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        log.view(spark).explain()
+    plan = out.getvalue()
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort") < plan.index("Exchange")
