@@ -16,8 +16,8 @@ bytes of the text. A null text is treated as empty and has no tokens.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,13 +45,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class _Pieces(dict):
-    """Ids of each pre-token, encoded when first asked for."""
+    """Ids of each pre-token as 32-bit numbers in one byte string, encoded when first asked for."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self[piece] = tuple(self.encoding.encode_ordinary(piece))
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = array("i", self.encoding.encode_ordinary(piece)).tobytes()
         return ids
 
 
@@ -70,9 +70,9 @@ def _encoder(ranks: dict[bytes, int]):
                 found = PRE_TOKEN.findall(text)
                 if context.as_py():  # the last pre-token is the next segment's first
                     found.pop()
-                values.append(np.fromiter(chain.from_iterable(map(pieces.__getitem__, found)), np.int32))
-                ends.append(ends[-1] + len(values[-1]))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values or [np.empty(0, np.int32)])))
+                values.append(b"".join(map(pieces.__getitem__, found)))
+                ends.append(ends[-1] + len(values[-1]) // 4)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(values), np.int32)))
 
     return encode
 

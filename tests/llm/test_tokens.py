@@ -70,3 +70,16 @@ def test_digests(spark):
     sha = lambda b: hashlib.sha256(b).hexdigest()
     assert got[2] == (0, sha(b""), sha(b"")) and got[1][2] == sha(b"It's a test") and got[1][0] == 4
     assert byte_tokens(docs.limit(0)).count() == 0
+
+
+def test_remembered_words_take_little_memory():
+    """A worker remembers hundreds of thousands of words, several workers on each machine."""
+    import tracemalloc
+    words = [f" {i:06}" for i in range(20_000)]
+    pieces = byte_bpe._Pieces({bytes([i]): i + 1000 for i in range(256)})
+    tracemalloc.start()
+    for word in words:
+        pieces[word]
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used < 160 * len(words)
