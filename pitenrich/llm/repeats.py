@@ -82,25 +82,29 @@ def string_ranks(symbols: np.ndarray, length: int = LENGTH) -> np.ndarray:
 
     A rank is the index of the first member of its group in the suffix array.
     The first sort takes as many symbols as fit into one number. Each round after it
-    looks twice as far and sorts only groups that are not yet split.
+    looks twice as far and sorts only groups that are not yet split. Ranks take 32 bits
+    where they fit, as several workers of a machine do this at once.
     """
     depth, total = min(PACKED, length), len(symbols)
-    padded, key = np.append(symbols, np.zeros(depth, np.int64)), np.zeros(total, np.int64)
+    padded, key = np.append(symbols, np.zeros(depth, symbols.dtype)), np.zeros(total, np.int64)
     for i in range(depth):
-        key = key * 257 + padded[i:i + total]
+        key *= 257
+        key += padded[i:i + total]
     order = np.argsort(key)
     new = np.flatnonzero(np.diff(key[order], prepend=-1))
-    rank = np.empty(total, np.int64)
-    rank[order] = np.repeat(new, np.diff(new, append=total))
+    rank = np.empty(total, np.int32 if total < 1 << 31 else np.int64)
+    rank[order] = np.repeat(new.astype(rank.dtype), np.diff(new, append=total))
+    del padded, key, order
     while depth < length:
         step = min(depth, length - depth)
-        left = np.flatnonzero(np.bincount(rank, minlength=total)[rank] > 1)
+        left = np.flatnonzero(np.bincount(rank, minlength=total)[rank] > 1).astype(rank.dtype)
         if not len(left):
             break
         further = np.where(left + step < total, rank[np.minimum(left + step, total - 1)] + 1, 0)
-        key = rank[left] * (total + 1) + further
+        key = rank[left].astype(np.int64) * (total + 1) + further
         order = np.argsort(key)
         left, key = left[order], key[order]
+        del order, further
         group = key // (total + 1)
         new = np.flatnonzero(np.diff(key, prepend=-1))
         heads = np.flatnonzero(np.diff(group, prepend=-1))
@@ -140,10 +144,10 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sizes = rows["piece"].map(len).to_numpy()
         data = np.frombuffer(b"\0".join(rows["piece"]) + b"\0", np.uint8)
         begins = np.cumsum(sizes + 1) - sizes - 1
-        symbols = data.astype(np.int64) + 1
+        symbols = data.astype(np.int16) + 1
         symbols[begins + sizes] = 0
         count = sizes - LENGTH + 1
-        row = np.repeat(np.arange(len(rows)), count)
+        row = np.repeat(np.arange(len(rows), dtype=np.int32), count)
         inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         at = begins[row] + inside
         ranks, order, first = string_ranks(symbols)[at], np.arange(len(at)), np.empty(len(symbols), np.int64)

@@ -71,3 +71,16 @@ def test_table(spark, sf0001):
         kept, n_spans = want[r.doc_id]
         assert (r.kept_sha256, r.n_spans) == (hashlib.sha256(kept).hexdigest(), n_spans)
         assert r.n_bytes - r.n_removed == len(kept)
+
+
+def test_ranks_of_a_shard_take_little_memory():
+    """Made-up passages that all repeat, so that every round sorts all of them."""
+    import tracemalloc
+    passage = np.random.default_rng(0).integers(98, 124, 169).astype(np.int16)
+    passage[0] = 0
+    data = np.tile(passage, 2000)
+    tracemalloc.start()
+    repeats.string_ranks(data)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * len(data)
